@@ -49,7 +49,9 @@ def with_row_metrics(df: DataFrame) -> DataFrame:
     )
 
 
-def normalize(export: DataFrame, platform: str, keep_exported_at: bool = False) -> DataFrame:
+def normalize(
+    export: DataFrame, platform: str, keep_exported_at: bool = False, carry: tuple = ()
+) -> DataFrame:
     """Map one platform's export rows to the mart's 28 columns, in order.
 
     The platform's own ``ctr`` and ``avg_cpc`` (google) are dropped and the
@@ -63,7 +65,8 @@ def normalize(export: DataFrame, platform: str, keep_exported_at: bool = False)
         "cvr": ratio("conversions", "clicks"),
     }
     renamed = export.select(
-        *[F.col(c).alias(layout.mart_name(c)) for c in layout.columns if c not in ("ctr", "avg_cpc")]
+        *[F.col(c).alias(layout.mart_name(c)) for c in layout.columns if c not in ("ctr", "avg_cpc")],
+        *carry,
     )
     cols = []
     for field in MART_SCHEMA.fields:
@@ -78,7 +81,7 @@ def normalize(export: DataFrame, platform: str, keep_exported_at: bool = False)
             cols.append(F.lit(None).cast(field.dataType).alias(name))
     if keep_exported_at:
         cols.append(F.col("exported_at"))
-    return renamed.select(*cols)
+    return renamed.select(*cols, *carry)
 
 
 def valid_rows(export: DataFrame, platform: str) -> DataFrame:
