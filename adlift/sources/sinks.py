@@ -4,9 +4,12 @@
   each file, so platform filters prune folders and date filters skip row
   groups. Every write task holds rows of one export, so each task writes one
   file and the write needs no shuffle.
-* The merged (current) mart is partitioned by platform and date. A merge
-  rewrites only the days that incoming rows touch, using dynamic partition
-  overwrite; the stored rows of those days are found by partition pruning.
+* The merged (current) mart is partitioned by platform and ISO week. A merge
+  rewrites only the weeks that incoming rows touch, using dynamic partition
+  overwrite; the stored rows of those weeks are found by partition pruning.
+  Restatements and late rows reach back up to about 45 days, so a nightly
+  merge touches some seven weeks whether the partitions are days or weeks;
+  weeks give the same rewrite volume with a seventh of the folders and files.
 """
 
 from __future__ import annotations
@@ -14,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from pyspark.sql import functions as F
+
+from adlift.functions.dates import week_start
 from adlift.operators import views
 from adlift.operators.mart import latest_per_key
 from adlift.sources.schemas import (
     CURRENT_MART_COLUMNS,
-    CURRENT_MART_SCHEMA,
     MART_COLUMNS,
     MART_SCHEMA,
 )
@@ -42,39 +47,40 @@ def read_mart(spark: SparkSession, location: str) -> DataFrame:
 
 def read_current_mart(spark: SparkSession, location: str) -> DataFrame:
     """Read a stored merged mart, columns in order, ``exported_at`` last."""
-    return spark.read.schema(CURRENT_MART_SCHEMA).parquet(location).select(*CURRENT_MART_COLUMNS)
+    return spark.read.parquet(location).select(*CURRENT_MART_COLUMNS)
 
 
 def _stored_or_none(spark: SparkSession, location: str):
     try:
-        return read_current_mart(spark, location)
+        return spark.read.parquet(location)
     except AnalysisException:
         return None
 
 
-def merge_into_mart(incoming: DataFrame, location: str, files_per_day: int = 1) -> DataFrame:
+def merge_into_mart(incoming: DataFrame, location: str, files_per_week: int = 1) -> DataFrame:
     """Merge rows (mart columns plus ``exported_at``) into the stored current mart.
 
     For each (platform, date, campaign_id, ad_group_id) the row with the
     greatest ``exported_at`` wins, whether it is stored or incoming; exact
     repeats change nothing, so running the same merge again, or splitting the
     rows into several merges in any order, gives the same table. Only the
-    (platform, date) partitions that incoming rows touch are read and
-    rewritten. ``files_per_day`` spreads a large day over that many files
-    (and tasks); raise it so that one day's file stays around a gigabyte.
+    (platform, week) partitions that incoming rows touch are read and
+    rewritten. ``files_per_week`` spreads a large week over that many files
+    (and tasks); raise it so that one file stays around a gigabyte.
     """
     spark = incoming.sparkSession
-    rows = incoming.select(*CURRENT_MART_COLUMNS)
+    rows = incoming.select(*CURRENT_MART_COLUMNS).withColumn("week", week_start("date"))
     stored = _stored_or_none(spark, location)
     if stored is not None:
-        touched = rows.select("platform", "date").distinct()
-        rows = stored.join(touched, ["platform", "date"], "left_semi").unionByName(rows)
-    merged = latest_per_key(rows, bucket_count=files_per_day)
+        touched = rows.select("platform", "week").distinct()
+        kept = stored.join(touched, ["platform", "week"], "left_semi")
+        rows = kept.select(*CURRENT_MART_COLUMNS, "week").unionByName(rows)
+    merged = latest_per_key(rows, bucket_count=files_per_week, cluster=("platform", "week"))
     (
-        merged.select(*CURRENT_MART_COLUMNS)
+        merged.select(*CURRENT_MART_COLUMNS, "week")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("platform", "date")
+        .partitionBy("platform", "week")
         .parquet(location)
     )
     return read_current_mart(spark, location)

@@ -85,7 +85,7 @@ def start_upsert(
     current_path: str,
     quarantine_path: str,
     checkpoint: str,
-    files_per_day: int = 1,
+    files_per_week: int = 1,
     available_now: bool = True,
 ):
     """Start merging each micro-batch into the current mart (latest export wins)."""
@@ -93,7 +93,7 @@ def start_upsert(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         merge_into_mart(
-            batch.where(F.col("reason").isNull()).drop("reason", "export_row"), current_path, files_per_day
+            batch.where(F.col("reason").isNull()).drop("reason", "export_row"), current_path, files_per_week
         )
         _write_quarantine_batch(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
         batch.unpersist()
