@@ -15,9 +15,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
-
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from adlift.functions.dates import week_start
 from adlift.operators import views
@@ -91,7 +90,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
@@ -110,16 +108,30 @@ def export_csv(u: DataFrame, path: str) -> None:
     u.select(*MART_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Read-side marker for a quoted empty field, so that "" (an empty string) and
+# an empty field (NULL) stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_mart(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV mart folder back with the mart's schema."""
-    return (
+    raw = (
         spark.read.schema(MART_SCHEMA)
         .options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string"
+            else F.col(f.name)
+            for f in MART_SCHEMA.fields
+        ]
+    )
 
 
 def write_json_feed(df: DataFrame, path: str) -> None:

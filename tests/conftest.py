@@ -103,7 +103,7 @@ def export_rows(platform, rows):
                 "exported_at": datetime(2026, 1, 6, 6, 0, tzinfo=timezone.utc),
             }
         )
-        full.update(r)
+        full.update({layout.export_name(k) or k: v for k, v in r.items()})
         out.append(tuple(full[c] for c in layout.columns))
     return out
 
