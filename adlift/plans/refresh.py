@@ -35,13 +35,18 @@ def _record_counts(spark: SparkSession, written: dict, fmt: str, label: str) ->
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def refresh_dashboard(spark: SparkSession, u: DataFrame, out: str) -> DataFrame:
-    """Write every dashboard data set as JSON records under ``out``."""
-    mart_path = f"{out}/mart"
-    sinks.write_mart(u, mart_path)
-    stored = sinks.read_mart(spark, mart_path)
+def refresh_dashboard(spark: SparkSession, u: DataFrame, out: str, stored: bool = False) -> DataFrame:
+    """Write every dashboard data set as JSON records under ``out``.
+
+    Unless ``u`` is already a stored table, it is written once first so that
+    the data sets read the stored mart instead of recomputing it.
+    """
+    if not stored:
+        mart_path = f"{out}/mart"
+        sinks.write_mart(u, mart_path)
+        u = sinks.read_mart(spark, mart_path)
     written = {}
-    for name, df in dashboard.dashboard_datasets(stored).items():
+    for name, df in dashboard.dashboard_datasets(u).items():
         path = f"{out}/{name}"
         sinks.write_json_feed(df, path)
         written[name] = path
@@ -74,7 +79,7 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFr
         df.write.mode("overwrite").parquet(path)
         written[name] = path
     sinks.register_views(mart)
-    feeds = refresh_dashboard(spark, mart, f"{root}/dashboard")
+    feeds = refresh_dashboard(spark, mart, f"{root}/dashboard", stored=True)
     steps = _record_counts(spark, written, "parquet", "step")
     return steps.unionByName(feeds.withColumnRenamed("dataset", "step"))
 

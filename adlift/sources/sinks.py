@@ -56,24 +56,54 @@ def _stored_or_none(spark: SparkSession, location: str):
         return None
 
 
-def merge_into_mart(incoming: DataFrame, location: str, files_per_week: int = 1) -> DataFrame:
+def read_current_weeks(spark: SparkSession, location: str, touched: list) -> DataFrame:
+    """The stored current mart restricted to some (platform, week) partitions, with ``week``."""
+    return spark.read.parquet(location).where(touched_filter(touched))
+
+
+# Rows per merged-mart file: about a gigabyte of compressed Parquet.
+ROWS_PER_FILE = 20_000_000
+
+
+def touched_filter(touched: list):
+    """Predicate on the partition columns selecting the touched (platform, week) pairs."""
+    keys = [f"{p}|{w.isoformat()}" for p, w in touched]
+    return F.concat_ws("|", F.col("platform"), F.col("week").cast("string")).isin(keys)
+
+
+def merge_into_mart(
+    incoming: DataFrame, location: str, files_per_week: int | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Merge rows (mart columns plus ``exported_at``) into the stored current mart.
 
     For each (platform, date, campaign_id, ad_group_id) the row with the
     greatest ``exported_at`` wins, whether it is stored or incoming; exact
     repeats change nothing, so running the same merge again, or splitting the
-    rows into several merges in any order, gives the same table. Only the
-    (platform, week) partitions that incoming rows touch are read and
-    rewritten. ``files_per_week`` spreads a large week over that many files
-    (and tasks); raise it so that one file stays around a gigabyte.
+    rows into several merges in any order, gives the same table.
+
+    Only the (platform, week) partitions that incoming rows touch are read
+    (pruned at planning time) and rewritten. The list of touched partitions is
+    bounded by the calendar, not by the data. Each touched week is written as
+    ``files_per_week`` files, by default enough for ``rows_per_file`` rows per
+    file, so no task holds a whole week; the clustering for those files and
+    the latest-row window share one shuffle.
     """
     spark = incoming.sparkSession
     rows = incoming.select(*CURRENT_MART_COLUMNS).withColumn("week", week_start("date"))
+    per_part = rows.groupBy("platform", "week").agg(F.count("*").alias("n")).collect()
+    if not per_part:
+        stored = _stored_or_none(spark, location)
+        return rows.drop("week") if stored is None else stored.select(*CURRENT_MART_COLUMNS)
+    touched = [(r["platform"], r["week"]) for r in per_part]
+    sizes = {(r["platform"], r["week"]): r["n"] for r in per_part}
     stored = _stored_or_none(spark, location)
     if stored is not None:
-        touched = rows.select("platform", "week").distinct()
-        kept = stored.join(touched, ["platform", "week"], "left_semi")
+        kept = stored.where(touched_filter(touched))
+        for r in kept.groupBy("platform", "week").agg(F.count("*").alias("n")).collect():
+            sizes[(r["platform"], r["week"])] = sizes.get((r["platform"], r["week"]), 0) + r["n"]
         rows = kept.select(*CURRENT_MART_COLUMNS, "week").unionByName(rows)
+    if files_per_week is None:
+        files_per_week = max(1, -(-max(sizes.values()) // rows_per_file))
     merged = latest_per_key(rows, bucket_count=files_per_week, cluster=("platform", "week"))
     (
         merged.select(*CURRENT_MART_COLUMNS, "week")

@@ -7,7 +7,7 @@
   latest-export-wins merge. The merge is idempotent and order-free, so a
   batch replayed after a failure changes nothing.
 * ``start_daily_summary`` does the same merge and then recomputes the daily
-  channel summary only for the (platform, date) partitions the batch touched.
+  channel summary only for the (platform, week) partitions the batch touched.
 * ``start_arrival_monitor`` counts deliveries per platform and UTC hour of
   ``exported_at``. Nothing is dropped for lateness, and the state holds one
   row per platform and hour, so it grows with time, not with data volume.
@@ -20,12 +20,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlift.functions.dates import utc_date
+from adlift.functions.dates import utc_date, week_start
 from adlift.functions.metrics import as_double, money_sum
 from adlift.operators.mart import missing_required, normalize
 from adlift.operators.views import daily_channel_summary
 from adlift.sources.schemas import LAYOUTS, MART_COLUMNS
-from adlift.sources.sinks import merge_into_mart, read_current_mart, read_mart
+from adlift.sources.sinks import merge_into_mart, read_current_mart, read_current_weeks, read_mart
 
 QUARANTINE_COLUMNS = ("platform", "date", "campaign_id", "ad_group_id", "exported_at", "reason", "export_row")
 
@@ -85,7 +85,7 @@ def start_upsert(
     current_path: str,
     quarantine_path: str,
     checkpoint: str,
-    files_per_week: int = 1,
+    files_per_week: int | None = None,
     available_now: bool = True,
 ):
     """Start merging each micro-batch into the current mart (latest export wins)."""
@@ -103,15 +103,16 @@ def start_upsert(
     return writer.start()
 
 
-def refresh_summary(current: DataFrame, touched: DataFrame, summary_path: str) -> None:
-    """Recompute the daily channel summary of the touched (platform, date) pairs and
-    replace just those partitions of the stored summary."""
-    days = current.join(touched, ["platform", "date"], "left_semi")
+def refresh_summary(spark: SparkSession, current_path: str, touched: list, summary_path: str) -> None:
+    """Recompute the daily channel summary of the touched (platform, week)
+    partitions of the current mart and replace just those summary partitions."""
+    days = read_current_weeks(spark, current_path, touched)
     (
         daily_channel_summary(days)
+        .withColumn("week", week_start("date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("platform", "date")
+        .partitionBy("platform", "week")
         .parquet(summary_path)
     )
 
@@ -127,13 +128,17 @@ def start_daily_summary(
     """Start keeping the daily channel summary of the current mart up to date."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         valid = batch.where(F.col("reason").isNull()).drop("reason", "export_row")
-        touched = valid.select("platform", "date").distinct().persist()
-        current = merge_into_mart(valid, current_path)
-        refresh_summary(current, touched, summary_path)
+        touched = [
+            (r["platform"], r["week"])
+            for r in valid.select("platform", week_start("date").alias("week")).distinct().collect()
+        ]
+        if touched:
+            merge_into_mart(valid, current_path)
+            refresh_summary(spark, current_path, touched, summary_path)
         _write_quarantine_batch(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
-        touched.unpersist()
         batch.unpersist()
 
     writer = tagged_union(streams).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
