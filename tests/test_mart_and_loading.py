@@ -55,7 +55,12 @@ def test_merge_keeps_latest_export_and_ignores_order_and_reruns(spark, make_expo
 def test_merge_spreads_a_week_over_several_files_with_the_same_result(spark, make_exports, scratch):
     rows = [{"ad_set_id": f"g{i}", "spend": float(i), "exported_at": ts(6 + i % 3)} for i in range(40)]
     inc = build_mart(make_exports(facebook=rows + rows[:5]), keep_exported_at=True)
-    out = sinks.merge_into_mart(inc, f"{scratch}/many", rows_per_file=7).collect()
+    # Tiny buckets would be coalesced into one task by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = sinks.merge_into_mart(inc, f"{scratch}/many", rows_per_file=7).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert_same_rows(out, current_mart(make_exports(facebook=rows)).collect())
     files = __import__("glob").glob(f"{scratch}/many/platform=facebook/week=*/*.parquet")
     assert len(files) > 1
