@@ -143,25 +143,31 @@ def impression_share_headroom(u: DataFrame, capture: float = 1.0) -> DataFrame:
 
 def video_funnel_lift(u: DataFrame) -> DataFrame:
     """TikTok campaign names' completion rate and conversions per view relative to the
-    campaign with the lowest completion rate, with 50%-to-100% retention."""
+    campaign with the lowest completion rate, with 50%-to-100% retention.
+
+    The baseline and the overall completion come from one aggregate over the
+    funnel rows (a struct-valued min_by and two sums), attached as a scalar.
+    """
     funnel = video_funnel(u)
-    base = funnel.where(F.col("rate_100").isNotNull()).agg(
-        F.min_by("campaign_name", F.struct("rate_100", "campaign_name")).alias("baseline_name")
+    rate = F.col("rate_100")
+    whole = funnel.agg(
+        F.min_by(
+            F.when(rate.isNotNull(), F.struct("campaign_name", "rate_100", "conv_per_view")),
+            F.when(rate.isNotNull(), F.struct("rate_100", "campaign_name")),
+        ).alias("base"),
+        ratio(F.sum("watch_100"), F.sum("total_views")).alias("overall"),
     )
-    baseline_name = base.select("baseline_name").scalar()
-    baseline = funnel.where(F.col("campaign_name") == baseline_name)
-    baseline_rate = baseline.select(F.first("rate_100")).scalar()
-    baseline_cpv = baseline.select(F.first("conv_per_view")).scalar()
-    overall = funnel.select(ratio(F.sum("watch_100"), F.sum("total_views"))).scalar()
+    stats = whole.select(F.struct("base", "overall").alias("s")).scalar()
+    base = stats.getField("base")
     return funnel.select(
         "campaign_name",
-        F.col("rate_100").alias("completion_rate"),
+        rate.alias("completion_rate"),
         "conv_per_view",
-        baseline_name.alias("baseline_name"),
-        ratio("rate_100", baseline_rate).alias("completion_lift"),
-        ratio("conv_per_view", baseline_cpv).alias("cpv_lift"),
+        base.getField("campaign_name").alias("baseline_name"),
+        ratio(rate, base.getField("rate_100")).alias("completion_lift"),
+        ratio("conv_per_view", base.getField("conv_per_view")).alias("cpv_lift"),
         ratio("watch_100", "watch_50").alias("retention_50_100"),
-        overall.alias("overall_completion"),
+        stats.getField("overall").alias("overall_completion"),
     )
 
 

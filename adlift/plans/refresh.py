@@ -20,7 +20,7 @@ from adlift.plans.common import (
     load_reallocation_scenarios,
     load_scale_scenarios,
 )
-from adlift.session import run_folder
+from adlift.session import run_concurrently, run_folder
 from adlift.sources import sinks, staging
 
 
@@ -45,11 +45,11 @@ def refresh_dashboard(spark: SparkSession, u: DataFrame, out: str, stored: bool
         mart_path = f"{out}/mart"
         sinks.write_mart(u, mart_path)
         u = sinks.read_mart(spark, mart_path)
-    written = {}
-    for name, df in dashboard.dashboard_datasets(u).items():
-        path = f"{out}/{name}"
-        sinks.write_json_feed(df, path)
-        written[name] = path
+    datasets = dashboard.dashboard_datasets(u)
+    written = {name: f"{out}/{name}" for name in datasets}
+    run_concurrently(
+        {name: (lambda df=df, path=written[name]: sinks.write_json_feed(df, path)) for name, df in datasets.items()}
+    )
     return _record_counts(spark, written, "json", "dataset")
 
 
@@ -57,13 +57,18 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFr
     """Load exports to staging, quarantine invalid rows, rebuild the mart, merge the
     current mart, run the checks, publish the views and refresh the dashboard."""
     exports = load_exports(spark, data_dir)
-    staging.load_staging_tables(spark, exports, f"{root}/staging")
-    quarantine = staging.write_quarantine(exports, f"{root}/quarantine")
     mart_path = f"{root}/mart"
-    sinks.write_mart(build_mart(exports), mart_path)
-    mart = sinks.read_mart(spark, mart_path)
     current_path = f"{root}/current_mart"
-    sinks.merge_into_mart(build_mart(exports, keep_exported_at=True), current_path)
+    loaded = run_concurrently(
+        {
+            "staging": lambda: staging.load_staging_tables(spark, exports, f"{root}/staging"),
+            "quarantine": lambda: staging.write_quarantine(exports, f"{root}/quarantine"),
+            "mart": lambda: sinks.write_mart(build_mart(exports), mart_path),
+            "current": lambda: sinks.merge_into_mart(build_mart(exports, keep_exported_at=True), current_path),
+        }
+    )
+    quarantine = loaded["quarantine"]
+    mart = sinks.read_mart(spark, mart_path)
     checks = {
         "check_row_counts": quality.check_row_counts(mart, exports),
         "check_reconciliation": quality.check_reconciliation(mart, exports),
@@ -74,10 +79,12 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFr
     written = {f"quarantine_{p}": path for p, path in quarantine.items()}
     written["mart"] = mart_path
     written["current_mart"] = current_path
-    for name, df in checks.items():
-        path = f"{root}/checks/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
+    check_paths = {name: f"{root}/checks/{name}" for name in checks}
+    run_concurrently(
+        {name: (lambda df=df, path=check_paths[name]: df.write.mode("overwrite").parquet(path))
+         for name, df in checks.items()}
+    )
+    written.update(check_paths)
     sinks.register_views(mart)
     feeds = refresh_dashboard(spark, mart, f"{root}/dashboard", stored=True)
     steps = _record_counts(spark, written, "parquet", "step")

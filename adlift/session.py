@@ -57,3 +57,17 @@ def materialize(df, name: str):
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent Spark actions from several driver threads.
+
+    Each task is a no-argument callable that triggers its own jobs; Spark
+    schedules jobs from different threads side by side, so many small jobs
+    share the cluster instead of queueing. Returns each task's result by name.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
