@@ -191,8 +191,17 @@ def _money_label(c, decimals: int):
     return F.concat(F.lit("$"), F.format_number(F.round(c, decimals), decimals))
 
 
+def _pct_label(numerator, denominator):
+    # One division of exact integers: the nearest double of an exact half
+    # prints as that half, so rounding it half-up is exact.
+    return F.concat(F.format_number(F.round(ratio(F.col(numerator) * 100, denominator), 2), 2), F.lit("%"))
+
+
 def kpi_labels(kpis: DataFrame) -> DataFrame:
-    """Display strings for the KPI cards: currency, percentages, millions and thousands."""
+    """Display strings for the KPI cards: currency, percentages, millions and thousands.
+
+    Rounding is half away from zero on the exact value; ',' separates thousands.
+    """
     exact_spend = F.col("spend").cast("decimal(38,6)")
     return kpis.select(
         "selection",
@@ -201,13 +210,13 @@ def kpi_labels(kpis: DataFrame) -> DataFrame:
             F.format_number(F.round(F.col("impressions").cast("decimal(38,0)") / 1_000_000, 1), 1), F.lit("M")
         ).alias("impressions_label"),
         F.format_number(F.col("conversions"), 0).alias("conversions_label"),
-        _money_label(F.col("cpa"), 2).alias("cpa_label"),
-        F.concat(F.format_number(F.round(F.col("ctr") * 100, 2), 2), F.lit("%")).alias("ctr_label"),
-        F.concat(F.format_number(F.round(F.col("cvr") * 100, 2), 2), F.lit("%")).alias("cvr_label"),
+        _money_label(ratio(exact_spend, "conversions"), 2).alias("cpa_label"),
+        _pct_label("clicks", "impressions").alias("ctr_label"),
+        _pct_label("conversions", "clicks").alias("cvr_label"),
         F.concat(
             F.format_number(F.round(F.col("clicks").cast("decimal(38,0)") / 1000, 0), 0), F.lit("K")
         ).alias("clicks_label"),
-        _money_label(F.col("cpm"), 2).alias("cpm_label"),
+        _money_label(ratio(exact_spend * 1000, "impressions"), 2).alias("cpm_label"),
     )
 
 

@@ -37,16 +37,19 @@ def missing_required(platform: str) -> Column:
     return F.nullif(F.concat_ws(",", *parts), F.lit(""))
 
 
+def row_ratios() -> dict:
+    """Per-row ctr, cpc, cpa and cvr expressions; NULL when the denominator is 0."""
+    return {
+        "ctr": ratio("clicks", "impressions"),
+        "cpc": ratio("spend", "clicks"),
+        "cpa": ratio("spend", "conversions"),
+        "cvr": ratio("conversions", "clicks"),
+    }
+
+
 def with_row_metrics(df: DataFrame) -> DataFrame:
-    """Per-row ctr, cpc, cpa and cvr; NULL when the denominator is 0."""
-    return df.withColumns(
-        {
-            "ctr": ratio("clicks", "impressions"),
-            "cpc": ratio("spend", "clicks"),
-            "cpa": ratio("spend", "conversions"),
-            "cvr": ratio("conversions", "clicks"),
-        }
-    )
+    """Add per-row ctr, cpc, cpa and cvr."""
+    return df.withColumns(row_ratios())
 
 
 def normalize(
@@ -58,12 +61,7 @@ def normalize(
     ratios recomputed; text is copied unchanged.
     """
     layout = LAYOUTS[platform]
-    ratios = {
-        "ctr": ratio("clicks", "impressions"),
-        "cpc": ratio("spend", "clicks"),
-        "cpa": ratio("spend", "conversions"),
-        "cvr": ratio("conversions", "clicks"),
-    }
+    ratios = row_ratios()
     renamed = export.select(
         *[F.col(c).alias(layout.mart_name(c)) for c in layout.columns if c not in ("ctr", "avg_cpc")],
         *carry,
@@ -129,6 +127,23 @@ def latest_per_key(rows: DataFrame, bucket_count: int | None = None, cluster: tu
     return out.drop("_bucket") if bucket_count else out
 
 
+def normalize_facebook(export: DataFrame) -> DataFrame:
+    return normalize(export, "facebook")
+
+
+def normalize_google(export: DataFrame) -> DataFrame:
+    return normalize(export, "google")
+
+
+def normalize_tiktok(export: DataFrame) -> DataFrame:
+    return normalize(export, "tiktok")
+
+
+def unified_ad_performance(facebook: DataFrame, google: DataFrame, tiktok: DataFrame) -> DataFrame:
+    """The mart from the three exports (valid rows, repeats kept)."""
+    return build_mart({"facebook": facebook, "google": google, "tiktok": tiktok})
+
+
 def current_mart(exports: dict) -> DataFrame:
     """The mart as of the latest exports: one row per ad group and day, with ``exported_at``."""
     return latest_per_key(build_mart(exports, keep_exported_at=True)).select(*CURRENT_MART_COLUMNS)

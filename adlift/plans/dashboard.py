@@ -200,3 +200,30 @@ SELECT platform, campaign_id, campaign_name, spend,
        CASE WHEN spend >= 0 THEN sqrt(spend) / 5 END AS r
 FROM p
 """)
+
+# Half away from zero of a / b at two decimals, in integer arithmetic
+# (a holds at most six decimals, b is a positive integer count).
+_ROUND2 = (
+    "(sign({a}) * ((abs(({a})::DECIMAL(38,6) * 1000000)::HUGEINT * 200 + ({b})::HUGEINT * 1000000)"
+    " // (2 * ({b})::HUGEINT * 1000000)) / 100.0)"
+)
+
+
+def _label2(a, b, prefix="", suffix=""):
+    value = _ROUND2.format(a=a, b=b)
+    return f"CASE WHEN ({b}) <> 0 THEN '{prefix}' || format('{{:,.2f}}', {value}::DOUBLE) || '{suffix}' END"
+
+
+KPI_LABELS_SQL = (
+    "WITH k AS (" + KPI_TOTALS_SQL + ")\n"
+    "SELECT selection,\n"
+    "  '$' || format('{:,.0f}', round(spend::DECIMAL(38,6), 0)::DOUBLE) AS spend_label,\n"
+    "  format('{:,.1f}', round(impressions::DECIMAL(38,0) / 1000000, 1)::DOUBLE) || 'M' AS impressions_label,\n"
+    "  format('{:,}', conversions) AS conversions_label,\n"
+    f"  {_label2('spend', 'conversions', prefix='$')} AS cpa_label,\n"
+    f"  {_label2('clicks * 100', 'impressions', suffix='%')} AS ctr_label,\n"
+    f"  {_label2('conversions * 100', 'clicks', suffix='%')} AS cvr_label,\n"
+    "  format('{:,.0f}', round(clicks::DECIMAL(38,0) / 1000, 0)::DOUBLE) || 'K' AS clicks_label,\n"
+    f"  {_label2('spend * 1000', 'impressions', prefix='$')} AS cpm_label\n"
+    "FROM k"
+)

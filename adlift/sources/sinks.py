@@ -143,6 +143,9 @@ def export_csv(u: DataFrame, path: str) -> None:
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
+export_unified_csv = export_csv
+
+
 def read_csv_mart(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV mart folder back with the mart's schema."""
     raw = (

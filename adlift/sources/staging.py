@@ -130,3 +130,8 @@ def quarantined_rows_from_stored(stored: dict) -> DataFrame:
             )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def load_staging(spark: SparkSession, export: DataFrame, platform: str, root: str) -> DataFrame:
+    """Load one export into ``stg_<platform>_ads`` under ``root`` (see ``load_staging_tables``)."""
+    return load_staging_tables(spark, {platform: export}, root)

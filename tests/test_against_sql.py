@@ -44,6 +44,7 @@ CASES = {
     "campaign_day_summary": (dashboard.campaign_day_summary, dashboard.CAMPAIGN_DAY_SUMMARY_SQL),
     "filter_segment": (dashboard.filter_segment, dashboard.FILTER_SEGMENT_SQL),
     "kpi_totals": (dashboard.kpi_totals, dashboard.KPI_TOTALS_SQL),
+    "kpi_labels": (dashboard.kpi_labels, dashboard.KPI_LABELS_SQL),
     "allocation_shares": (dashboard.allocation_shares, dashboard.ALLOCATION_SHARES_SQL),
     "campaign_leaderboard": (dashboard.campaign_leaderboard, dashboard.CAMPAIGN_LEADERBOARD_SQL),
     "best_worst_campaigns": (dashboard.best_worst_campaigns, dashboard.BEST_WORST_CAMPAIGNS_SQL),

@@ -136,6 +136,10 @@ def test_kpi_totals_always_four_rows_and_labels(make_exports):
     assert labels["all"].spend_label == "$1,234,568"
     assert labels["all"].impressions_label == "2.5M" and labels["all"].clicks_label == "2K"
     assert labels["all"].ctr_label == "0.06%" and labels["google"].cpa_label is None
+    # Exact halves round away from zero: 24.69 / 2 = 12.345 and 3 / 20000 = 0.015%.
+    tie = build_mart(make_exports(google=[camp("1", 24.69, 2, clicks=3, impressions=20000)]))
+    t = {r.selection: r for r in dashboard.kpi_labels(dashboard.kpi_totals(tie)).collect()}["google"]
+    assert (t.cpa_label, t.ctr_label, t.cvr_label) == ("$12.35", "0.02%", "66.67%")
 
 
 def test_daily_matrices_fill_missing_platform(make_exports):
