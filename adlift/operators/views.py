@@ -390,3 +390,62 @@ def campaign_quadrant(u: DataFrame, median: str = "continuous") -> DataFrame:
     return labelled.withColumn(
         "quadrant", quadrant_label(F.col("cpa"), F.col("cvr"), F.col("median_cpa"), F.col("median_cvr"))
     ).select(*QUADRANT_COLUMNS)
+
+
+def weekly_platform_momentum(u: DataFrame) -> DataFrame:
+    """Per platform and ISO week: sums, cpa, ctr and change from the platform's previous week row.
+
+    The lag is partitioned by platform and runs over one row per week.
+    """
+    g = u.groupBy("platform", week_start("date").alias("week_start"), iso_week("date").alias("week_num")).agg(
+        money_sum("spend").alias("spend"),
+        F.sum("conversions").alias("conversions"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"),
+    )
+    order = Window.partitionBy("platform").orderBy("week_start")
+    prev_conv = F.lag("conversions").over(order)
+    prev_spend = F.lag("spend").over(order)
+    return g.select(
+        "platform",
+        "week_start",
+        "week_num",
+        as_double("spend").alias("spend"),
+        "conversions",
+        "clicks",
+        "impressions",
+        ratio("spend", "conversions").alias("cpa"),
+        ratio("clicks", "impressions").alias("ctr"),
+        prev_conv.alias("prev_week_conv"),
+        ratio(F.col("conversions") - prev_conv, prev_conv).alias("wow_conv_change"),
+        ratio(F.col("spend") - prev_spend, prev_spend).alias("wow_spend_change"),
+    )
+
+
+def ad_group_performance(u: DataFrame) -> DataFrame:
+    """Per ad group (platform, campaign_id, ad_group_id): its latest name, active days,
+    base sums and ratios of sums. The latest name is the one on the latest date
+    (the greatest name on that date if several)."""
+    g = u.groupBy("platform", "campaign_id", "ad_group_id").agg(
+        F.max_by("ad_group_name", F.struct("date", "ad_group_name")).alias("ad_group_name"),
+        F.count_distinct("date").alias("active_days"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        money_sum("spend").alias("spend"),
+        F.sum("conversions").alias("conversions"),
+    )
+    return g.select(
+        "platform",
+        "campaign_id",
+        "ad_group_id",
+        "ad_group_name",
+        "active_days",
+        "impressions",
+        "clicks",
+        as_double("spend").alias("spend"),
+        "conversions",
+        ratio("clicks", "impressions").alias("ctr"),
+        ratio("spend", "clicks").alias("cpc"),
+        ratio("spend", "conversions").alias("cpa"),
+        ratio("conversions", "clicks").alias("cvr"),
+    )

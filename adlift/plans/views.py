@@ -246,3 +246,38 @@ CAMPAIGN_QUADRANT_UPPER_MEDIAN_SQL = with_mart(_CAMPAIGN_STATS_SQL + """
   m AS (SELECT (SELECT v FROM rc WHERE k = n // 2) AS median_cpa,
                (SELECT v FROM rv WHERE k = n // 2) AS median_cvr)
 """ + _QUADRANT_SELECT_SQL)
+
+
+def weekly_platform_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.weekly_platform_momentum(load_mart(spark, data_dir))
+
+
+def ad_group_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.ad_group_performance(load_mart(spark, data_dir))
+
+
+WEEKLY_PLATFORM_MOMENTUM_SQL = with_mart("""
+, g AS (
+  SELECT platform, date_trunc('week', date)::DATE AS week_start, weekofyear(date)::BIGINT AS week_num,
+         sum(spend::DECIMAL(24,6))::DOUBLE AS spend, sum(conversions)::BIGINT AS conversions,
+         sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions
+  FROM mart GROUP BY 1, 2, 3)
+SELECT platform, week_start, week_num, spend, conversions, clicks, impressions,
+       spend / nullif(conversions, 0)::DOUBLE AS cpa, clicks / nullif(impressions, 0)::DOUBLE AS ctr,
+       lag(conversions) OVER w AS prev_week_conv,
+       (conversions - lag(conversions) OVER w) / nullif(lag(conversions) OVER w, 0)::DOUBLE AS wow_conv_change,
+       (spend - lag(spend) OVER w) / nullif(lag(spend) OVER w, 0) AS wow_spend_change
+FROM g WINDOW w AS (PARTITION BY platform ORDER BY week_start)
+""")
+
+AD_GROUP_PERFORMANCE_SQL = with_mart("""
+, g AS (
+  SELECT platform, campaign_id, ad_group_id, max({'d': date, 'n': ad_group_name}).n AS ad_group_name,
+         count(DISTINCT date)::BIGINT AS active_days, sum(impressions)::BIGINT AS impressions,
+         sum(clicks)::BIGINT AS clicks, sum(spend::DECIMAL(24,6))::DOUBLE AS spend,
+         sum(conversions)::BIGINT AS conversions
+  FROM mart GROUP BY 1, 2, 3)
+SELECT *, clicks / nullif(impressions, 0)::DOUBLE AS ctr, spend / nullif(clicks, 0)::DOUBLE AS cpc,
+       spend / nullif(conversions, 0)::DOUBLE AS cpa, conversions / nullif(clicks, 0)::DOUBLE AS cvr
+FROM g
+""")

@@ -21,6 +21,8 @@ CASES = {
     "halo_daily": (views.halo_daily, views.HALO_DAILY_SQL),
     "allocation_gap": (views.allocation_gap, views.ALLOCATION_GAP_SQL),
     "weekly_momentum": (views.weekly_momentum, views.WEEKLY_MOMENTUM_SQL),
+    "weekly_platform_momentum": (views.weekly_platform_momentum, views.WEEKLY_PLATFORM_MOMENTUM_SQL),
+    "ad_group_performance": (views.ad_group_performance, views.AD_GROUP_PERFORMANCE_SQL),
     "campaign_quadrant": (views.campaign_quadrant, views.CAMPAIGN_QUADRANT_SQL),
     "campaign_quadrant_upper_median": (
         views.campaign_quadrant_upper_median,
