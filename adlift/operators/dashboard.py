@@ -257,9 +257,10 @@ def campaign_leaderboard(u: DataFrame, cuts=(0.33, 0.66)) -> DataFrame:
         [F.col("cpa").asc_nulls_last(), "platform", "campaign_id", "campaign_name"],
         "rank",
     )
-    bounds = ranked.agg(F.min("cpa").alias("lo"), F.max("cpa").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    span = bounds.select(F.col("hi") - F.col("lo")).scalar()
+    bounds = ranked.agg(
+        F.struct(F.min("cpa").alias("lo"), (F.max("cpa") - F.min("cpa")).alias("span")).alias("b")
+    ).scalar()
+    lo, span = bounds.getField("lo"), bounds.getField("span")
     cpa = F.col("cpa")
     score = F.when(span != 0, (1 - (cpa - lo) / span) * 100)
     tier = (

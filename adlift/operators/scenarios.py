@@ -52,10 +52,9 @@ def budget_reallocation(u: DataFrame, scenarios: DataFrame) -> DataFrame:
         money_sum("spend").alias("p_spend"), F.sum("conversions").alias("p_conv")
     )
     grand = by_platform.agg(
-        F.sum("p_spend").alias("all_spend"), F.sum("p_conv").alias("all_conv")
-    )
-    all_spend = grand.select("all_spend").scalar()
-    all_conv = grand.select("all_conv").scalar()
+        F.struct(F.sum("p_spend").alias("spend"), F.sum("p_conv").alias("conv")).alias("g")
+    ).scalar()
+    all_spend, all_conv = grand.getField("spend"), grand.getField("conv")
 
     s = (
         scenarios.join(
@@ -129,17 +128,20 @@ def quadrant_reallocation(quadrants: DataFrame, scenarios: DataFrame) -> DataFra
     funded pro rata by 'Fix or Kill' campaigns (capped at their spend), at
     constant campaign cpas."""
     q = F.col("quadrant")
+    sums = {
+        "S": money_sum(F.when(q == "Scale", money("spend"))),
+        "Cs": F.sum(F.when(q == "Scale", F.col("conversions"))),
+        "Fk": money_sum(F.when(q == "Fix or Kill", money("spend"))),
+        "Cf": F.sum(F.when(q == "Fix or Kill", F.col("conversions"))),
+        "T": money_sum("spend"),
+        "C": F.sum("conversions"),
+    }
     totals = quadrants.agg(
-        money_sum(F.when(q == "Scale", money("spend"))).alias("S"),
-        F.sum(F.when(q == "Scale", F.col("conversions"))).alias("Cs"),
-        money_sum(F.when(q == "Fix or Kill", money("spend"))).alias("Fk"),
-        F.sum(F.when(q == "Fix or Kill", F.col("conversions"))).alias("Cf"),
-        money_sum("spend").alias("T"),
-        F.sum("conversions").alias("C"),
-    )
-    t = {c: totals.select(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).scalar() for c in ("S", "Cs", "Fk", "Cf")}
-    total_spend = totals.select(F.col("T").cast("double")).scalar()
-    total_conv = totals.select(F.col("C").cast("double")).scalar()
+        F.struct(*[c.cast("double").alias(name) for name, c in sums.items()]).alias("t")
+    ).scalar()
+    t = {c: F.coalesce(totals.getField(c), F.lit(0.0)) for c in ("S", "Cs", "Fk", "Cf")}
+    total_spend = totals.getField("T")
+    total_conv = totals.getField("C")
     moved = F.greatest(F.lit(0.0), F.least((F.col("scale_factor") - 1) * t["S"], t["Fk"]))
     gain = F.when(moved == 0, F.lit(0.0)).otherwise(ratio(t["Cs"] * moved, t["S"]))
     loss = F.when(moved == 0, F.lit(0.0)).otherwise(ratio(t["Cf"] * moved, t["Fk"]))

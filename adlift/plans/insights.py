@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlift.operators import insights, scenarios, views
 from adlift.plans.refresh import build_insight_report
+from adlift.plans.views import CAMPAIGN_QUADRANT_SQL
 from adlift.plans.common import (
     load_cpa_targets,
     load_mart,
@@ -205,3 +206,64 @@ SELECT platform, ss * 100 AS spend_share_pct, cs * 100 AS conv_share_pct, ks * 1
        (cs - ss) * 100 AS gap_pp, spend / nullif(conv, 0)::DOUBLE AS cpa
 FROM s
 """)
+
+# Roles assigned row by row for every scenario (a brute-force statement of the same projection).
+BUDGET_REALLOCATION_SQL = with_mart("""
+, r AS (
+  SELECT s.scenario_id,
+         CASE WHEN m.platform = s.target_platform AND m.campaign_name = s.target_campaign THEN 'target'
+              WHEN m.platform = s.source_platform THEN 'source' ELSE 'others' END AS role,
+         sum(m.spend::DECIMAL(24,6)) AS spend, sum(m.conversions) AS conv
+  FROM reallocation_scenarios s CROSS JOIN mart m GROUP BY 1, 2),
+  p AS (
+  SELECT s.scenario_id, s.shift_fraction AS f, s.cpa_degradation AS g,
+         coalesce(max(spend) FILTER (WHERE role = 'source'), 0)::DOUBLE AS ss,
+         coalesce(max(conv) FILTER (WHERE role = 'source'), 0)::DOUBLE AS sc,
+         coalesce(max(spend) FILTER (WHERE role = 'target'), 0)::DOUBLE AS ts,
+         coalesce(max(conv) FILTER (WHERE role = 'target'), 0)::DOUBLE AS tc,
+         coalesce(max(spend) FILTER (WHERE role = 'others'), 0)::DOUBLE AS os,
+         coalesce(max(conv) FILTER (WHERE role = 'others'), 0)::DOUBLE AS oc
+  FROM reallocation_scenarios s LEFT JOIN r ON s.scenario_id = r.scenario_id
+  GROUP BY 1, 2, 3),
+  v AS (
+  SELECT *, f * ss AS moved,
+         (ts + f * ss) / nullif((ts / nullif(tc, 0)) * (1 + g), 0) AS tca
+  FROM p),
+  rows AS (
+  SELECT scenario_id, 'source' AS role, ss AS spend_before, sc AS conversions_before,
+         ss - moved AS spend_after, sc * (1 - f) AS conversions_after FROM v
+  UNION ALL SELECT scenario_id, 'target', ts, tc, ts + moved, tca FROM v
+  UNION ALL SELECT scenario_id, 'others', os, oc, os, oc FROM v
+  UNION ALL SELECT scenario_id, 'total', ss + ts + os, sc + tc + oc, (ss - moved) + (ts + moved) + os,
+                   sc * (1 - f) + tca + oc FROM v)
+SELECT *, spend_before / nullif(conversions_before, 0) AS cpa_before,
+       spend_after / nullif(conversions_after, 0) AS cpa_after
+FROM rows
+""")
+
+_QUADRANTS_SQL = "WITH q AS (" + CAMPAIGN_QUADRANT_SQL + ")"
+
+QUADRANT_SUMMARY_SQL = _QUADRANTS_SQL + """
+, g AS (SELECT quadrant, count(*)::BIGINT AS campaigns, sum(spend::DECIMAL(24,6))::DOUBLE AS spend,
+               sum(conversions)::BIGINT AS conversions FROM q GROUP BY quadrant)
+SELECT quadrant, campaigns, spend, conversions, spend / nullif(sum(spend) OVER (), 0) AS spend_share,
+       conversions / nullif(sum(conversions) OVER (), 0)::DOUBLE AS conv_share
+FROM g
+"""
+
+QUADRANT_REALLOCATION_SQL = _QUADRANTS_SQL + """
+, t AS (SELECT coalesce(sum(spend::DECIMAL(24,6)) FILTER (WHERE quadrant = 'Scale'), 0)::DOUBLE AS s,
+               coalesce(sum(conversions) FILTER (WHERE quadrant = 'Scale'), 0)::DOUBLE AS cs,
+               coalesce(sum(spend::DECIMAL(24,6)) FILTER (WHERE quadrant = 'Fix or Kill'), 0)::DOUBLE AS fk,
+               coalesce(sum(conversions) FILTER (WHERE quadrant = 'Fix or Kill'), 0)::DOUBLE AS cf,
+               sum(spend::DECIMAL(24,6))::DOUBLE AS total_spend, sum(conversions)::DOUBLE AS c FROM q),
+  m AS (SELECT k.scenario_id, k.scale_factor, t.*, greatest(0, least((k.scale_factor - 1) * s, fk)) AS moved
+        FROM scale_scenarios k, t),
+  a AS (SELECT *, c + CASE WHEN moved = 0 THEN 0 ELSE cs * moved / nullif(s, 0) END
+                    - CASE WHEN moved = 0 THEN 0 ELSE cf * moved / nullif(fk, 0) END AS after FROM m)
+SELECT scenario_id, scale_factor, s AS scale_spend, fk AS fix_spend, moved AS moved_spend,
+       c AS conversions_before, after AS conversions_after,
+       total_spend / nullif(c, 0) AS blended_cpa_before, total_spend / nullif(after, 0) AS blended_cpa_after,
+       (total_spend / nullif(after, 0)) / nullif(total_spend / nullif(c, 0), 0) - 1 AS cpa_change
+FROM a
+"""

@@ -62,6 +62,9 @@ CASES = {
     "period_growth": (insights.period_growth, insights.PERIOD_GROWTH_SQL),
     "weekday_efficiency": (insights.weekday_efficiency, insights.WEEKDAY_EFFICIENCY_SQL),
     "allocation_gap_report": (insights.allocation_gap_report, insights.ALLOCATION_GAP_REPORT_SQL),
+    "budget_reallocation": (insights.budget_reallocation, insights.BUDGET_REALLOCATION_SQL),
+    "quadrant_summary": (insights.quadrant_summary, insights.QUADRANT_SUMMARY_SQL),
+    "quadrant_reallocation": (insights.quadrant_reallocation, insights.QUADRANT_REALLOCATION_SQL),
     "read_facebook_export": (loading.read_facebook_export, loading.READ_FACEBOOK_EXPORT_SQL),
     "read_google_export": (loading.read_google_export, loading.READ_GOOGLE_EXPORT_SQL),
     "read_tiktok_export": (loading.read_tiktok_export, loading.READ_TIKTOK_EXPORT_SQL),
