@@ -119,3 +119,32 @@ WHERE date IS NULL OR campaign_id IS NULL OR campaign_name IS NULL OR adgroup_id
    OR impressions IS NULL OR clicks IS NULL OR cost IS NULL OR conversions IS NULL
 """
 
+
+_REQUIRED_NULL_SQL = {
+    "facebook": "date IS NULL OR campaign_id IS NULL OR campaign_name IS NULL OR ad_set_id IS NULL"
+    " OR ad_set_name IS NULL OR impressions IS NULL OR clicks IS NULL OR spend IS NULL OR conversions IS NULL",
+    "google": "date IS NULL OR campaign_id IS NULL OR campaign_name IS NULL OR ad_group_id IS NULL"
+    " OR ad_group_name IS NULL OR impressions IS NULL OR clicks IS NULL OR cost IS NULL OR conversions IS NULL",
+    "tiktok": "date IS NULL OR campaign_id IS NULL OR campaign_name IS NULL OR adgroup_id IS NULL"
+    " OR adgroup_name IS NULL OR impressions IS NULL OR clicks IS NULL OR cost IS NULL OR conversions IS NULL",
+}
+
+LOAD_STAGING_TABLES_SQL = "WITH c AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{p}' AS platform, count(*)::BIGINT AS source_rows, count_if({cond})::BIGINT AS null_rows "
+    f"FROM {p}_ads"
+    for p, cond in _REQUIRED_NULL_SQL.items()
+) + """)
+SELECT platform, source_rows, null_rows, CASE WHEN null_rows > 0 THEN 0 ELSE source_rows END::BIGINT AS loaded_rows,
+       null_rows > 0 AS refused
+FROM c
+"""
+
+REGISTER_VIEWS_SQL = """
+SELECT * FROM (VALUES
+  ('v_daily_channel_summary', 'daily_channel_summary'), ('v_campaign_performance', 'campaign_performance'),
+  ('v_platform_summary', 'platform_summary'), ('v_weekly_trend', 'weekly_trend'),
+  ('v_tiktok_video_funnel', 'video_funnel'), ('v_campaign_quadrant', 'campaign_quadrant'),
+  ('v_weekly_momentum', 'weekly_momentum'), ('v_day_of_week', 'day_of_week'),
+  ('v_google_quality_score', 'quality_score_impact'), ('v_allocation_gap', 'allocation_gap'),
+  ('v_halo_daily', 'halo_daily')) t(view_name, query)
+"""

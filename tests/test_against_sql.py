@@ -69,6 +69,8 @@ CASES = {
     "read_google_export": (loading.read_google_export, loading.READ_GOOGLE_EXPORT_SQL),
     "read_tiktok_export": (loading.read_tiktok_export, loading.READ_TIKTOK_EXPORT_SQL),
     "quarantine_invalid_rows": (loading.quarantine_invalid_rows, loading.QUARANTINE_INVALID_ROWS_SQL),
+    "load_staging_tables": (loading.load_staging_tables, loading.LOAD_STAGING_TABLES_SQL),
+    "register_views": (loading.register_views, loading.REGISTER_VIEWS_SQL),
     "build_unified_mart": (loading.build_unified_mart, loading.BUILD_UNIFIED_MART_SQL),
     "upsert_unified_mart": (loading.upsert_unified_mart, loading.UPSERT_UNIFIED_MART_SQL),
     "export_unified_csv": (loading.export_unified_csv, loading.EXPORT_UNIFIED_CSV_SQL),
@@ -94,3 +96,27 @@ def test_job_matches_sql(spark, data_root, folder, name):
     expected = cur.fetchall()
     assert df.columns == [c[0] for c in cur.description]
     assert_same_rows(df.collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_quadrant_medians_stay_within_rank_bounds(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    approx = views.campaign_quadrant_approx(spark, path).collect()
+    exact = views.campaign_quadrant(spark, path).collect()
+    def key(r):
+        return (r.platform, r.campaign_id, r.campaign_name)
+
+    assert sorted(map(key, approx)) == sorted(map(key, exact))
+    for column in ("cpa", "cvr"):
+        values = sorted(getattr(r, column) for r in exact if getattr(r, column) is not None)
+        m = getattr(approx[0], f"median_{column}")
+        n = len(values)
+        ranks = [i + 1 for i, v in enumerate(values) if v == m]
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.001 * n + 1
+    for r in approx:
+        cheap, converts = r.cpa is not None and r.cpa <= r.median_cpa, r.cvr is not None and r.cvr >= r.median_cvr
+        want = ("Scale" if cheap and converts else "Optimize Funnel" if cheap and r.cvr is not None
+                else "Reduce Cost" if r.cpa is not None and converts else "Fix or Kill")
+        assert r.quadrant == want
