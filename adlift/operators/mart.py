@@ -24,17 +24,20 @@ from adlift.sources.schemas import (
 )
 
 
+def _required_filled_sql(platform: str) -> str:
+    return " AND ".join(f"`{c}` IS NOT NULL" for c in LAYOUTS[platform].required)
+
+
 def has_required(platform: str) -> Column:
     """True when every required export column of the row is filled."""
-    layout = LAYOUTS[platform]
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in layout.required])
+    return F.expr(_required_filled_sql(platform))
 
 
 def missing_required(platform: str) -> Column:
     """Comma-separated mart names of the required columns that are NULL; NULL if none."""
     layout = LAYOUTS[platform]
-    parts = [F.when(F.col(c).isNull(), F.lit(layout.mart_name(c))) for c in layout.required]
-    return F.nullif(F.concat_ws(",", *parts), F.lit(""))
+    parts = ", ".join(f"CASE WHEN `{c}` IS NULL THEN '{layout.mart_name(c)}' END" for c in layout.required)
+    return F.expr(f"nullif(concat_ws(',', {parts}), '')")
 
 
 def row_ratios() -> dict:
@@ -52,44 +55,56 @@ def with_row_metrics(df: DataFrame) -> DataFrame:
     return df.withColumns(row_ratios())
 
 
+# The same ratios as SQL text over the export's own column names.
+_RATIO_SQL = {
+    "ctr": "try_divide(CAST(`clicks` AS DOUBLE), CAST(`impressions` AS DOUBLE))",
+    "cpc": "try_divide(CAST(`{spend}` AS DOUBLE), CAST(`clicks` AS DOUBLE))",
+    "cpa": "try_divide(CAST(`{spend}` AS DOUBLE), CAST(`conversions` AS DOUBLE))",
+    "cvr": "try_divide(CAST(`conversions` AS DOUBLE), CAST(`clicks` AS DOUBLE))",
+}
+
+
+def normalize_sql(platform: str, keep_exported_at: bool = False, carry: tuple = ()) -> list:
+    """The projection from one platform's export to the mart, as SQL expressions."""
+    layout = LAYOUTS[platform]
+    exprs = []
+    for field in MART_SCHEMA.fields:
+        name, kind = field.name, field.dataType.simpleString()
+        source = layout.export_name(name)
+        if name == "platform":
+            exprs.append(f"'{platform}' AS platform")
+        elif name in _RATIO_SQL:
+            exprs.append(f"{_RATIO_SQL[name].format(spend=layout.spend)} AS {name}")
+        elif source is not None:
+            exprs.append(f"CAST(`{source}` AS {kind}) AS {name}")
+        else:
+            exprs.append(f"CAST(NULL AS {kind}) AS {name}")
+    if keep_exported_at:
+        exprs.append("exported_at")
+    exprs.extend(f"`{c}`" for c in carry)
+    return exprs
+
+
 def normalize(
     export: DataFrame, platform: str, keep_exported_at: bool = False, carry: tuple = ()
 ) -> DataFrame:
     """Map one platform's export rows to the mart's 28 columns, in order.
 
     The platform's own ``ctr`` and ``avg_cpc`` (google) are dropped and the
-    ratios recomputed; text is copied unchanged.
+    ratios recomputed; text is copied unchanged. The projection is one list of
+    SQL expressions, so building it costs one call into the JVM.
     """
-    layout = LAYOUTS[platform]
-    ratios = row_ratios()
-    renamed = export.select(
-        *[F.col(c).alias(layout.mart_name(c)) for c in layout.columns if c not in ("ctr", "avg_cpc")],
-        *carry,
-    )
-    cols = []
-    for field in MART_SCHEMA.fields:
-        name = field.name
-        if name == "platform":
-            cols.append(F.lit(platform).alias(name))
-        elif name in ratios:
-            cols.append(ratios[name].alias(name))
-        elif name in renamed.columns:
-            cols.append(F.col(name).cast(field.dataType).alias(name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(name))
-    if keep_exported_at:
-        cols.append(F.col("exported_at"))
-    return renamed.select(*cols, *carry)
+    return export.selectExpr(*normalize_sql(platform, keep_exported_at, carry))
 
 
 def valid_rows(export: DataFrame, platform: str) -> DataFrame:
     """Export rows with every required value present (the loadable rows)."""
-    return export.where(has_required(platform))
+    return export.where(_required_filled_sql(platform))
 
 
 def invalid_rows(export: DataFrame, platform: str) -> DataFrame:
     """Export rows missing a required value, with the export columns and ``reason``."""
-    return export.where(~has_required(platform)).withColumn("reason", missing_required(platform))
+    return export.where(f"NOT ({_required_filled_sql(platform)})").withColumn("reason", missing_required(platform))
 
 
 def build_mart(exports: dict, keep_exported_at: bool = False) -> DataFrame:

@@ -49,6 +49,8 @@ def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
             f"{what}: columns {got} do not match the declared {want}"
             f" (missing {missing}, extra {extra})"
         )
+    if all(h.dataType == d.dataType for h, d in zip(df.schema.fields, schema.fields)):
+        return df
     cols = []
     for have, declared in zip(df.schema.fields, schema.fields):
         c = F.col(have.name)
