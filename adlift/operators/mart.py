@@ -120,26 +120,16 @@ def build_mart(exports: dict, keep_exported_at: bool = False) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def latest_per_key(rows: DataFrame, bucket_count: int | None = None, cluster: tuple = ("platform", "date")) -> DataFrame:
+def latest_per_key(rows: DataFrame) -> DataFrame:
     """Keep one row per (platform, date, campaign_id, ad_group_id): the latest export.
 
     Rows equal in key and ``exported_at`` are identical, so ties never differ.
-    The window shuffles once on the key; each key holds only its few
-    re-exports, so no task sees a hot group. With ``bucket_count`` the rows
-    are instead clustered by ``cluster`` columns (functions of the key) plus a
-    hash bucket of the ad group, so that a write partitioned by ``cluster``
-    right after produces ``bucket_count`` files per partition, in the same
-    single shuffle.
+    Spark plans this as a partial limit of one row per key inside each task,
+    then one shuffle on the key, so even a key repeated across a third of all
+    rows is collapsed map-side before anything moves.
     """
-    keys = list(MART_KEY)
-    if bucket_count:
-        rows = rows.withColumn(
-            "_bucket", F.pmod(F.xxhash64("campaign_id", "ad_group_id"), F.lit(bucket_count))
-        ).repartition(*cluster, "_bucket")
-        keys = [*cluster, "_bucket", *[k for k in MART_KEY if k not in cluster]]
-    w = Window.partitionBy(*keys).orderBy(F.col("exported_at").desc())
-    out = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    return out.drop("_bucket") if bucket_count else out
+    w = Window.partitionBy(*MART_KEY).orderBy(F.col("exported_at").desc())
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def normalize_facebook(export: DataFrame) -> DataFrame:

@@ -83,10 +83,12 @@ def merge_into_mart(
 
     Only the (platform, week) partitions that incoming rows touch are read
     (pruned at planning time) and rewritten. The list of touched partitions is
-    bounded by the calendar, not by the data. Each touched week is written as
-    ``files_per_week`` files, by default enough for ``rows_per_file`` rows per
-    file, so no task holds a whole week; the clustering for those files and
-    the latest-row window share one shuffle.
+    bounded by the calendar, not by the data. The latest row per key is
+    chosen first, with copies collapsed inside each task before the shuffle;
+    the surviving rows are then clustered by (platform, week, ad-group
+    bucket), so each touched week is written as ``files_per_week`` files, by
+    default enough for ``rows_per_file`` rows per file, and no task holds a
+    whole week.
     """
     spark = incoming.sparkSession
     rows = incoming.select(*CURRENT_MART_COLUMNS).withColumn("week", week_start("date"))
@@ -104,7 +106,8 @@ def merge_into_mart(
         rows = kept.select(*CURRENT_MART_COLUMNS, "week").unionByName(rows)
     if files_per_week is None:
         files_per_week = max(1, -(-max(sizes.values()) // rows_per_file))
-    merged = latest_per_key(rows, bucket_count=files_per_week, cluster=("platform", "week"))
+    bucket = F.pmod(F.xxhash64("campaign_id", "ad_group_id"), F.lit(files_per_week))
+    merged = latest_per_key(rows).repartition("platform", "week", bucket)
     (
         merged.select(*CURRENT_MART_COLUMNS, "week")
         .write.mode("overwrite")
