@@ -30,22 +30,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/adlift/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in this run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def materialize(df, name: str):
     """Write ``df`` as Parquet under the shared folder and read it back.
 
