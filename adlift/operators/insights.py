@@ -1,4 +1,4 @@
-"""The published findings, each recomputed as a table-to-table Spark job.
+"""The findings of the insight report, each a table-to-table Spark job.
 
 Where a finding compares groups (weekdays, quality scores, frequency bands,
 campaigns) the fact rows are first aggregated with partial aggregation, so a

@@ -1,4 +1,4 @@
-"""The analysis views published over the mart.
+"""The analysis views over the mart, also published as SQL views.
 
 Each function takes the mart ``u`` and returns the view's rows. Ratios are
 ratios of group sums (NULL on a zero denominator) and money is summed exactly.

@@ -1,4 +1,4 @@
-"""Jobs for the published findings, with their SQL cross-checks."""
+"""Jobs for the findings and budget scenarios, with their SQL cross-checks."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ def quadrant_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve published findings in one run, as one long table."""
+    """The twelve findings of the insight report in one run, as one long table."""
     return build_insight_report(spark, data_dir)
 
 

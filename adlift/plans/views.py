@@ -1,4 +1,4 @@
-"""Jobs for the published analysis views, with their SQL cross-checks."""
+"""Jobs for the analysis views, with their SQL cross-checks."""
 
 from __future__ import annotations
 
