@@ -104,6 +104,7 @@ def test_reader_refuses_reordered_or_missing_columns(spark, scratch):
 
 
 def test_reader_fails_on_unreadable_value(spark, scratch):
+    # A made-up export whose impressions column holds text.
     schema = ", ".join(
         f"{f.name} {'string' if f.name == 'impressions' else f.dataType.simpleString()}" for f in FACEBOOK_SCHEMA.fields
     )
@@ -115,6 +116,7 @@ def test_reader_fails_on_unreadable_value(spark, scratch):
 
 
 def test_csv_reader_fails_on_bad_number_and_reordered_header(spark, scratch):
+    # Made-up CSV exports: one good, one with a word for a number, one with two columns swapped.
     header = ",".join(f.name for f in FACEBOOK_SCHEMA.fields)
     line = "2026-01-05,1,C,g,G,{imp},1,1.0,1,,,,,2026-01-06T00:00:00Z"
     good = f"{scratch}/good.csv"

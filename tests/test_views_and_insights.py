@@ -190,6 +190,7 @@ def test_budget_reallocation_conserves_spend(spark, make_exports):
 
 
 def test_checks_catch_planted_faults(spark, make_exports):
+    # Made-up faults for the test: a missing spend and a reported ctr that is off by 0.001.
     ex = make_exports(facebook=[{}, {"spend": None}], google=[{"ctr": 0.011, "clicks": 10, "impressions": 1000}])
     u = build_mart(ex)
     counts = {r.check_name: r.row_count for r in quality.check_row_counts(u, ex).collect()}
