@@ -16,13 +16,17 @@ from adlift.sources.schemas import PLATFORMS
 EXPORT_TABLES = {p: f"{p}_ads" for p in PLATFORMS}
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def load_exports(spark: SparkSession, data_dir: str, platforms=PLATFORMS) -> dict:
-    """Typed scans of the platform exports in ``data_dir``, keyed by platform."""
-    return {p: read_export(spark, table_path(data_dir, EXPORT_TABLES[p]), p) for p in platforms}
+def load_exports(spark: SparkSession, data_dir: str, platforms=PLATFORMS, fmt: str = "parquet") -> dict:
+    """Typed scans of the platform exports in ``data_dir``, keyed by platform.
+
+    ``fmt`` is ``parquet`` (``<platform>_ads.parquet``) or ``csv``
+    (``<platform>_ads.csv``, a file or a folder of files with a header).
+    """
+    return {p: read_export(spark, table_path(data_dir, EXPORT_TABLES[p], fmt), p, fmt) for p in platforms}
 
 
 def load_mart(spark: SparkSession, data_dir: str, platforms=PLATFORMS) -> DataFrame:

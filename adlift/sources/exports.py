@@ -77,6 +77,50 @@ def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     return df.select(*cols)
 
 
+# CSV dialect shared by the readers and the CSV sink: RFC 4180 quoting, an
+# empty field for NULL, spaces kept as they are.
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "dateFormat": "yyyy-MM-dd",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+}
+
+# Read-side marker for a quoted empty field, so that "" (an empty string) and
+# an empty field (NULL) stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV with a header that must name ``schema``'s columns in order.
+
+    Fail-fast mode stops the job on a malformed value; quoted line breaks are
+    allowed; a quoted empty field is an empty string and an empty field NULL.
+    """
+    raw = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
+        .option("multiLine", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str, fmt: str = "parquet") -> DataFrame:
     """Read a table and hold it to its declared schema.
 
@@ -85,15 +129,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str,
     fail-fast mode so that a malformed value stops the job.
     """
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path)
-        )
+        return read_csv_typed(spark, path, schema)
     return conform(spark.read.format(fmt).load(path), schema, what)
 
 

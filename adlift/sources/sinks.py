@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from adlift.functions.dates import week_start
 from adlift.operators import views
 from adlift.operators.mart import latest_per_key
+from adlift.sources.exports import CSV_OPTIONS, read_csv_typed
 from adlift.sources.schemas import (
     CURRENT_MART_COLUMNS,
     MART_COLUMNS,
@@ -118,19 +119,6 @@ def merge_into_mart(
     return read_current_mart(spark, location)
 
 
-CSV_OPTIONS = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "dateFormat": "yyyy-MM-dd",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
-}
-
-
 def export_csv(u: DataFrame, path: str) -> None:
     """Write the mart as UTF-8 CSV with one header line, replacing the folder's content.
 
@@ -141,33 +129,9 @@ def export_csv(u: DataFrame, path: str) -> None:
     u.select(*MART_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-# Read-side marker for a quoted empty field, so that "" (an empty string) and
-# an empty field (NULL) stay apart.
-_EMPTY_MARK = "\u0000empty\u0000"
-
-
-export_unified_csv = export_csv
-
-
 def read_csv_mart(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV mart folder back with the mart's schema."""
-    raw = (
-        spark.read.schema(MART_SCHEMA)
-        .options(**CSV_OPTIONS)
-        .option("emptyValue", _EMPTY_MARK)
-        .option("multiLine", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    return raw.select(
-        *[
-            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if f.dataType.simpleString() == "string"
-            else F.col(f.name)
-            for f in MART_SCHEMA.fields
-        ]
-    )
+    return read_csv_typed(spark, path, MART_SCHEMA)
 
 
 def write_json_feed(df: DataFrame, path: str) -> None:

@@ -84,13 +84,19 @@ CASES = {
 }
 
 
+def table_folder(data_root, folder):
+    """A folder of tables beside or inside the data root; skip when it is not there."""
+    for path in (os.path.join(data_root, folder), os.path.join(os.path.dirname(data_root.rstrip("/")), folder)):
+        if os.path.isdir(path):
+            return path
+    pytest.skip(f"no {folder} tables")
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
-    path = os.path.join(data_root, folder)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    path = table_folder(data_root, folder)
     df = job(spark, path)
     cur = duck_for(path).execute(sql)
     expected = cur.fetchall()
@@ -100,9 +106,7 @@ def test_job_matches_sql(spark, data_root, folder, name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_approximate_quadrant_medians_stay_within_rank_bounds(spark, data_root, folder):
-    path = os.path.join(data_root, folder)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+    path = table_folder(data_root, folder)
     approx = views.campaign_quadrant_approx(spark, path).collect()
     exact = views.campaign_quadrant(spark, path).collect()
     def key(r):

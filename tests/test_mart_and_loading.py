@@ -164,3 +164,20 @@ def test_register_views_publishes_eleven_selectable_views(spark, make_exports):
     for r in out:
         assert spark.sql(f"SELECT * FROM {r.view_name}").count() >= 0
     assert spark.sql("SELECT count(*) AS n FROM v_platform_summary").first().n == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_csv_exports_build_the_same_mart_as_parquet(spark, data_root, scratch, folder):
+    import os
+
+    from adlift.plans import common
+    from adlift.sources.exports import CSV_OPTIONS
+
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    exports = common.load_exports(spark, path)
+    for platform, df in exports.items():
+        df.write.options(**CSV_OPTIONS).csv(f"{scratch}/{platform}_ads.csv")
+    from_csv = common.load_exports(spark, scratch, fmt="csv")
+    assert_same_rows(build_mart(from_csv).collect(), build_mart(exports).collect())
