@@ -20,12 +20,9 @@ from adlift.sources.schemas import DISPLAY_NAMES, PLATFORMS
 
 
 def display_platform(c="platform"):
-    """'Facebook', 'Google' or 'TikTok' for a platform key."""
-    out = F.lit(None).cast("string")
-    expr = None
-    for key, label in DISPLAY_NAMES.items():
-        expr = (expr if expr is not None else F).when(F.col(c) == key, label)
-    return expr.otherwise(out)
+    """'Facebook', 'Google' or 'TikTok' for a platform key (NULL for any other)."""
+    names = F.create_map(*[F.lit(x) for pair in DISPLAY_NAMES.items() for x in pair])
+    return names[F.col(c)]
 
 
 def filter_segment(u: DataFrame, platform: str | None = "all", campaign_name: str | None = "all") -> DataFrame:
