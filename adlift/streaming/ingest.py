@@ -51,6 +51,11 @@ def tagged_rows(export: DataFrame, platform: str) -> DataFrame:
     return normalize(tagged, platform, keep_exported_at=True, carry=("reason", "export_row"))
 
 
+def _with_trigger(writer, available_now: bool):
+    """Process what is available and stop, or keep running once a minute."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+
+
 def tagged_union(streams: dict) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [tagged_rows(s, p) for p, s in streams.items()])
 
@@ -68,8 +73,7 @@ def start_ingest(streams: dict, mart_path: str, quarantine_path: str, checkpoint
             .partitionBy(partition)
             .outputMode("append")
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start(path)
+        return _with_trigger(writer, available_now).start(path)
 
     return [start(valid, mart_path, "mart", "platform"), start(invalid, quarantine_path, "quarantine", "platform")]
 
@@ -92,15 +96,15 @@ def start_upsert(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        merge_into_mart(
-            batch.where(F.col("reason").isNull()).drop("reason", "export_row"), current_path, files_per_week
-        )
-        _write_quarantine_batch(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
-        batch.unpersist()
+        try:
+            valid = batch.where(F.col("reason").isNull()).drop("reason", "export_row")
+            merge_into_mart(valid, current_path, files_per_week)
+            _write_quarantine_batch(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = tagged_union(streams).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _with_trigger(writer, available_now).start()
 
 
 def refresh_summary(spark: SparkSession, current_path: str, touched: list, summary_path: str) -> None:
@@ -130,20 +134,21 @@ def start_daily_summary(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        valid = batch.where(F.col("reason").isNull()).drop("reason", "export_row")
-        touched = [
-            (r["platform"], r["week"])
-            for r in valid.select("platform", week_start("date").alias("week")).distinct().collect()
-        ]
-        if touched:
-            merge_into_mart(valid, current_path)
-            refresh_summary(spark, current_path, touched, summary_path)
-        _write_quarantine_batch(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
-        batch.unpersist()
+        try:
+            valid = batch.where(F.col("reason").isNull()).drop("reason", "export_row")
+            touched = [
+                (r["platform"], r["week"])
+                for r in valid.select("platform", week_start("date").alias("week")).distinct().collect()
+            ]
+            if touched:
+                merge_into_mart(valid, current_path)
+                refresh_summary(spark, current_path, touched, summary_path)
+            _write_quarantine_batch(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = tagged_union(streams).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _with_trigger(writer, available_now).start()
 
 
 SUMMARY_COLUMNS = (
@@ -201,8 +206,7 @@ def start_arrival_monitor(streams: dict, monitor_path: str, checkpoint: str, ava
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _with_trigger(writer, available_now).start()
 
 
 def run_to_end(queries) -> None:
