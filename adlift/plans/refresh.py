@@ -1,8 +1,9 @@
 """Composed jobs: the nightly refresh, the dashboard refresh and the insight report.
 
-Each writes the mart once to the shared folder and then reads that stored
-table for every later step, so the exports are scanned once per run and a
-lost executor recomputes at most one step.
+Each builds the mart once, writes it, and lets every analysis step read that
+stored table instead of rebuilding it from the exports, so a lost executor
+recomputes at most the step it was running. Independent writes run side by
+side from several driver threads.
 """
 
 from __future__ import annotations
