@@ -54,27 +54,38 @@ def kth_smallest(values: DataFrame, n: int, k: int, window_limit: int = 100_000)
     return _nth_two(candidates, k - below)
 
 
-def exact_quantile(df: DataFrame, column: str, q: float = 0.5, mode: str = "continuous"):
-    """Exact quantile of a column, NULLs ignored; None when there is no value.
+def exact_quantiles(df: DataFrame, columns, q: float = 0.5, mode: str = "continuous") -> dict:
+    """Exact quantile of each column, NULLs ignored; None for a column without values.
 
     ``continuous`` interpolates between the two nearest ranks, as
     PERCENTILE_CONT does (an even count gives the mean of the middle pair).
     ``upper`` returns the value at rank floor(q * n) (0-based), so the upper
-    median of an even count is the larger middle value.
+    median of an even count is the larger middle value. The non-null counts
+    of all columns come from one aggregate.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return None
-    if mode == "upper":
-        k = min(n - 1, int(math.floor(q * n)))
-        return kth_smallest(values, n, k)[0]
-    position = q * (n - 1)
-    k = int(math.floor(position))
-    pair = kth_smallest(values, n, k)
-    lo = pair[0]
-    hi = pair[1] if len(pair) > 1 and position > k else lo
-    return lo + (hi - lo) * (position - k)
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    out = {}
+    for c in columns:
+        n = counts[c]
+        if n == 0:
+            out[c] = None
+            continue
+        values = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
+        if mode == "upper":
+            out[c] = kth_smallest(values, n, min(n - 1, int(math.floor(q * n))))[0]
+            continue
+        position = q * (n - 1)
+        k = int(math.floor(position))
+        pair = kth_smallest(values, n, k)
+        lo = pair[0]
+        hi = pair[1] if len(pair) > 1 and position > k else lo
+        out[c] = lo + (hi - lo) * (position - k)
+    return out
+
+
+def exact_quantile(df: DataFrame, column: str, q: float = 0.5, mode: str = "continuous"):
+    """Exact quantile of one column (see ``exact_quantiles``)."""
+    return exact_quantiles(df, [column], q, mode)[column]
 
 
 def approx_quantile(column: str, q: float = 0.5, accuracy: int = ACCURACY):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adlift.functions.dates import iso_week, week_start, weekday_name, weekday_number
 from adlift.functions.metrics import as_double, money_sum, ratio
-from adlift.functions.quantiles import approx_quantile, exact_quantile
+from adlift.functions.quantiles import approx_quantile, exact_quantiles
 from adlift.session import materialize
 
 
@@ -384,8 +384,9 @@ def campaign_quadrant(u: DataFrame, median: str = "continuous") -> DataFrame:
         m_cvr = medians.select("median_cvr").scalar()
     else:
         stats = materialize(stats, "campaign-stats")
-        m_cpa = F.lit(exact_quantile(stats, "cpa", 0.5, median)).cast("double")
-        m_cvr = F.lit(exact_quantile(stats, "cvr", 0.5, median)).cast("double")
+        medians = exact_quantiles(stats, ["cpa", "cvr"], 0.5, median)
+        m_cpa = F.lit(medians["cpa"]).cast("double")
+        m_cvr = F.lit(medians["cvr"]).cast("double")
     labelled = stats.withColumns({"median_cpa": m_cpa, "median_cvr": m_cvr})
     return labelled.withColumn(
         "quadrant", quadrant_label(F.col("cpa"), F.col("cvr"), F.col("median_cpa"), F.col("median_cvr"))

@@ -59,3 +59,19 @@ def test_dedupe_keeps_one_shuffle(spark, folder, capsys):
     rows = build_mart(common.load_exports(spark, folder), keep_exported_at=True)
     text = plan_text(latest_per_key(rows), capsys)
     assert text.count(") Exchange") == 1
+
+
+def test_dedupe_collapses_copies_before_its_shuffle(spark, folder, capsys):
+    import re
+
+    from adlift.operators.mart import build_mart, latest_per_key
+
+    rows = build_mart(common.load_exports(spark, folder), keep_exported_at=True)
+    text = plan_text(latest_per_key(rows), capsys)
+    exchange = int(re.search(r"^\((\d+)\) Exchange", text, re.M).group(1))
+    partial = [
+        int(m.group(1))
+        for m in re.finditer(r"^\((\d+)\) WindowGroupLimit\n(?:.*\n)*?Arguments: .*Partial$", text, re.M)
+    ]
+    # Plan nodes are numbered from the leaves up: the partial limit runs before the shuffle.
+    assert partial and min(partial) < exchange
