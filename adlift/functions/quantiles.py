@@ -4,8 +4,10 @@
 Here an approximate quantile narrows the search to a window around the wanted
 rank, a counting pass proves that the window holds it, and the search repeats
 until the window is small enough to take the element with a bounded top-k.
-Every pass is a distributed aggregate; nothing larger than ``window_limit``
-values is ordered in one task.
+Every pass is a distributed aggregate; only a window of at most
+``window_limit`` values is ordered by the final top-k (should the sketch
+ever miss its error bound, the search stops narrowing and the top-k runs over
+the remaining candidates instead, still giving the exact answer).
 """
 
 from __future__ import annotations
@@ -25,16 +27,24 @@ def _nth_two(values: DataFrame, k: int) -> list:
 
 
 def kth_smallest(values: DataFrame, n: int, k: int, window_limit: int = 100_000) -> list:
-    """Values of 0-based ranks k and k + 1 (when it exists) among ``n`` non-null ``v``."""
+    """Values of 0-based ranks k and k + 1 (when it exists) among ``n`` non-null ``v``.
+
+    Each pass brackets rank k with an approximate quantile, counts the values
+    below and inside the bracket, and keeps only the bracket when it provably
+    holds ranks k and k + 1. The sketch's rank error is about n / ACCURACY, so
+    a pass shrinks the candidates some thousandfold; a bracket that misses is
+    widened and retried.
+    """
     below = 0
     candidates = values
     size = n
     spread = 4.0 / ACCURACY
-    while size > window_limit:
+    for _ in range(32):
+        if size <= window_limit:
+            break
         q = (k - below + 0.5) / size
-        lo_q, hi_q = max(0.0, q - spread), min(1.0, q + spread)
         lo, hi = candidates.agg(
-            F.percentile_approx("v", [lo_q, hi_q], ACCURACY).alias("b")
+            F.percentile_approx("v", [max(0.0, q - spread), min(1.0, q + spread)], ACCURACY).alias("b")
         ).first()["b"]
         stats = candidates.agg(
             F.count_if(F.col("v") < lo).alias("lt"),
@@ -44,13 +54,16 @@ def kth_smallest(values: DataFrame, n: int, k: int, window_limit: int = 100_000)
         if below + stats["lt"] <= k and (k + 1 < end or k + 1 >= n):
             if lo == hi:
                 return [lo, lo] if k + 1 < end else [lo]
+            if stats["inside"] >= size:
+                break
             below += stats["lt"]
             size = stats["inside"]
             candidates = candidates.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        elif spread >= 0.5:
+            spread = 4.0 / ACCURACY
+        elif spread >= 1.0:
             break
         else:
-            spread *= 4
+            spread = min(1.0, spread * 4)
     return _nth_two(candidates, k - below)
 
 
