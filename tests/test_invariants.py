@@ -79,3 +79,11 @@ def test_distributed_selection_matches_sorting(spark, values, q):
     pos = 0.5 * (n - 1)
     lo, hi = clean[int(pos)], clean[min(n - 1, int(pos) + 1)]
     assert exact_quantile(df, "x") == pytest.approx(lo + (hi - lo) * (pos - int(pos)))
+
+
+def test_distributed_selection_narrows_over_many_values(spark):
+    n = 200_000
+    # A permutation of 0..n-1, so the value of rank k is k.
+    df = spark.range(n, numPartitions=8).select(((F.col("id") * 7919) % n).cast("double").alias("v"))
+    for k in (0, 99_999, 150_001, n - 1):
+        assert kth_smallest(df, n, k, window_limit=1_000) == [float(x) for x in range(k, min(n, k + 2))]
