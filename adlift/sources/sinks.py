@@ -31,9 +31,11 @@ from adlift.sources.schemas import (
 
 def write_mart(u: DataFrame, location: str) -> None:
     """Store the mart at ``location``, replacing all earlier content."""
+    # The writer needs its rows ordered by the partition column first; asking
+    # for (platform, date) meets that and keeps the date order in each file.
     (
         u.select(*MART_COLUMNS)
-        .sortWithinPartitions("date")
+        .sortWithinPartitions("platform", "date")
         .write.mode("overwrite")
         .partitionBy("platform")
         .parquet(location)

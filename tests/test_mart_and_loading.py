@@ -181,3 +181,19 @@ def test_csv_exports_build_the_same_mart_as_parquet(spark, data_root, scratch, f
         df.write.options(**CSV_OPTIONS).csv(f"{scratch}/{platform}_ads.csv")
     from_csv = common.load_exports(spark, scratch, fmt="csv")
     assert_same_rows(build_mart(from_csv).collect(), build_mart(exports).collect())
+
+
+def test_stored_mart_files_are_ordered_by_date(spark, data_root, scratch):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from adlift.plans import common
+
+    sinks.write_mart(common.load_mart(spark, os.path.join(data_root, "sf0.001")), f"{scratch}/mart")
+    files = glob.glob(f"{scratch}/mart/platform=*/*.parquet")
+    assert files
+    for f in files:
+        dates = pq.read_table(f, columns=["date"]).column(0).to_pylist()
+        assert dates == sorted(dates)
