@@ -113,6 +113,7 @@ def merge_into_mart(
     merged = latest_per_key(rows).repartition("platform", "week", bucket)
     (
         merged.select(*CURRENT_MART_COLUMNS, "week")
+        .sortWithinPartitions("platform", "week", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("platform", "week")
