@@ -81,13 +81,14 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFr
     written["mart"] = mart_path
     written["current_mart"] = current_path
     check_paths = {name: f"{root}/checks/{name}" for name in checks}
-    run_concurrently(
-        {name: (lambda df=df, path=check_paths[name]: df.write.mode("overwrite").parquet(path))
-         for name, df in checks.items()}
-    )
+    tasks = {
+        name: (lambda df=df, path=check_paths[name]: df.write.mode("overwrite").parquet(path))
+        for name, df in checks.items()
+    }
+    tasks["views"] = lambda: sinks.register_views(mart)
+    tasks["dashboard"] = lambda: refresh_dashboard(spark, mart, f"{root}/dashboard", stored=True)
+    feeds = run_concurrently(tasks, workers=8)["dashboard"]
     written.update(check_paths)
-    sinks.register_views(mart)
-    feeds = refresh_dashboard(spark, mart, f"{root}/dashboard", stored=True)
     steps = _record_counts(spark, written, "parquet", "step")
     return steps.unionByName(feeds.withColumnRenamed("dataset", "step"))
 
