@@ -323,18 +323,21 @@ def efficiency_matrix(u: DataFrame) -> DataFrame:
     )
 
 
+# Every data set the dashboard page reads: name -> function of the mart.
+DASHBOARD_DATASETS = {
+    "kpi_totals": kpi_totals,
+    "kpi_labels": lambda u: kpi_labels(kpi_totals(u)),
+    "allocation_shares": allocation_shares,
+    "daily_extract": daily_extract,
+    "daily_spend_matrix": daily_spend_matrix,
+    "daily_cpa_matrix": daily_cpa_matrix,
+    "daily_spend_stack": daily_spend_stack,
+    "campaign_extract": campaign_extract,
+    "campaign_leaderboard": campaign_leaderboard,
+    "efficiency_matrix": efficiency_matrix,
+}
+
+
 def dashboard_datasets(u: DataFrame) -> dict:
     """Every data set the dashboard page reads, keyed by name."""
-    kpis = kpi_totals(u)
-    return {
-        "kpi_totals": kpis,
-        "kpi_labels": kpi_labels(kpis),
-        "allocation_shares": allocation_shares(u),
-        "daily_extract": daily_extract(u),
-        "daily_spend_matrix": daily_spend_matrix(u),
-        "daily_cpa_matrix": daily_cpa_matrix(u),
-        "daily_spend_stack": daily_spend_stack(u),
-        "campaign_extract": campaign_extract(u),
-        "campaign_leaderboard": campaign_leaderboard(u),
-        "efficiency_matrix": efficiency_matrix(u),
-    }
+    return {name: build(u) for name, build in DASHBOARD_DATASETS.items()}

@@ -46,10 +46,12 @@ def refresh_dashboard(spark: SparkSession, u: DataFrame, out: str, stored: bool
         mart_path = f"{out}/mart"
         sinks.write_mart(u, mart_path)
         u = sinks.read_mart(spark, mart_path)
-    datasets = dashboard.dashboard_datasets(u)
-    written = {name: f"{out}/{name}" for name in datasets}
+    written = {name: f"{out}/{name}" for name in dashboard.DASHBOARD_DATASETS}
     run_concurrently(
-        {name: (lambda df=df, path=written[name]: sinks.write_json_feed(df, path)) for name, df in datasets.items()}
+        {
+            name: (lambda build=build, path=written[name]: sinks.write_json_feed(build(u), path))
+            for name, build in dashboard.DASHBOARD_DATASETS.items()
+        }
     )
     return _record_counts(spark, written, "json", "dataset")
 
