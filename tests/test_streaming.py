@@ -89,3 +89,21 @@ def test_arrival_monitor_counts_every_row_per_utc_hour(spark, make_exports, scra
     rows = spark.read.parquet(f"{out}/h").where(F.col("platform") == "facebook").collect()
     by_hour = {(r.window_start.day, r.window_start.hour): (r.row_count, r.late_rows) for r in rows}
     assert by_hour == {(9, 6): (2, 2), (7, 6): (1, 1), (6, 6): (1, 1)}
+
+
+def test_many_micro_batches_in_one_run_give_the_same_tables(spark, make_exports, scratch):
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    # Newest export first, then an older one, then a repeat: three files, one per micro-batch.
+    deliver(make_exports, src, 1, facebook=[{"spend": 9.0, "exported_at": ts(12)}])
+    deliver(make_exports, src, 2, facebook=[{"spend": 1.0, "exported_at": ts(8)}])
+    deliver(make_exports, src, 3, facebook=[{"spend": 9.0, "exported_at": ts(12)}, {"ad_set_id": "g2"}])
+    streams_one = {"facebook": ingest.export_stream(spark, f"{src}/facebook/*", "facebook", max_files_per_trigger=1)}
+    ingest.run_to_end(
+        ingest.start_daily_summary(streams_one, f"{out}/cur", f"{out}/sum", f"{out}/q", f"{out}/cp")
+    )
+    everything = make_exports(facebook=[{"spend": 9.0, "exported_at": ts(12)}, {"spend": 1.0, "exported_at": ts(8)},
+                                        {"spend": 9.0, "exported_at": ts(12)}, {"ad_set_id": "g2"}])
+    want = current_mart(everything)
+    assert_same_rows(ingest.read_stream_current(spark, f"{out}/cur").collect(), want.collect())
+    summary = ingest.read_summary(spark, f"{out}/sum").first()
+    assert summary.spend == 19.0 and summary.conversions == 2
