@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlift.llm.common import keep_rows, map_texts, read_table
+from adlift.llm.common import keep_rows, map_texts, normalise, read_table
 
 Q = 10
 EDIT_SHARE = 0.08
@@ -25,14 +25,6 @@ BENCHMARK_BYTES = 16 << 20
 # Characters of a text that are searched at once, so that a very long text needs little memory.
 CHUNK = 1 << 20
 
-_SPACED = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
-
-
-def normalise(text: str | None) -> bytes:
-    """Lower-case UTF-8 in which ASCII punctuation and white space are single spaces."""
-    return b" ".join((text or "").lower().encode("utf-8", "replace").translate(_SPACED).split())
-
-
 def banded_edits(passage: bytes, region: bytes, budget: int, band: int) -> int | None:
     """Fewest edits that turn the passage into some stretch of the region, or None beyond the budget.
 
