@@ -3,7 +3,8 @@
     spark-submit --py-files adlift.zip -m adlift nightly_refresh --data s3://exports/2026-05-04
 
 The job reads the tables in ``--data``; its result is written as Parquet (or
-CSV or JSON) to ``--out``, or shown when ``--out`` is omitted.
+CSV or JSON) to ``--out``, or shown when ``--out`` is omitted. Jobs that keep
+tables (staging, marts, streams) continue with those in ``--target``.
 """
 
 from __future__ import annotations
@@ -35,13 +36,17 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="adlift", description="Run one adlift job.")
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("--data", required=True, help="folder holding the export and parameter tables")
+    parser.add_argument("--target", help="folder of the tables that the job keeps; a new one when omitted")
     parser.add_argument("--out", help="where to write the result; shown when omitted")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=50, help="rows to show when --out is omitted")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"adlift-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.data)
+    keeps = list(inspect.signature(known[args.job]).parameters)[2:3]
+    if args.target and keeps not in (["root"], ["location"], ["path"]):
+        parser.error(f"{args.job} keeps no tables")
+    result = known[args.job](spark, args.data, *([args.target] if args.target else []))
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

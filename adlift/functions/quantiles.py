@@ -1,70 +1,40 @@
 """Exact order statistics without sending a whole column to one task.
 
 ``F.percentile`` is exact but merges every distinct value in a single task.
-Here an approximate quantile narrows the search to a window around the wanted
-rank, a counting pass proves that the window holds it, and the search repeats
-until the window is small enough to take the element with a bounded top-k.
-Every pass is a distributed aggregate; only a window of at most
-``window_limit`` values is ordered by the final top-k (should the sketch
-ever miss its error bound, the search stops narrowing and the top-k runs over
-the remaining candidates instead, still giving the exact answer).
+Here equal values are counted first, so a value shared by half of all rows is
+one row from then on. The distinct values are dealt to tasks by range, the
+tasks' totals tell which range holds the wanted rank, and running counts within
+that range alone give the value. The way is the same at every size.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-
-
-def _nth_two(values: DataFrame, k: int) -> list:
-    """The values of rank k and k + 1 (0-based, ascending) of column ``v``."""
-    rows = values.orderBy("v").offset(k).limit(2).collect()
-    return [r["v"] for r in rows]
+from adlift.session import materialize
 
+ACCURACY = 10_000
 
-def kth_smallest(values: DataFrame, n: int, k: int, window_limit: int = 100_000) -> list:
-    """Values of 0-based ranks k and k + 1 (when it exists) among ``n`` non-null ``v``.
 
-    Each pass brackets rank k with an approximate quantile, counts the values
-    below and inside the bracket, and keeps only the bracket when it provably
-    holds ranks k and k + 1. The sketch's rank error is about n / ACCURACY, so
-    a pass shrinks the candidates some thousandfold; a bracket that misses is
-    widened and retried.
-    """
-    below = 0
-    candidates = values
-    size = n
-    spread = 4.0 / ACCURACY
-    for _ in range(32):
-        if size <= window_limit:
-            break
-        q = (k - below + 0.5) / size
-        lo, hi = candidates.agg(
-            F.percentile_approx("v", [max(0.0, q - spread), min(1.0, q + spread)], ACCURACY).alias("b")
-        ).first()["b"]
-        stats = candidates.agg(
-            F.count_if(F.col("v") < lo).alias("lt"),
-            F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside"),
-        ).first()
-        end = below + stats["lt"] + stats["inside"]
-        if below + stats["lt"] <= k and (k + 1 < end or k + 1 >= n):
-            if lo == hi:
-                return [lo, lo] if k + 1 < end else [lo]
-            if stats["inside"] >= size:
+def kth_smallest(values: DataFrame, n: int, k: int) -> list:
+    """Values of 0-based ranks k and k + 1 (when it exists) among ``n`` non-null ``v``."""
+    counts = values.groupBy("v").agg(F.count("*").alias("times"))
+    ranges = materialize(counts.repartitionByRange("v").withColumn("range", F.spark_partition_id()), "value-counts")
+    totals = ranges.groupBy("range").agg(F.min("v").alias("first"), F.sum("times").alias("rows")).orderBy("first").collect()
+    found = []
+    for rank in (r for r in (k, k + 1) if r < n):
+        before = 0
+        for part in totals:
+            if rank < before + part["rows"]:
                 break
-            below += stats["lt"]
-            size = stats["inside"]
-            candidates = candidates.where((F.col("v") >= lo) & (F.col("v") <= hi))
-            spread = 4.0 / ACCURACY
-        elif spread >= 1.0:
-            break
-        else:
-            spread = min(1.0, spread * 4)
-    return _nth_two(candidates, k - below)
+            before += part["rows"]
+        running = F.sum("times").over(Window.orderBy("v"))
+        inside = ranges.where(F.col("range") == part["range"]).select("v", running.alias("upto"))
+        found.append(inside.where(F.col("upto") > rank - before).agg(F.min("v")).first()[0])
+    return found
 
 
 def exact_quantiles(df: DataFrame, columns, q: float = 0.5, mode: str = "continuous") -> dict:

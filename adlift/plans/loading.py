@@ -31,7 +31,8 @@ def load_staging_tables(spark: SparkSession, data_dir: str, root: str | None = N
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write each export's invalid rows (all export columns and the reason) to its
-    quarantine table under ``root`` and return platform, keys, export time and reason."""
+    quarantine table under ``root``, its other rows to a loadable table beside it,
+    and return the quarantined rows' platform, keys, export time and reason."""
     exports = load_exports(spark, data_dir)
     paths = staging.write_quarantine(exports, root or run_folder(spark, "quarantine"))
     stored = {p: spark.read.parquet(path) for p, path in paths.items()}

@@ -11,7 +11,7 @@ from adlift.sources.schemas import PLATFORMS
 from adlift.streaming import ingest
 
 
-def export_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> dict:
+def export_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int = ingest.FILES_PER_BATCH) -> dict:
     """One file stream per export; the glob also matches a folder of part files."""
     base = data_dir.rstrip("/")
     return {

@@ -37,7 +37,7 @@ _WIDENING = {
 def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     """Check column names and order against ``schema`` and cast to its types.
 
-    A value that does not convert raises when the rows are read, whether or
+    A value that does not convert, or not without loss, raises when the rows are read, whether or
     not ANSI mode is on.
     """
     got = [f.name for f in df.schema.fields]
@@ -59,10 +59,14 @@ def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
         elif (have.dataType, declared.dataType) in _WIDENING:
             cols.append(c.cast(declared.dataType).alias(have.name))
         else:
-            converted = F.try_cast(c, declared.dataType) if hasattr(F, "try_cast") else c.cast(declared.dataType)
+            converted = c.try_cast(declared.dataType)
+            lost = converted.isNull()
+            if not isinstance(have.dataType, T.StringType):
+                # A fraction or a time of day that the declared type cannot hold.
+                lost = lost | ~converted.try_cast(have.dataType).eqNullSafe(c)
             cols.append(
                 F.when(
-                    c.isNotNull() & converted.isNull(),
+                    c.isNotNull() & lost,
                     F.raise_error(
                         F.concat(
                             F.lit(f"{what}: unreadable {declared.dataType.simpleString()} in {have.name}: "),

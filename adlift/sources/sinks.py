@@ -4,9 +4,12 @@
   each file, so platform filters prune folders and date filters skip row
   groups. Every write task holds rows of one export, so each task writes one
   file and the write needs no shuffle.
-* The merged (current) mart is partitioned by platform and ISO week. A merge
-  rewrites only the weeks that incoming rows touch, using dynamic partition
-  overwrite; the stored rows of those weeks are found by partition pruning.
+* The merged (current) mart is partitioned by merge, platform and ISO week. A
+  merge writes the weeks that incoming rows touch to folders of its own, then
+  commits them with one small file that says which merge holds each week. A
+  merge that stops before its commit changes nothing for readers, and the next
+  one writes over what it left. Replaced weeks stay on disk until someone
+  removes the folders that no commit names as a week's latest.
   Restatements and late rows reach back up to about 45 days, so a nightly
   merge touches some seven weeks whether the partitions are days or weeks;
   weeks give the same rewrite volume with a seventh of the folders and files.
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from adlift.functions.dates import week_start
@@ -24,6 +28,7 @@ from adlift.operators.mart import latest_per_key
 from adlift.sources.exports import CSV_OPTIONS, read_csv_typed
 from adlift.sources.schemas import (
     CURRENT_MART_COLUMNS,
+    CURRENT_MART_SCHEMA,
     MART_COLUMNS,
     MART_SCHEMA,
 )
@@ -37,6 +42,7 @@ def write_mart(u: DataFrame, location: str) -> None:
         u.select(*MART_COLUMNS)
         .sortWithinPartitions("platform", "date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("platform")
         .parquet(location)
     )
@@ -47,33 +53,52 @@ def read_mart(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(MART_SCHEMA).parquet(location).select(*MART_COLUMNS)
 
 
-def read_current_mart(spark: SparkSession, location: str) -> DataFrame:
-    """Read a stored merged mart, columns in order, ``exported_at`` last."""
-    return spark.read.parquet(location).select(*CURRENT_MART_COLUMNS)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; errors other than a missing path are raised."""
+    try:
+        spark.read.schema("missing int").parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _live_weeks(spark: SparkSession, location: str) -> dict:
+    """For each stored (platform, week), the number of the merge that holds its rows: a few rows a week."""
+    if not table_exists(spark, f"{location}/commits"):
+        return {}
+    commits = spark.read.schema("merge long, platform string, week date").json(f"{location}/commits/*")
+    live: dict = {}
+    for r in commits.collect():
+        live[(r["platform"], r["week"])] = max(r["merge"], live.get((r["platform"], r["week"]), 0))
+    return live
+
+
+def _read_weeks(spark: SparkSession, location: str, live: dict) -> DataFrame:
+    columns = CURRENT_MART_SCHEMA.fields + [T.StructField("week", T.DateType()), T.StructField("merge", T.LongType())]
+    if not live:
+        return spark.createDataFrame([], T.StructType(columns[:-1]))
+    held = [f"{merge}|{platform}|{week.isoformat()}" for (platform, week), merge in live.items()]
+    place = F.concat_ws("|", F.col("merge").cast("string"), "platform", F.col("week").cast("string"))
+    return spark.read.schema(T.StructType(columns)).parquet(f"{location}/merges").where(place.isin(held)).drop("merge")
 
 
-def _stored_or_none(spark: SparkSession, location: str):
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException:
-        return None
+def read_current_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Read a stored merged mart, columns in order, ``exported_at`` last; empty before the first merge."""
+    return _read_weeks(spark, location, _live_weeks(spark, location)).select(*CURRENT_MART_COLUMNS)
 
 
 def read_current_weeks(spark: SparkSession, location: str, touched: list) -> DataFrame:
     """The stored current mart restricted to some (platform, week) partitions, with ``week``."""
-    return spark.read.parquet(location).where(touched_filter(touched))
+    live = _live_weeks(spark, location)
+    return _read_weeks(spark, location, {week: live[week] for week in touched if week in live})
 
 
 # Rows per merged-mart file: about a gigabyte of compressed Parquet.
 ROWS_PER_FILE = 20_000_000
 
 
-def touched_filter(touched: list):
-    """Predicate on the partition columns selecting the touched (platform, week) pairs."""
-    keys = [f"{p}|{w.isoformat()}" for p, w in touched]
-    return F.concat_ws("|", F.col("platform"), F.col("week").cast("string")).isin(keys)
-
-
 def merge_into_mart(
     incoming: DataFrame, location: str, files_per_week: int | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
@@ -85,7 +110,7 @@ def merge_into_mart(
     rows into several merges in any order, gives the same table.
 
     Only the (platform, week) partitions that incoming rows touch are read
-    (pruned at planning time) and rewritten. The list of touched partitions is
+    (pruned at planning time) and written anew. The list of touched partitions is
     bounded by the calendar, not by the data. The latest row per key is
     chosen first, with copies collapsed inside each task before the shuffle;
     the surviving rows are then clustered by (platform, week, ad-group
@@ -97,31 +122,37 @@ def merge_into_mart(
     rows = incoming.select(*CURRENT_MART_COLUMNS).withColumn("week", week_start("date"))
     per_part = rows.groupBy("platform", "week").agg(F.count("*").alias("n")).collect()
     if not per_part:
-        stored = _stored_or_none(spark, location)
-        return rows.drop("week") if stored is None else stored.select(*CURRENT_MART_COLUMNS)
-    touched = [(r["platform"], r["week"]) for r in per_part]
+        return read_current_mart(spark, location)
     sizes = {(r["platform"], r["week"]): r["n"] for r in per_part}
-    stored = _stored_or_none(spark, location)
-    if stored is not None:
-        kept = stored.where(touched_filter(touched))
-        for r in kept.groupBy("platform", "week").agg(F.count("*").alias("n")).collect():
-            sizes[(r["platform"], r["week"])] = sizes.get((r["platform"], r["week"]), 0) + r["n"]
-        rows = kept.select(*CURRENT_MART_COLUMNS, "week").unionByName(rows)
-    if files_per_week is None:
-        files_per_week = max(1, -(-max(sizes.values()) // rows_per_file))
-    bucket = F.pmod(F.xxhash64("campaign_id", "ad_group_id"), F.lit(files_per_week))
+    live = _live_weeks(spark, location)
+    kept = _read_weeks(spark, location, {week: live[week] for week in sizes if week in live})
+    for r in kept.groupBy("platform", "week").agg(F.count("*").alias("n")).collect():
+        sizes[(r["platform"], r["week"])] += r["n"]
+    rows = kept.select(*CURRENT_MART_COLUMNS, "week").unionByName(rows)
+    files = {f"{p}|{w.isoformat()}": files_per_week or -(-n // rows_per_file) for (p, w), n in sizes.items()}
+    in_week = F.create_map(*(F.lit(x) for pair in files.items() for x in pair))
+    week_files = in_week[F.concat_ws("|", F.col("platform"), F.col("week").cast("string"))]
+    bucket = F.pmod(F.xxhash64("campaign_id", "ad_group_id"), week_files)
     merged = latest_per_key(rows).repartition("platform", "week", bucket)
+    number = 1 + max(live.values(), default=0)
     (
         merged.select(*CURRENT_MART_COLUMNS, "week")
         .sortWithinPartitions("platform", "week", "date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("platform", "week")
-        .parquet(location)
+        .parquet(f"{location}/merges/merge={number}")
     )
+    commit_merge(spark, location, number, list(sizes))
     return read_current_mart(spark, location)
 
 
+def commit_merge(spark: SparkSession, location: str, number: int, weeks: list) -> None:
+    """Make a written merge the current content of its weeks."""
+    rows = spark.createDataFrame([(number, p, w) for p, w in weeks], "merge long, platform string, week date")
+    rows.coalesce(1).write.mode("overwrite").json(f"{location}/commits/{number}")
+
+
 def export_csv(u: DataFrame, path: str) -> None:
     """Write the mart as UTF-8 CSV with one header line, replacing the folder's content.
 

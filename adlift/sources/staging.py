@@ -39,6 +39,10 @@ def quarantine_path(root: str, platform: str) -> str:
     return f"{root.rstrip('/')}/quarantine_{platform}_ads"
 
 
+def loadable_path(root: str, platform: str) -> str:
+    return f"{root.rstrip('/')}/loadable_{platform}_ads"
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -71,18 +75,21 @@ def load_staging_tables(spark: SparkSession, exports: dict, root: str) -> DataFr
             for platform, df in exports.items()
         ],
     ).collect()
-    report = []
+    report, accepted = [], set()
     for row in stats:
         platform = row["platform"]
         create_staging_if_absent(spark, root, platform)
         refused = row["null_rows"] > 0
         if not refused:
+            accepted.add(platform)
             exports[platform].write.mode("overwrite").parquet(staging_path(root, platform))
         report.append(
             (platform, row["source_rows"], row["null_rows"], 0 if refused else row["source_rows"], refused)
         )
     for platform in exports:
-        spark.read.parquet(staging_path(root, platform)).createOrReplaceTempView(f"stg_{platform}_ads")
+        # A refused export leaves the view on what was loaded before, wherever that is.
+        if platform in accepted or not spark.catalog.tableExists(f"stg_{platform}_ads"):
+            spark.read.parquet(staging_path(root, platform)).createOrReplaceTempView(f"stg_{platform}_ads")
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
@@ -105,11 +112,13 @@ def quarantined_rows(exports: dict) -> DataFrame:
 
 
 def write_quarantine(exports: dict, root: str) -> dict:
-    """Write each export's invalid rows, with all export columns and ``reason``, to its quarantine table."""
+    """Split each export: invalid rows, with all export columns and ``reason``, go to its quarantine table, all
+    others to its loadable table, which has the export's layout and can be loaded in its place."""
     paths = {}
     for platform, df in exports.items():
         path = quarantine_path(root, platform)
         invalid_rows(df, platform).write.mode("overwrite").parquet(path)
+        df.where(has_required(platform)).write.mode("overwrite").parquet(loadable_path(root, platform))
         paths[platform] = path
     return paths
 

@@ -24,18 +24,27 @@ from adlift.functions.dates import utc_date, week_start
 from adlift.functions.metrics import as_double, money_sum
 from adlift.operators.mart import missing_required, normalize
 from adlift.operators.views import daily_channel_summary
-from adlift.sources.schemas import LAYOUTS, MART_COLUMNS
-from adlift.sources.sinks import merge_into_mart, read_current_mart, read_current_weeks, read_mart
+from adlift.sources.exports import conform
+from adlift.sources.schemas import LAYOUTS, MART_COLUMNS, MART_SCHEMA
+from adlift.sources.sinks import merge_into_mart, read_current_mart, read_current_weeks, read_mart, table_exists
 
 QUARANTINE_COLUMNS = ("platform", "date", "campaign_id", "ad_group_id", "exported_at", "reason", "export_row")
 
 
-def export_stream(spark: SparkSession, path: str, platform: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of export files as they are delivered to ``path`` (a folder or a glob)."""
+# Export files in one micro-batch, so that a long backlog is worked off in steps that fit the cluster.
+FILES_PER_BATCH = 256
+
+
+def export_stream(spark: SparkSession, path: str, platform: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Rows of export files as they are delivered to ``path`` (a folder or a glob).
+
+    Files already there must have the declared columns in order; otherwise the
+    stream does not start.
+    """
+    if table_exists(spark, path):
+        conform(spark.read.parquet(path), LAYOUTS[platform].schema, f"{platform} export")
     reader = spark.readStream.schema(LAYOUTS[platform].schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
 def tagged_rows(export: DataFrame, platform: str) -> DataFrame:
@@ -158,6 +167,9 @@ SUMMARY_COLUMNS = (
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """The stored summary; empty before the first valid row."""
+    if not table_exists(spark, summary_path):
+        return daily_channel_summary(spark.createDataFrame([], MART_SCHEMA)).select(*SUMMARY_COLUMNS)
     return spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS)
 
 

@@ -29,8 +29,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adlift-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

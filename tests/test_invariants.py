@@ -73,7 +73,7 @@ def test_distributed_selection_matches_sorting(spark, values, q):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     clean = sorted(float(v) for v in values)
     n = len(clean)
-    got = kth_smallest(df.select(F.col("x").alias("v")), n, int(q * (n - 1)), window_limit=5)
+    got = kth_smallest(df.select(F.col("x").alias("v")), n, int(q * (n - 1)))
     k = int(q * (n - 1))
     assert got == clean[k:k + 2]
     pos = 0.5 * (n - 1)
@@ -86,4 +86,4 @@ def test_distributed_selection_narrows_over_many_values(spark):
     # A permutation of 0..n-1, so the value of rank k is k.
     df = spark.range(n, numPartitions=8).select(((F.col("id") * 7919) % n).cast("double").alias("v"))
     for k in (0, 99_999, 150_001, n - 1):
-        assert kth_smallest(df, n, k, window_limit=1_000) == [float(x) for x in range(k, min(n, k + 2))]
+        assert kth_smallest(df, n, k) == [float(x) for x in range(k, min(n, k + 2))]

@@ -58,7 +58,7 @@ def test_exact_quantile_matches_brute_force_over_many_values(spark):
     assert exact_quantile(df, "cpa", 0.5, "upper") == clean[n // 2]
     v = df.select(F.col("cpa").alias("v")).where("v IS NOT NULL")
     for k in (0, 1, 1500, 2999):
-        assert kth_smallest(v, n, k, window_limit=50) == clean[k:k + 2]
+        assert kth_smallest(v, n, k) == clean[k:k + 2]
 
 
 def test_global_row_number_matches_a_sort(spark):
