@@ -81,7 +81,9 @@ def _read_weeks(spark: SparkSession, location: str, live: dict) -> DataFrame:
         return spark.createDataFrame([], T.StructType(columns[:-1]))
     held = [f"{merge}|{platform}|{week.isoformat()}" for (platform, week), merge in live.items()]
     place = F.concat_ws("|", F.col("merge").cast("string"), "platform", F.col("week").cast("string"))
-    return spark.read.schema(T.StructType(columns)).parquet(f"{location}/merges").where(place.isin(held)).drop("merge")
+    folders = sorted({f"{location}/merges/merge={merge}" for merge in live.values()})
+    stored = spark.read.schema(T.StructType(columns)).option("basePath", f"{location}/merges").parquet(*folders)
+    return stored.where(place.isin(held)).drop("merge")
 
 
 def read_current_mart(spark: SparkSession, location: str) -> DataFrame:
