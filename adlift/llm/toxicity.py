@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adlift.llm.common import keep_rows, map_texts, normalise, read_table
 
 # At most this many labelled texts, in the order of their keys' hashes, train the model.
-TRAINING_TEXTS = 12_000
+TRAINING_TEXTS = 6_000
 # A word's first bytes, the space before it included.
 PREFIXES = (5, 7)
 # Least chi-squared statistic, and least number of texts, for a feature to get a weight.
