@@ -323,7 +323,21 @@ def efficiency_matrix(u: DataFrame) -> DataFrame:
     )
 
 
-# Every data set the dashboard page reads: name -> function of the mart.
+def campaign_days(u: DataFrame) -> DataFrame:
+    """Exact base sums per campaign id, exact name and day.
+
+    Every data set below is a sum over days or campaigns, so it comes out the
+    same from these rows as from the mart itself.
+    """
+    return u.groupBy("date", "platform", "campaign_id", "campaign_name").agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        money_sum("spend").alias("spend"),
+        F.sum("conversions").alias("conversions"),
+    )
+
+
+# Every data set the dashboard page reads: name -> function of the mart or its campaign days.
 DASHBOARD_DATASETS = {
     "kpi_totals": kpi_totals,
     "kpi_labels": lambda u: kpi_labels(kpi_totals(u)),

@@ -20,13 +20,29 @@ def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def load_exports(spark: SparkSession, data_dir: str, platforms=PLATFORMS, fmt: str = "parquet") -> dict:
+# Session settings that tell every job how the exports in its data folder are stored.
+EXPORT_FORMAT = "spark.adlift.exports.format"
+EXPORT_HAS_EXPORTED_AT = "spark.adlift.exports.hasExportedAt"
+EXPORT_LINE_BREAKS = "spark.adlift.exports.lineBreaks"
+
+
+def load_exports(spark: SparkSession, data_dir: str, platforms=PLATFORMS, fmt: str | None = None) -> dict:
     """Typed scans of the platform exports in ``data_dir``, keyed by platform.
 
     ``fmt`` is ``parquet`` (``<platform>_ads.parquet``) or ``csv``
-    (``<platform>_ads.csv``, a file or a folder of files with a header).
+    (``<platform>_ads.csv``, a file or a folder of files with a header). When
+    omitted, the session setting ``spark.adlift.exports.format`` decides, else
+    it is ``parquet``. ``spark.adlift.exports.hasExportedAt=false`` reads exports
+    without their last column, ``spark.adlift.exports.lineBreaks=true`` CSV whose
+    fields hold line breaks.
     """
-    return {p: read_export(spark, table_path(data_dir, EXPORT_TABLES[p], fmt), p, fmt) for p in platforms}
+    fmt = fmt or spark.conf.get(EXPORT_FORMAT, "parquet")
+    has_exported_at = spark.conf.get(EXPORT_HAS_EXPORTED_AT, "true") == "true"
+    line_breaks = spark.conf.get(EXPORT_LINE_BREAKS, "false") == "true"
+    return {
+        p: read_export(spark, table_path(data_dir, EXPORT_TABLES[p], fmt), p, fmt, has_exported_at, line_breaks)
+        for p in platforms
+    }
 
 
 def load_mart(spark: SparkSession, data_dir: str, platforms=PLATFORMS) -> DataFrame:

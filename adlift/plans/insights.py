@@ -74,9 +74,9 @@ def quadrant_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def insight_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The twelve findings of the insight report in one run, as one long table."""
-    return build_insight_report(spark, data_dir)
+    return build_insight_report(spark, data_dir, location)
 
 
 HALO_CORRELATION_SQL = with_mart("""

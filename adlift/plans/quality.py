@@ -7,24 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from adlift.operators import quality
 from adlift.operators.mart import build_mart
 from adlift.plans.common import load_current_mart, load_exports, load_mart, with_mart
+from adlift.sources.sinks import read_mart
 
 
-def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_mart(spark: SparkSession, exports: dict, location: str | None) -> DataFrame:
+    """The mart stored at ``location``, or the one that the exports give when no location is named."""
+    return read_mart(spark, location) if location else build_mart(exports)
+
+
+def check_row_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Row counts of the exports and of the mart (stored at ``location``, if given)."""
     exports = load_exports(spark, data_dir)
-    return quality.check_row_counts(build_mart(exports), exports)
+    return quality.check_row_counts(checked_mart(spark, exports, location), exports)
 
 
-def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_reconciliation(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Whether the totals of the mart (stored at ``location``, if given) equal those of the exports."""
     exports = load_exports(spark, data_dir)
-    return quality.check_reconciliation(build_mart(exports), exports)
+    return quality.check_reconciliation(checked_mart(spark, exports, location), exports)
 
 
 def check_required_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_required_nulls(load_exports(spark, data_dir))
 
 
-def check_ctr_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_ctr_consistency(load_mart(spark, data_dir))
+def check_ctr_consistency(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Rows of the mart (stored at ``location``, if given) whose ctr is not clicks / impressions."""
+    return quality.check_ctr_consistency(checked_mart(spark, load_exports(spark, data_dir), location))
 
 
 def check_source_ctr_drift(spark: SparkSession, data_dir: str) -> DataFrame:

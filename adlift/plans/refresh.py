@@ -1,9 +1,9 @@
 """Composed jobs: the nightly refresh, the dashboard refresh and the insight report.
 
-Each builds the mart once, writes it, and lets every analysis step read that
-stored table instead of rebuilding it from the exports, so a lost executor
-recomputes at most the step it was running. Independent writes run side by
-side from several driver threads.
+What several steps need is computed once and stored: the nightly refresh's mart
+and the dashboard's sums per campaign and day. A lost executor recomputes at most
+the step it was running. Independent writes run side by side from several driver
+threads.
 """
 
 from __future__ import annotations
@@ -21,31 +21,27 @@ from adlift.plans.common import (
     load_reallocation_scenarios,
     load_scale_scenarios,
 )
-from adlift.session import run_concurrently, run_folder
+from adlift.session import materialize, run_concurrently
 from adlift.sources import sinks, staging
 
 
+def _record_count(stored: DataFrame, name: str, path: str, label: str) -> DataFrame:
+    counted = stored.agg(F.count("*").alias("records"))
+    return counted.select(F.lit(name).alias(label), F.lit(path).alias("path"), "records")
+
+
 def _record_counts(spark: SparkSession, written: dict, fmt: str, label: str) -> DataFrame:
     """One row per written data set: its name, folder and number of records (one job)."""
-    parts = [
-        spark.read.format(fmt).load(path).agg(F.count("*").alias("records")).select(
-            F.lit(name).alias(label), F.lit(path).alias("path"), "records"
-        )
-        for name, path in written.items()
-    ]
+    parts = [_record_count(spark.read.format(fmt).load(path), name, path, label) for name, path in written.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def refresh_dashboard(spark: SparkSession, u: DataFrame, out: str, stored: bool = False) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, u: DataFrame, out: str) -> DataFrame:
     """Write every dashboard data set as JSON records under ``out``.
 
-    Unless ``u`` is already a stored table, it is written once first so that
-    the data sets read the stored mart instead of recomputing it.
+    The mart is scanned once, into sums per campaign and day that all data sets share.
     """
-    if not stored:
-        mart_path = f"{out}/mart"
-        sinks.write_mart(u, mart_path)
-        u = sinks.read_mart(spark, mart_path)
+    u = materialize(dashboard.campaign_days(u), "campaign-days")
     written = {name: f"{out}/{name}" for name in dashboard.DASHBOARD_DATASETS}
     run_concurrently(
         {
@@ -81,17 +77,17 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFr
     }
     written = {f"quarantine_{p}": path for p, path in quarantine.items()}
     written["mart"] = mart_path
-    written["current_mart"] = current_path
     check_paths = {name: f"{root}/checks/{name}" for name in checks}
     tasks = {
         name: (lambda df=df, path=check_paths[name]: df.write.mode("overwrite").parquet(path))
         for name, df in checks.items()
     }
     tasks["views"] = lambda: sinks.register_views(mart)
-    tasks["dashboard"] = lambda: refresh_dashboard(spark, mart, f"{root}/dashboard", stored=True)
+    tasks["dashboard"] = lambda: refresh_dashboard(spark, mart, f"{root}/dashboard")
     feeds = run_concurrently(tasks, workers=8)["dashboard"]
     written.update(check_paths)
     steps = _record_counts(spark, written, "parquet", "step")
+    steps = steps.unionByName(_record_count(loaded["current"], "current_mart", current_path, "step"))
     return steps.unionByName(feeds.withColumnRenamed("dataset", "step"))
 
 
@@ -106,12 +102,13 @@ def _finding(df: DataFrame, number: int, topic: str, subject, metrics: dict) ->
     ).select("finding", "topic", "subject", "c.metric", "c.value")
 
 
-def build_insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve findings as one long table: finding, topic, subject, metric, value."""
-    exports = load_exports(spark, data_dir)
-    mart_path = run_folder(spark, "insight-mart")
-    sinks.write_mart(build_mart(exports), mart_path)
-    u = sinks.read_mart(spark, mart_path)
+def build_insight_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The twelve findings as one long table: finding, topic, subject, metric, value.
+
+    Each finding scans just its own columns of the mart stored at ``location``
+    or, when none is named, of the exports; no copy of the mart is written.
+    """
+    u = sinks.read_mart(spark, location) if location else build_mart(load_exports(spark, data_dir))
     c = F.col
     quadrants = views.campaign_quadrant(u)
     parts = [

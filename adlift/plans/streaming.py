@@ -21,11 +21,12 @@ def export_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: in
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add newly delivered rows to the mart under ``root`` and quarantine invalid ones."""
     root = root or run_folder(spark, "stream-ingest")
-    queries = ingest.start_ingest(
+    query = ingest.start_ingest(
         export_streams(spark, data_dir), f"{root}/mart", f"{root}/quarantine", f"{root}/_checkpoints"
     )
-    ingest.run_to_end(queries)
+    ingest.run_to_end(query)
     return ingest.read_stream_mart(spark, f"{root}/mart")
 
 

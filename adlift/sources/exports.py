@@ -100,17 +100,19 @@ CSV_OPTIONS = {
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
     """Read CSV with a header that must name ``schema``'s columns in order.
 
-    Fail-fast mode stops the job on a malformed value; quoted line breaks are
-    allowed; a quoted empty field is an empty string and an empty field NULL.
+    Fail-fast mode stops the job on a malformed value; a quoted empty field is
+    an empty string and an empty field NULL. Large files are split between
+    tasks, unless ``line_breaks`` says that quoted fields may hold line breaks:
+    then one task reads a whole file.
     """
     raw = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARK)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
@@ -125,7 +127,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, what: str, fmt: str = "parquet", line_breaks: bool = False
+) -> DataFrame:
     """Read a table and hold it to its declared schema.
 
     ``fmt`` is ``parquet`` (or any self-describing format) or ``csv``. CSV is
@@ -133,14 +137,29 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str,
     fail-fast mode so that a malformed value stops the job.
     """
     if fmt == "csv":
-        return read_csv_typed(spark, path, schema)
+        return read_csv_typed(spark, path, schema, line_breaks)
     return conform(spark.read.format(fmt).load(path), schema, what)
 
 
-def read_export(spark: SparkSession, path: str, platform: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of one platform's export."""
-    layout = LAYOUTS[platform]
-    return read_table(spark, path, layout.schema, f"{platform} export", fmt)
+def read_export(
+    spark: SparkSession,
+    path: str,
+    platform: str,
+    fmt: str = "parquet",
+    has_exported_at: bool = True,
+    line_breaks: bool = False,
+) -> DataFrame:
+    """Typed scan of one platform's export.
+
+    Exports downloaded by hand lack the last column, ``exported_at``. With
+    ``has_exported_at=False`` they are read without it, and the time the file
+    was written stands in for it.
+    """
+    schema, what = LAYOUTS[platform].schema, f"{platform} export"
+    if has_exported_at:
+        return read_table(spark, path, schema, what, fmt, line_breaks)
+    rows = read_table(spark, path, T.StructType(schema.fields[:-1]), what, fmt, line_breaks)
+    return rows.select("*", F.col("_metadata.file_modification_time").alias("exported_at"))
 
 
 def read_facebook_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

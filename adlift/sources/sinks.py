@@ -1,9 +1,10 @@
 """Writing and publishing the mart and its derived data sets.
 
-* The built mart is written partitioned by platform and sorted by date within
-  each file, so platform filters prune folders and date filters skip row
+* The mart is written partitioned by platform and load, and sorted by date
+  within each file, so platform filters prune folders and date filters skip row
   groups. Every write task holds rows of one export, so each task writes one
-  file and the write needs no shuffle.
+  file and the write needs no shuffle. A load is a build or one micro-batch of a
+  stream; adding a load again replaces it, and a build replaces all loads.
 * The merged (current) mart is partitioned by merge, platform and ISO week. A
   merge writes the weeks that incoming rows touch to folders of its own, then
   commits them with one small file that says which merge holds each week. A
@@ -34,20 +35,29 @@ from adlift.sources.schemas import (
 )
 
 
-def write_mart(u: DataFrame, location: str) -> None:
-    """Store the mart at ``location``, replacing all earlier content."""
-    # The writer needs its rows ordered by the partition column first; asking
-    # for (platform, date) meets that and keeps the date order in each file.
+def _write_load(u: DataFrame, location: str, load: str, replace: str) -> None:
+    # The writer needs its rows ordered by the partition columns first; asking
+    # for the date after them keeps the date order in each file.
     (
-        u.select(*MART_COLUMNS)
-        .sortWithinPartitions("platform", "date")
+        u.select(*MART_COLUMNS, F.lit(load).alias("load"))
+        .sortWithinPartitions("platform", "load", "date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("platform")
+        .option("partitionOverwriteMode", replace)
+        .partitionBy("platform", "load")
         .parquet(location)
     )
 
 
+def write_mart(u: DataFrame, location: str) -> None:
+    """Store the mart at ``location``, replacing all earlier content."""
+    _write_load(u, location, "build", "static")
+
+
+def add_load(u: DataFrame, location: str, load: str) -> None:
+    """Add rows to the mart at ``location`` as one named load; the same load added again replaces itself."""
+    _write_load(u, location, load, "dynamic")
+
+
 def read_mart(spark: SparkSession, location: str) -> DataFrame:
     """Read a stored mart with its declared schema, columns in mart order."""
     return spark.read.schema(MART_SCHEMA).parquet(location).select(*MART_COLUMNS)
@@ -167,7 +177,7 @@ def export_csv(u: DataFrame, path: str) -> None:
 
 def read_csv_mart(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV mart folder back with the mart's schema."""
-    return read_csv_typed(spark, path, MART_SCHEMA)
+    return read_csv_typed(spark, path, MART_SCHEMA, line_breaks=True)
 
 
 def write_json_feed(df: DataFrame, path: str) -> None:

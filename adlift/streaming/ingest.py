@@ -1,8 +1,8 @@
 """Streaming jobs over newly delivered export files.
 
-* ``start_ingest`` appends valid rows to the mart and invalid rows to the
-  quarantine through Parquet file sinks, whose commit log makes every row
-  land exactly once across stops and restarts.
+* ``start_ingest`` adds each micro-batch's valid rows to the mart, beside what is
+  stored there, and its invalid rows to the quarantine. A batch replayed after a
+  stop replaces what it wrote before, so every row lands exactly once.
 * ``start_upsert`` merges each micro-batch into the current mart with the
   latest-export-wins merge. The merge is idempotent and order-free, so a
   batch replayed after a failure changes nothing.
@@ -25,8 +25,15 @@ from adlift.functions.metrics import as_double, money_sum
 from adlift.operators.mart import missing_required, normalize
 from adlift.operators.views import daily_channel_summary
 from adlift.sources.exports import conform
-from adlift.sources.schemas import LAYOUTS, MART_COLUMNS, MART_SCHEMA
-from adlift.sources.sinks import merge_into_mart, read_current_mart, read_current_weeks, read_mart, table_exists
+from adlift.sources.schemas import LAYOUTS, MART_SCHEMA
+from adlift.sources.sinks import (
+    add_load,
+    merge_into_mart,
+    read_current_mart,
+    read_current_weeks,
+    read_mart,
+    table_exists,
+)
 
 QUARANTINE_COLUMNS = ("platform", "date", "campaign_id", "ad_group_id", "exported_at", "reason", "export_row")
 
@@ -70,21 +77,19 @@ def tagged_union(streams: dict) -> DataFrame:
 
 
 def start_ingest(streams: dict, mart_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True):
-    """Start appending valid rows to the mart and invalid rows to the quarantine."""
-    rows = tagged_union(streams)
-    valid = rows.where(F.col("reason").isNull()).select(*MART_COLUMNS)
-    invalid = rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-
-    def start(df, path, name, partition):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .partitionBy(partition)
-            .outputMode("append")
-        )
-        return _with_trigger(writer, available_now).start(path)
-
-    return [start(valid, mart_path, "mart", "platform"), start(invalid, quarantine_path, "quarantine", "platform")]
+    """Start adding valid rows to the mart and invalid rows to the quarantine.
+
+    Each micro-batch is one load of the mart, named by the stream's id and the
+    batch's number; building the mart anew replaces them all.
+    """
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        add_load(batch.where(F.col("reason").isNull()), mart_path, f"{stream_id}-{batch_id}")
+        _write_quarantine_batch(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
+
+    writer = tagged_union(streams).writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, available_now).start()
 
 
 def _write_quarantine_batch(invalid: DataFrame, quarantine_path: str, batch_id: int) -> None:

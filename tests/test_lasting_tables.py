@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adlift import cli
 from adlift.functions.quantiles import exact_quantile
 from adlift.operators.mart import build_mart
-from adlift.plans import loading
+from adlift.plans import common, loading, quality
 from adlift.sources import exports, sinks, staging
 from adlift.streaming import ingest
 
@@ -87,3 +87,44 @@ def test_command_line_merges_accumulate_in_the_target(spark, make_exports, scrat
     for day in ("1", "2"):
         cli.main(["upsert_unified_mart", "--data", day, "--target", scratch])
     assert sinks.read_current_mart(spark, scratch).count() == 2
+
+
+def test_stream_adds_to_a_built_mart_and_a_replayed_batch_adds_nothing(spark, make_exports, scratch):
+    mart = f"{scratch}/m"
+    sinks.write_mart(build_mart(make_exports(facebook=[{}, {}], google=[{}])), mart)
+    make_exports(facebook=[{"ad_set_id": "new"}, {"clicks": None}])["facebook"].write.parquet(f"{scratch}/in")
+    streams = {"facebook": ingest.export_stream(spark, f"{scratch}/in", "facebook")}
+    ingest.run_to_end(ingest.start_ingest(streams, mart, f"{scratch}/q", f"{scratch}/p"))
+    groups = sorted((r["platform"], r["ad_group_id"]) for r in sinks.read_mart(spark, mart).collect())
+    assert groups == [("facebook", "g1"), ("facebook", "g1"), ("facebook", "new"), ("google", "g1")]
+    late = build_mart(make_exports(facebook=[{"ad_set_id": "late"}]))
+    sinks.add_load(late, mart, "batch-7")
+    sinks.add_load(late, mart, "batch-7")
+    assert sinks.read_mart(spark, mart).count() == 5
+    sinks.write_mart(late, mart)
+    assert sinks.read_mart(spark, mart).count() == 1
+
+
+def test_checks_notice_a_fault_in_the_stored_mart(spark, make_exports, scratch, monkeypatch):
+    exports = make_exports(facebook=[{"spend": 5.0}, {}])
+    monkeypatch.setattr(quality, "load_exports", lambda s, folder: exports)
+    sinks.write_mart(build_mart(exports), f"{scratch}/good")
+    faulty = build_mart(exports).where("spend = 5").withColumn("ctr", F.lit(0.5))
+    sinks.write_mart(faulty, f"{scratch}/bad")
+    for mart, sound in ((f"{scratch}/good", True), (f"{scratch}/bad", False)):
+        assert quality.check_reconciliation(spark, "", mart).first()["matches"] is sound
+        assert (quality.check_ctr_consistency(spark, "", mart).count() == 0) is sound
+        assert ({1, 2} <= {v for r in quality.check_row_counts(spark, "", mart).collect() for v in r}) is not sound
+
+
+def test_command_line_loads_csv_exports_without_export_time(spark, make_exports, scratch):
+    for platform, df in make_exports(facebook=[{}], google=[{}], tiktok=[{}]).items():
+        df.drop("exported_at").write.options(**exports.CSV_OPTIONS).csv(f"{scratch}/{platform}_ads.csv")
+    args = ["--data", scratch, "--exports", "csv", "--no-exported-at", "--target", f"{scratch}/current"]
+    try:
+        cli.main(["upsert_unified_mart", *args])
+    finally:
+        spark.conf.unset(common.EXPORT_FORMAT)
+        spark.conf.unset(common.EXPORT_HAS_EXPORTED_AT)
+    rows = sinks.read_current_mart(spark, f"{scratch}/current").collect()
+    assert len(rows) == 3 and all(r["exported_at"] for r in rows)

@@ -192,7 +192,7 @@ def test_stored_mart_files_are_ordered_by_date(spark, data_root, scratch):
     from adlift.plans import common
 
     sinks.write_mart(common.load_mart(spark, os.path.join(data_root, "sf0.001")), f"{scratch}/mart")
-    files = glob.glob(f"{scratch}/mart/platform=*/*.parquet")
+    files = glob.glob(f"{scratch}/mart/platform=*/load=*/*.parquet")
     assert files
     for f in files:
         dates = pq.read_table(f, columns=["date"]).column(0).to_pylist()
