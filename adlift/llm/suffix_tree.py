@@ -7,26 +7,29 @@ such words have their own probability there, and all others share the rest in
 the proportions of the shorter context. A word is predicted by the state of the
 longest suffix of what precedes it.
 
-Word counts cover the whole training corpus and stay distributed. The states
-hold only words and contexts that make up at least ``MIN_SHARE`` of all tokens,
-so they number at most its inverse and fit every executor at any corpus size.
+The logarithm of a prediction is a sum: the word's frequency, the share that
+each context leaves to the shorter one, and a correction for each sequence that
+has its own probability. So every sequence of up to four words has one value,
+and a text's score is the sum over the sequences in it. The values are a table
+that grows with the corpus; texts are joined to it. Tasks hold only the values
+of the most frequent sequences, which would otherwise meet in one place, and a
+bit filter of fixed size that spares most sequences without a value the join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlift.llm.common import in_fold, read_table
 from adlift.session import materialize
 
-# Least share of all tokens, and least count, of a word or context with a state.
-MIN_SHARE = 1e-6
+# Least count of a context, and of a context with its next word, that can have a state.
 MIN_COUNT = 4
 MAX_CONTEXT = 3
 # A context is retained if a word's count differs from the expected one by this factor and chi-squared statistic.
@@ -34,11 +37,12 @@ RATIO = 1.25
 CHI_SQUARED = 10.8
 # Weight, in tokens, of the shorter context's prediction.
 SMOOTHING = 5.0
-# The end of a text is a token; its identifier is 0, and that of words without a state -1.
+# The end of a text is a token.
 END = b""
-_BITS = 20
-_MASK = (1 << _BITS) - 1
-# Texts handled together, and entries that a counting task holds before it emits them.
+# Sequences that make up at least this share of all tokens are looked up without a join.
+HOT_SHARE = 2e-5
+FILTER_BITS = 1 << 27
+# Texts handled together, and sequences that a counting task holds before it emits them.
 GROUP = 256
 HELD = 1_500_000
 
@@ -48,161 +52,140 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands in the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1, np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+def sequence_keys(texts: list[list[bytes]], longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where each text starts, and for one word, two words, ... the 64-bit keys of the sequences ending at each token.
 
-
-def contexts(ids: np.ndarray, known: list[np.ndarray]) -> list[np.ndarray]:
-    """For each token, the numbers of the contexts of one word, two words, ... before it, or -1.
-
-    ``known[d]`` holds the contexts of ``d + 2`` words, each as the context
-    without its last word and that word.
+    Each text is closed by the end. The key is 0 where a sequence would begin before its text.
     """
-    last = np.concatenate([[-1], ids[:-1]])
-    last[last == 0] = -1
-    found = [last]
-    for keys in known:
-        shorter = np.concatenate([[-1], found[-1][:-1]])
-        found.append(np.where((shorter >= 0) & (last >= 0), _find(keys, shorter << _BITS | last), -1))
-    return found
+    lengths = np.array([len(t) + 1 for t in texts], np.int64)
+    starts = np.cumsum(lengths) - lengths
+    closed = chain.from_iterable((*t, END) for t in texts)
+    one = np.fromiter(map(xxhash.xxh64_intdigest, closed), np.uint64, int(lengths.sum()))
+    place = np.arange(len(one)) - np.repeat(starts, lengths)
+    keys = [one]
+    for n in range(1, longest):
+        mixed = np.concatenate([one[:1], keys[-1][:-1]]) * np.uint64(0x9E3779B97F4A7C15) + one
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+        keys.append(np.where(place >= n, mixed ^ mixed >> np.uint64(29), np.uint64(0)))
+    return starts, [k.view(np.int64) for k in keys]
+
+
+def key_filter(table: DataFrame) -> np.ndarray:
+    """A bit for every ``key`` of the table; different keys may share one."""
+    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    found = table.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS >> 6, np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that the filter's table lacks."""
+    return (bits[(keys & (FILTER_BITS - 1)) >> 6] >> (keys & 63) & 1).astype(bool)
 
 
 class SuffixTree:
-    """States for frequent words and contexts: sorted arrays of bounded size."""
-
-    def __init__(self, vocabulary: list[bytes], counts: np.ndarray, tokens: int, distinct: int):
-        """``vocabulary[0]`` is the end of text."""
-        self.tokens, self.total = tokens, tokens + 0.1 * (distinct + 1)
-        self.vocabulary, self.counts = vocabulary, counts.astype(np.int64)
-        self.root = np.log10((self.counts + 0.1) / self.total)
-        self.known: list[np.ndarray] = []
-        self.shorter: list[np.ndarray] = []
-        self.sizes: list[np.ndarray] = [self.counts]
-        self.own: list[tuple[np.ndarray, np.ndarray]] = []
-        self.rest: list[np.ndarray] = []
-
-    def index(self) -> dict[bytes, int]:
-        return {w: i for i, w in enumerate(self.vocabulary) if i}
-
-    def gain(self, nodes: list[np.ndarray], ids: np.ndarray) -> np.ndarray:
-        """How much the contexts add to the logarithm of each token's root probability."""
-        total = np.zeros(len(ids))
-        for node, (keys, values), rest in zip(nodes, self.own, self.rest, strict=False):
-            inside = node >= 0
-            at = _find(keys, np.where(inside & (ids >= 0), node << _BITS | ids, -1))
-            total = np.where(at >= 0, values[at] if len(values) else 0.0, total + np.where(inside, rest[node], 0.0))
-        return total
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add states for contexts one word longer, from the counts of context and next word (sorted keys)."""
-        node, word = keys >> _BITS, keys & _MASK
-        depth, chain_of = len(self.own), [node]
-        for shorter in reversed(self.shorter):
-            chain_of.append(shorter[chain_of[-1]])
-        size = self.sizes[depth][node]
-        before = self.gain(chain_of[:0:-1], word)
-        parent = 10 ** (self.root[word] + before)
-        expected = size * parent
-        ratio = counts / expected
-        split = ((ratio >= RATIO) | (ratio <= 1 / RATIO)) & ((counts - expected) ** 2 >= CHI_SQUARED * expected)
-        own = (counts + SMOOTHING * parent) / (size + SMOOTHING)
-        states = len(self.sizes[depth])
-        taken = np.bincount(node[split], own[split], states)
-        freed = np.bincount(node[split], parent[split], states)
-        self.rest.append(np.log10(np.maximum(1 - taken, 1e-9) / np.maximum(1 - freed, 1e-9)))
-        self.own.append((keys[split], np.log10(own[split]) - self.root[word[split]]))
-        longer = word > 0
-        self.known.append(keys[longer])
-        self.sizes.append(counts[longer])
-        ending = word[longer]
-        self.shorter.append(_find(self.known[-2], self.shorter[-1][node[longer]] << _BITS | ending) if self.shorter else ending)
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    """Every token's count; tasks add up their own first."""
-
-    def run(batches):
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(words(text.as_py()))
-                counts[END] += 1
-                if len(counts) > HELD:
-                    yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        if counts:
-            yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
-
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    """What tasks hold of a tree, of bounded size; the values of all sequences are a table."""
 
+    def __init__(self, tokens: int, total: float, bits: np.ndarray, hot: pa.Table):
+        self.tokens, self.total, self.bits = tokens, total, bits
+        order = np.argsort(hot["key"].to_numpy())
+        self.keys = hot["key"].to_numpy()[order]
+        self.values = np.stack([hot[c].to_numpy()[order] for c in ("known", "base", "gain")]) if len(order) else np.zeros((3, 0))
 
-def _identify(texts: list[list[bytes]], index: dict[bytes, int]) -> np.ndarray:
-    """The tokens' identifiers, each text closed by the end."""
-    closed = chain.from_iterable((*text, END) for text in texts)
-    ids = np.fromiter(map(index.get, closed, repeat(-1)), np.int64)
-    ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-    ids[ends] = 0
-    return ids
 
+def _count(texts: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
+    """Counts ``n`` of the sequences of a length, with the keys of all but the last and all but the first word.
 
-def _count_followers(texts: DataFrame, tree: SuffixTree, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of at least ``least`` for the longest known contexts and the words after them."""
-    depth = len(tree.own)
+    Sequences of which one of these two is surely not frequent are left out.
+    """
+    names = ["key", "context", "ending", "n"]
 
     def run(batches):
-        index, parts, held = tree.index(), [], 0
+        parts, held = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP):
-                ids = _identify([words(t.as_py()) for t in batch.column(0).slice(at, GROUP)], index)
-                node = contexts(ids, tree.known)[depth]
-                parts.append(np.unique((node << _BITS | ids)[(node >= 0) & (ids >= 0)], return_counts=True))
-                held += len(parts[-1][0])
-                if held > 2 * HELD:
-                    parts = [_sum(parts)]
-                    held = len(parts[0][0])
-                    if held > HELD:
-                        yield pa.RecordBatch.from_arrays([pa.array(a) for a in parts[0]], names=["k", "n"])
-                        parts, held = [], 0
-        if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in _sum(parts)], names=["k", "n"])
-
-    counted = texts.mapInArrow(run, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
-    found = counted.where(F.col("n") >= least).toArrow()
-    keys, counts = found["k"].to_numpy(), found["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], counts[order]
-
-
-def _sum(parts: list) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(where, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+                _, keys = sequence_keys([words(t.as_py()) for t in batch.column(0).slice(at, GROUP)], length)
+                if length == 1:
+                    found = np.stack([keys[0]] * 3)
+                else:
+                    shorter = keys[-2]
+                    found = np.stack([keys[-1][1:], shorter[:-1], shorter[1:]])
+                    found = found[:, (found[0] != 0) & may_hold(frequent, found[1]) & may_hold(frequent, found[2])]
+                parts.append(found)
+                held += found.shape[1]
+                if held > HELD:
+                    yield emit(parts)
+                    parts, held = [], 0
+        if held:
+            yield emit(parts)
+
+    def emit(parts: list) -> pa.RecordBatch:
+        rows = np.concatenate(parts, axis=1)
+        _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(a) for a in (*rows[:, first], n)], names=names)
+
+    counted = texts.mapInArrow(run, "key long, context long, ending long, n long").groupBy("key")
+    return counted.agg(F.first("context").alias("context"), F.first("ending").alias("ending"), F.sum("n").alias("n"))
+
+
+def _add_level(followers: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The followers with ``logp`` in their context and ``own``, and the contexts that have a state, with ``rest``.
+
+    ``shorter`` has the ``key``, ``n`` and ``logp`` of all frequent sequences one word shorter.
+    """
+    sizes = shorter.select(F.col("key").alias("context"), F.col("n").alias("size"))
+    parents = shorter.select(F.col("key").alias("ending"), F.col("logp").alias("before"))
+    expected = F.col("size") * F.col("parent")
+    ratio = F.col("n") / expected
+    split = ((ratio >= RATIO) | (ratio <= 1 / RATIO)) & (F.pow(F.col("n") - expected, 2) >= CHI_SQUARED * expected)
+    share = (F.col("n") + SMOOTHING * F.col("parent")) / (F.col("size") + SMOOTHING)
+    joined = followers.join(parents, "ending").join(sizes, "context").withColumn("parent", F.pow(F.lit(10.0), "before"))
+    judged = materialize(joined.withColumn("share", F.when(split, share)), "followers")
+
+    def left(part: str) -> Column:
+        return F.greatest(1 - F.sum(part), F.lit(1e-9))
+
+    states = judged.where("share is not null").groupBy(F.col("context").alias("key")).agg(
+        F.first("size").alias("n"), F.log10(left("share") / left("parent")).alias("rest")
+    )
+    states = materialize(states, "states")
+    named = judged.join(states.select(F.col("key").alias("context"), "rest"), "context", "left")
+    passed_on = F.col("before") + F.coalesce("rest", F.lit(0.0))
+    logp = F.coalesce(F.log10("share"), passed_on)
+    return materialize(named.select("key", "n", logp.alias("logp"), (logp - passed_on).alias("own")), "predictions"), states
 
 
 def train_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """A tree from a column of texts, and the table of all words' counts (``word``, ``n``).
+    """A tree from a column of texts, and the table of its values.
 
-    NULL texts count as empty ones; without any text the root knows no word.
+    The table has a sequence's ``key``, its count ``n``, ``known`` (1 for a
+    word), ``base`` (how much more probable a word is than an unseen one),
+    ``own`` (the correction of its last word's prediction) and ``rest`` (what it
+    leaves to the shorter context for the next word). NULL texts count as empty
+    ones; without any text the root knows no word.
     """
-    counts = materialize(_count_words(texts), "word-counts")
+    counts = materialize(_count(texts, 1).select("key", "n"), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(MIN_COUNT, int(np.ceil(tokens * MIN_SHARE)))
-    frequent = counts.where((F.col("n") >= least) & (F.length("word") > 0)).toArrow()
-    ends = counts.where(F.length("word") == 0).first()
-    vocabulary = [END, *frequent["word"].to_pylist()]
-    tree = SuffixTree(vocabulary, np.concatenate([[ends["n"] if ends else 0], frequent["n"].to_numpy()]), tokens, distinct)
-    for _ in range(MAX_CONTEXT):
-        keys, n = _count_followers(texts, tree, least)
-        if not len(keys):
-            break
-        tree.add_level(keys, n)
-    return tree, counts
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    total = tokens + 0.1 * (distinct + 1)
+    columns = ("known", "base", "own", "rest")
+
+    def valued(table: DataFrame, **given) -> DataFrame:
+        return table.select("key", "n", *(given.get(c, F.lit(0.0)).alias(c) for c in columns))
+
+    every = valued(counts, known=F.lit(1.0), base=F.log10((F.col("n") + 0.1) / 0.1))
+    shorter = counts.where(F.col("n") >= MIN_COUNT).withColumn("logp", F.log10((F.col("n") + 0.1) / total))
+    for length in range(2, MAX_CONTEXT + 2):
+        followers = _count(texts, length, key_filter(shorter)).where(F.col("n") >= MIN_COUNT)
+        shorter, states = _add_level(followers, shorter)
+        every = every.unionByName(valued(shorter.where("own <> 0"), own=F.col("own"))).unionByName(valued(states, rest=F.col("rest")))
+    table = materialize(every.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in columns)), "sequence-values")
+    hot = table.where(F.col("n") >= max(1.0, tokens * HOT_SHARE)).select("key", "known", "base", (F.col("own") + F.col("rest")).alias("gain")).toArrow()
+    return SuffixTree(tokens, total, key_filter(table), hot), table
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, values: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log-probabilities (base 10) of whole texts, the end of text included.
 
     Columns: the key, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -210,50 +193,45 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, key: str =
     row per input row; a NULL or empty text is its end alone.
     """
     kind = docs.schema[key].dataType.simpleString()
-    names = ["row", "key", "n_tokens", "n_frequent", "base", "gain", "rare"]
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+    names = ["row", "key", "n_tokens", "known", "base", "gain", "others"]
 
     def run(batches):
         from pyspark import TaskContext
 
-        index, row = tree.index(), TaskContext.get().partitionId() << 36
+        row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP):
                 part = batch.slice(at, GROUP)
-                texts = [words(t.as_py()) for t in part.column(1)]
-                ids = _identify(texts, index)
-                starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-                frequent = ids >= 0
-                base = np.add.reduceat(np.where(frequent, tree.root[ids], 0.0), starts[:-1])
-                gain = np.add.reduceat(tree.gain(contexts(ids, tree.known), ids), starts[:-1])
-                rare = []
-                for t, start in zip(texts, starts.tolist(), strict=False):
-                    times = Counter(t[i] for i in np.flatnonzero(~frequent[start : start + len(t)]).tolist())
-                    rare.append([{"word": w, "times": n} for w, n in times.items()])
-                columns = [
-                    np.arange(row, row + len(texts)), part.column(0), np.diff(starts),
-                    np.add.reduceat(frequent.astype(np.int64), starts[:-1]), base, gain, pa.array(rare, rare_type),
-                ]
-                row += len(texts)
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
-
-    schema = (
-        f"row long, key {kind}, n_tokens long, n_frequent long, base double, gain double, "
-        "rare array<struct<word: binary, times: long>>"
-    )
+                starts, keys = sequence_keys([words(t.as_py()) for t in part.column(1)], MAX_CONTEXT + 1)
+                sums, others, owner = np.zeros((3, len(starts))), [], []
+                lengths = np.diff(np.append(starts, len(keys[0])))
+                text_of = np.repeat(np.arange(len(starts)), lengths)
+                for found in keys:
+                    asked = np.flatnonzero((found != 0) & may_hold(tree.bits, found))
+                    place = np.searchsorted(tree.keys, found[asked])
+                    hot = np.append(tree.keys, 0)[place] == found[asked]
+                    for i in range(3):
+                        sums[i] += np.bincount(text_of[asked[hot]], tree.values[i][place[hot]], len(starts))
+                    others.append(found[asked[~hot]])
+                    owner.append(text_of[asked[~hot]])
+                owner = np.concatenate(owner)
+                order = np.argsort(owner, kind="stable")
+                ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(starts)))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(others)[order]))
+                columns = [pa.array(np.arange(row, row + len(starts))), part.column(0), pa.array(lengths), *map(pa.array, sums), lists]
+                row += len(starts)
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = f"row long, key {kind}, n_tokens long, known double, base double, gain double, others array<long>"
     scored = materialize(docs.select(key, text).mapInArrow(run, schema), "text-scores")
-    # Words without a state are looked up in the table of all counts.
-    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times")
-    seen = rare.join(counts, "word", "left").withColumn("c", F.coalesce("n", F.lit(0)))
-    looked_up = seen.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((F.col("c") + 0.1) / tree.total)).alias("rare_base"),
-        F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-    )
-    none = F.lit(0)
-    out = scored.drop("rare").join(looked_up, "row", "left").withColumn("base_score", F.col("base") + F.coalesce("rare_base", none))
-    return out.select(
-        F.col("key").alias(key), "n_tokens", (F.when(F.lit(tree.tokens > 0), F.col("n_frequent")).otherwise(0) + F.coalesce("rare_known", none)).alias("n_known"),
-        "base_score", (F.col("base_score") + F.col("gain")).alias("score"),
+    asked = scored.select("row", F.explode("others").alias("key"))
+    joined = asked.join(values.select("key", "known", "base", (F.col("own") + F.col("rest")).alias("gain")), "key")
+    looked_up = joined.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "gain")))
+    both = scored.drop("others").join(looked_up, "row", "left")
+    known, base, gain = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("known", "base", "gain"))
+    base = base + F.col("n_tokens") * float(np.log10(0.1 / tree.total))
+    return both.select(
+        F.col("key").alias(key), "n_tokens", known.cast("long").alias("n_known"), base.alias("base_score"), (base + gain).alias("score")
     )
 
 
@@ -261,8 +239,8 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model of nine tenths of the corpus; the rest is marked as held out."""
     docs = read_table(spark, data_dir, "documents")
     held_out = in_fold(F.col("doc_id"), 10, 0)
-    tree, counts = train_suffix_tree(docs.where(~held_out).select("text"))
-    scores = score_texts(docs, tree, counts)
+    tree, values = train_suffix_tree(docs.where(~held_out).select("text"))
+    scores = score_texts(docs, tree, values)
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"),
         "base_score", "score",

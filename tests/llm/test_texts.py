@@ -136,16 +136,32 @@ def test_suffix_tree_base_is_word_frequency_and_repeats_score_higher(spark):
 
 
 def test_suffix_tree_predictions_sum_to_one(spark):
-    taught = docs_of(spark, [(i, sentence(i % 5, 12)) for i in range(40)])
-    tree, _ = suffix_tree.train_suffix_tree(taught.select("text"))
-    import numpy as np
-
-    known = np.arange(len(tree.vocabulary))
-    root = 10**tree.root
-    for node in range(1, 20):
-        mass = (10 ** (tree.root + tree.gain([np.full(len(known), node)], known))).sum()
-        unseen = (1 - root.sum()) * 10 ** tree.rest[0][node]
-        assert mass + unseen == pytest.approx(1, abs=1e-6)
+    rows = [(i, sentence(i % 5, 12)) for i in range(40)]
+    taught = docs_of(spark, rows)
+    tree, values = suffix_tree.train_suffix_tree(taught.select("text"))
+    value = {r["key"]: r for r in values.collect()}
+    known = sorted({w for _, t in rows for w in suffix_tree.words(t)})
+    unseen = math.log10(0.1 / tree.total)
+
+    def row(*sequence):
+        """The value of the last word after the ones before it; END closes any text."""
+        _, keys = suffix_tree.sequence_keys([[w for w in sequence if w]], 2)
+        return value.get(int(keys[len(sequence) - 1][len(sequence) - 1]))
+
+    root = {w: 10 ** (row(w)["base"] + unseen) for w in (*known, suffix_tree.END)}
+    assert sum(row(w)["rest"] != 0 for w in known) > 10
+    for context in known:
+        rest = 10 ** row(context)["rest"]
+        mass = sum(p * rest * 10 ** (pair["own"] if (pair := row(context, w)) else 0) for w, p in root.items())
+        assert mass + (1 - sum(root.values())) * rest == pytest.approx(1, abs=1e-6)
+
+
+def test_suffix_tree_keeps_contexts_however_large_the_corpus(spark):
+    large = spark.range(60).selectExpr("repeat('filler ', 100000) AS text")
+    few = docs_of(spark, [(i, "quartz lantern") for i in range(5)])
+    tree, values = suffix_tree.train_suffix_tree(large.unionByName(few.select("text")))
+    got = suffix_tree.score_texts(few, tree, values).first()
+    assert got["score"] > got["base_score"] + 5
 
 
 def test_ordinal_grades_rise_and_toxic_texts_go(spark):
