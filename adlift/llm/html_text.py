@@ -3,8 +3,9 @@
 The standard library's streaming parser turns a page into blocks, the lines of
 its text. Each line has a text-to-tag ratio: characters per tag around them.
 The ratios are smoothed with a Gaussian along the page and split into two
-clusters by a threshold; the lines over it are content, and the article element
-that holds most of them is the main text. Menus, adverts, forms, comments and
+clusters by a threshold; the lines over it are content. Each article element is
+a region and so is the text outside them; the one with most content is the main
+text. Menus, adverts, forms, comments and
 the like, told by element, role or class, weigh nothing and are left out.
 """
 
@@ -40,6 +41,8 @@ BOILERPLATE_NAMES = frozenset(
     "discussion share sharing social related recommended recommendations teaser widget footer contentinfo copyright "
     "search login".split()
 )
+# Elements whose text belongs to the content next to it, however short it is.
+RUNNING = frozenset("h1 h2 h3 h4 h5 h6 p li blockquote pre dt dd figcaption".split())
 COMMENT_NAMES = frozenset("comment comments reply replies".split())
 # These are left out only outside an article, where they belong to the page.
 PAGE_HEADER = frozenset(["header", "masthead", "topbar"])
@@ -48,11 +51,14 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class PageLines(HTMLParser):
-    """Lines of a page: text without boilerplate (may be empty), tags met, and the article they are in (0 for none)."""
+    """Lines of a page: text without boilerplate (may be empty), tags met, the article, and whether it is running text.
+
+    The article is 0 outside of any, and negative if it stands in a block that a name marks as boilerplate.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.parts: list[str] = []
         self.left_out = False
         self.tags = self.articles = 0
@@ -63,7 +69,8 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text or self.left_out:
-            self.lines.append((text, self.tags, self.open[-1][1]))
+            block = next((name for name, _, _ in reversed(self.open) if name not in INLINE), "")
+            self.lines.append((text, self.tags, self.open[-1][1], block in RUNNING))
             self.tags = 0
         self.parts, self.left_out = [], False
 
@@ -98,7 +105,7 @@ class PageLines(HTMLParser):
         own = self._boilerplate(tag, attrs, article)
         if tag in ("article", "main") and skipped < 2 and not own and (skipped or not article or outer == "main"):
             self.articles += 1
-            article, skipped = self.articles, 0
+            article, skipped = -self.articles if skipped or article < 0 else self.articles, 0
         self.open.append((tag, article, max(skipped, own)))
         self.count[tag] = self.count.get(tag, 0) + 1
 
@@ -122,9 +129,9 @@ class PageLines(HTMLParser):
             self.parts.append(data)
 
 
-def content_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
+def content_lines(lines: list[tuple[str, int, int, bool]]) -> np.ndarray:
     """Which lines belong to the cluster of high smoothed text-to-tag ratios."""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
     smooth = np.convolve(np.pad(ratio, 2, mode="edge"), SMOOTHING / SMOOTHING.sum(), "valid")
     threshold, before = smooth.mean(), None
     while threshold != before:
@@ -140,18 +147,30 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not any(text for text, _, _ in page.lines):
+    if not any(text for text, *_ in page.lines):
         return ""
     content = content_lines(page.lines)
     size: dict[int, int] = {}
-    for (text, _, article), chosen in zip(page.lines, content, strict=True):
-        size[article] = size.get(article, 0) + len(text) * (1 + len(page.lines) * bool(chosen))
-    if any(size[a] for a in size if a):
-        best = max((a for a in size if a), key=lambda a: (size[a], -a))
-        return "\n".join(text for text, _, article in page.lines if article == best and text)
-    # Without an article element the text runs from the first content line to the last.
-    at = np.flatnonzero(content)
-    return "\n".join(text for text, _, _ in page.lines[at[0] : at[-1] + 1] if text) if len(at) else ""
+    for (text, _, article, _), chosen in zip(page.lines, content, strict=True):
+        size[article] = size.get(article, 0) + len(text) * bool(chosen)
+    # Articles in boilerplate blocks count only if nothing else has content; of equal regions an article wins.
+    best = max(size, key=lambda a: (size[a] > 0, a >= 0, size[a], a != 0, -abs(a)))
+    if best:
+        return "\n".join(text for text, _, article, _ in page.lines if article == best and text)
+    # Outside articles the text runs from the first content line to the last, and on over running text next to them.
+    at = [i for i in np.flatnonzero(content).tolist() if page.lines[i][2] == 0]
+    if not at:
+        return ""
+    first, last = at[0], at[-1]
+
+    def runs_on(i: int) -> bool:
+        return 0 <= i < len(page.lines) and bool(page.lines[i][0]) and page.lines[i][2] == 0 and page.lines[i][3]
+
+    while runs_on(first - 1):
+        first -= 1
+    while runs_on(last + 1):
+        last += 1
+    return "\n".join(text for text, _, article, _ in page.lines[first : last + 1] if article == 0 and text)
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

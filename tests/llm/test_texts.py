@@ -219,3 +219,15 @@ def test_main_text(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
     assert got == {1: "Title & more\nFirst bold line. Goes on\nSecond.", 2: "", 3: "", 4: "Only text, but enough of it to be read.", None: ""}
+
+
+def test_main_text_outside_articles():
+    # Made-up pages: a body beside a teaser, and one without an article element.
+    body = [f"Paragraph {i} " + "tells a good deal about the harbour and its boats. " * 5 for i in range(4)]
+    whole = ["A title of some forty characters in all", *(p.strip() for p in body), "A last paragraph of about sixty characters closes the text."]
+    text = f"<h1>{whole[0]}</h1>" + "".join(f"<p>{p}</p>" for p in whole[1:])
+    teaser = "<article><h3>Other news</h3><p>A short teaser for another story.</p></article>"
+    menu = "<nav><a href=x>Home</a></nav>"
+    for page in (f"{menu}<div>{text}</div>{teaser}", f'{menu}<div>{text}</div><div class="related">{teaser * 9}</div>', f"{menu}<div>{text}</div>"):
+        assert html_text.main_text(page).split("\n") == whole
+    assert html_text.main_text(f'{menu}<div class="related">{teaser}</div>') == "Other news\nA short teaser for another story."
