@@ -136,7 +136,7 @@ def _has_marker(text: Column) -> Column:
 def _sentences(text: Column) -> Column:
     """Normalised sentences that hold a marker word; comment leaders and line wraps are removed."""
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+)[ \t]?", "")
-    cut = F.split(plain, rf"[.;:!?]+(?=\s|$)(?!\s*(?:mit|apache|bsd|gpl|mpl)-?)|\n\s*\n|\n(?=\s*(?i:{OPENERS})\b)")
+    cut = F.split(plain, rf"(?<!(?i:spdx-license-identifier)\s{{0,3}})[.;:!?]+(?=\s|$)|\n\s*\n|\n(?=\s*(?i:{OPENERS})\b)")
     marked = F.filter(cut, _has_marker)
     return F.transform(marked, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.-]+", " ")))
 

@@ -65,6 +65,16 @@ def test_licenses(spark):
     assert found[2]["sentence_ids"] == ["apache2", "apache2-use"] and found[5]["n_unknown"] == 1
 
 
+SPDX = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "BSD-3-Clause": "BSD-3-Clause", "BSD-2-Clause": "BSD-2-Clause",
+        "GPL-3.0-only": "GPL-3.0", "GPL-2.0-or-later": "GPL-2.0", "MPL-2.0": "MPL-2.0"}
+
+
+def test_license_tags_in_their_usual_spelling(spark):
+    rows = [(i, f"// SPDX-License-Identifier: {tag}\nint x;") for i, tag in enumerate(SPDX)]
+    found = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(docs_of(spark, rows)).collect()}
+    assert [found[i] for i in range(len(SPDX))] == [[name] for name in SPDX.values()]
+
+
 def test_language_matches_plain_counts_and_tells_scripts_apart(spark, monkeypatch):
     text = "Straße, garden 12 été"
     plain = Counter(
