@@ -1,7 +1,7 @@
 """Find the licences a text declares, by recognising licence sentences.
 
-A text is cut into sentences, each is normalised and mapped to the identifier
-of a known licence sentence, and the sequence of identifiers is matched against
+A text is cut into sentences, each is normalised and mapped to the identifiers
+of the known licence phrases in it, and the sequence of identifiers is matched against
 ordered rules: a rule consumes its sentences, so the more specific licence wins
 over a more general one that shares sentences with it.
 
@@ -21,21 +21,29 @@ from adlift.llm.common import read_table
 
 # Known licence sentences: identifier, and the phrase that marks the sentence
 # after normalisation (lower case, letters, digits, dots and dashes, single
-# spaces). Phrases are regular expressions; the first that occurs wins.
+# spaces). Phrases are regular expressions. A sentence has every identifier whose
+# phrase occurs, so a phrase leaves out what a more specific one covers.
+_SPDX = r"spdx-license-identifier (?:[a-z0-9.-]+ (?:or|and|with) )*"
+# A version belongs to the licence named last before it.
+_VERSION = r"\b(?:(?!licen[cs]e).)*\b(?:version|v) ?"
 SENTENCES = (
-    ("spdx-mit", r"spdx-license-identifier mit\b"),
-    ("spdx-apache2", r"spdx-license-identifier apache-2\.0\b"),
-    ("spdx-bsd3", r"spdx-license-identifier bsd-3-clause\b"),
-    ("spdx-bsd2", r"spdx-license-identifier bsd-2-clause\b"),
-    ("spdx-gpl3", r"spdx-license-identifier gpl-3\.0\b"),
-    ("spdx-gpl2", r"spdx-license-identifier gpl-2\.0\b"),
-    ("spdx-mpl2", r"spdx-license-identifier mpl-2\.0\b"),
-    ("agpl3", r"gnu affero general public license\b.*\b(version|v) ?3"),
-    ("lgpl3", r"gnu lesser general public license\b.*\b(version|v) ?3"),
-    ("lgpl21", r"gnu lesser general public license\b.*\b(version|v) ?2\.1"),
-    ("gpl3", r"gnu general public license\b.*\b(version|v) ?3"),
-    ("gpl2", r"gnu general public license\b.*\b(version|v) ?2"),
-    ("gpl-any", r"\bgnu (affero |lesser |library )?general public license\b"),
+    ("spdx-mit", rf"{_SPDX}mit\b"),
+    ("spdx-apache2", rf"{_SPDX}apache-2\.0\b"),
+    ("spdx-bsd3", rf"{_SPDX}bsd-3-clause\b"),
+    ("spdx-bsd2", rf"{_SPDX}bsd-2-clause\b"),
+    ("spdx-gpl3", rf"{_SPDX}gpl-3\.0\b"),
+    ("spdx-gpl2", rf"{_SPDX}gpl-2\.0\b"),
+    ("spdx-mpl2", rf"{_SPDX}mpl-2\.0\b"),
+    ("agpl3", rf"gnu affero general public license{_VERSION}3"),
+    ("lgpl3", rf"gnu lesser general public license{_VERSION}3"),
+    ("lgpl21", rf"gnu lesser general public license{_VERSION}2\.1"),
+    ("gpl3", rf"gnu general public license{_VERSION}3"),
+    ("gpl2", rf"gnu general public license{_VERSION}2"),
+    (
+        "gpl-any",
+        rf"\bgnu (?:general public license\b(?!{_VERSION}[23])|affero general public license\b(?!{_VERSION}3)"
+        rf"|lesser general public license\b(?!{_VERSION}(?:3|2\.1))|library general public license\b)",
+    ),
     ("apache2", r"\bapache license,? (version |v)?2\.0"),
     ("apache2-use", r"you may not use this (file|work) except in compliance with the license"),
     ("apache2-copy", r"you may obtain a copy of the license at"),
@@ -53,8 +61,8 @@ SENTENCES = (
     ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-endorse", r"neither the names? of .* may be used to endorse or promote products"),
     ("bsd-advert", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsd-endorse", r"neither the names? of .* may be used to endorse or promote products"),
     ("cc-by-nc-nd4", r"\bcc by-nc-nd 4\.0|attribution-noncommercial-noderivatives 4\.0"),
     ("cc-by-nc-sa4", r"\bcc by-nc-sa 4\.0|attribution-noncommercial-sharealike 4\.0"),
     ("cc-by-nc4", r"\bcc by-nc 4\.0|attribution-noncommercial 4\.0"),
@@ -64,7 +72,7 @@ SENTENCES = (
     ("cc-by4", r"\bcc by 4\.0|creative commons attribution 4\.0"),
     ("cc0", r"\bcc0\b|creative commons zero"),
     ("unlicense", r"this is free and unencumbered software released into the public domain"),
-    ("public-domain", r"\b(released|placed|dedicated) (in|into|to) the public domain"),
+    ("public-domain", r"(?<!unencumbered software )\b(released|placed|dedicated) (in|into|to) the public domain"),
     ("reserved", r"\ball rights reserved\b"),
 )
 
@@ -141,11 +149,13 @@ def _sentences(text: Column) -> Column:
     return F.transform(marked, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.-]+", " ")))
 
 
-def _identifier(sentence: Column) -> Column:
-    name = F.when(sentence.rlike(SENTENCES[0][1]), SENTENCES[0][0])
-    for identifier, phrase in SENTENCES[1:]:
-        name = name.when(sentence.rlike(phrase), identifier)
-    return name
+def _identifiers(sentence: Column) -> Column:
+    """All identifiers of a sentence; reserved rights count only where it names no licence."""
+    named = F.array(*(F.when(sentence.rlike(phrase), identifier) for identifier, phrase in SENTENCES if identifier != "reserved"))
+    reserved = F.when(sentence.rlike(dict(SENTENCES)["reserved"]), F.array(F.lit("reserved"))).otherwise(F.array().cast("array<string>"))
+    return F.transform(
+        F.array(F.array_compact(named)), lambda found: F.when(F.size(found) > 0, found).otherwise(reserved)
+    )[0]
 
 
 def _apply_rules(identifiers: Column) -> Column:
@@ -181,12 +191,12 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     )
     named = marked.select(
         F.col(key),
-        F.transform("_sentences", lambda s: F.struct(s.alias("text"), _identifier(s).alias("id"))).alias("_named"),
+        F.transform("_sentences", lambda s: F.struct(s.alias("text"), _identifiers(s).alias("ids"))).alias("_named"),
     )
     known = named.select(
         F.col(key),
-        F.filter(F.transform("_named", lambda s: s["id"]), lambda i: i.isNotNull()).alias("sentence_ids"),
-        F.size(F.filter("_named", lambda s: s["id"].isNull() & s["text"].rlike(r"\blicen[cs]ed?\b"))).alias("n_unknown"),
+        F.flatten(F.transform("_named", lambda s: s["ids"])).alias("sentence_ids"),
+        F.size(F.filter("_named", lambda s: (F.size(s["ids"]) == 0) & s["text"].rlike(r"\blicen[cs]ed?\b"))).alias("n_unknown"),
     )
     licenses = F.when(F.size("sentence_ids") > 0, _apply_rules(F.col("sentence_ids"))).otherwise(none)
     return known.select(F.col(key), licenses.alias("licenses"), "sentence_ids", "n_unknown")

@@ -75,6 +75,19 @@ def test_license_tags_in_their_usual_spelling(spark):
     assert [found[i] for i in range(len(SPDX))] == [[name] for name in SPDX.values()]
 
 
+def test_several_licenses_in_a_sentence(spark):
+    rows = [
+        (10, "Licensed under either the Apache License, Version 2.0 or the MIT license."),
+        (11, "SPDX-License-Identifier: (MIT OR Apache-2.0)"),
+        (12, "Use the GNU General Public License or the Apache License, Version 2.0"),
+        (13, "Use the GNU General Public License as published, either version 3 of the License or later"),
+        (14, "Copyright A, all rights reserved, under the MIT License"),
+    ]
+    found = {r["doc_id"]: set(r["licenses"]) for r in licenses.scan_licenses(docs_of(spark, rows)).collect()}
+    assert found[10] == found[11] == {"Apache-2.0", "MIT"} and found[12] == {"GPL", "Apache-2.0"}
+    assert found[13] == {"GPL-3.0"} and found[14] == {"MIT"}
+
+
 def test_language_matches_plain_counts_and_tells_scripts_apart(spark, monkeypatch):
     text = "Straße, garden 12 été"
     plain = Counter(
