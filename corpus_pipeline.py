@@ -13,8 +13,9 @@ from adlift.llm import contamination, language, packing, simhash, tokens, toxici
 from adlift.llm.common import read_table
 from adlift.session import materialize
 
-# Texts in a language the corpus does not teach score near 0; its own languages score over 0.35.
-MIN_LANGUAGE_SCORE = 0.15
+# Held-out documents in a taught language score at least 0.40; of those in a language left out of the
+# profiles, 94 % score under 0.35. Shorter texts score higher in either case.
+MIN_LANGUAGE_SCORE = 0.35
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

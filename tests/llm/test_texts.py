@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 import xxhash
 
+import corpus_pipeline
 from adlift.llm import contamination, html_text, language, licenses, simhash, suffix_tree, toxicity
 
 SCHEMA = "doc_id long, text string, score string, rank int"
@@ -106,6 +107,29 @@ def test_language_matches_plain_counts_and_tells_scripts_apart(spark, monkeypatc
     assert [r["doc_id"] for r in kept.collect()] == [1] and kept.columns == ["doc_id", "text", "score", "rank"]
 
 
+def test_untaught_languages_in_latin_script_are_dropped_and_short_texts_stay(spark):
+    english = (
+        "The garden behind the old house was quiet in the morning, and the people who lived there went out to read the paper "
+        "before they had to leave for work. When it rained they stayed in the kitchen and talked about the weather, the "
+        "children and what they would do in the summer."
+    )
+    german = (
+        "Der Garten hinter dem alten Haus war am Morgen still, und die Leute, die dort wohnten, gingen hinaus, um die Zeitung "
+        "zu lesen, bevor sie zur Arbeit mussten. Wenn es regnete, blieben sie in der Küche und sprachen über das Wetter."
+    )
+    polish = (
+        "Rząd ogłosił wczoraj, że nowe przepisy dotyczące szkół wejdą w życie od przyszłego roku i wszystkie gminy muszą się "
+        "przygotować."
+    )
+    italian = (
+        "Il governo ha annunciato ieri che le nuove misure per la scuola entreranno in vigore dal prossimo anno e che tutti i "
+        "comuni dovranno prepararsi."
+    )
+    rows = [(1, "en", english), (2, "de", german), (3, None, polish), (4, None, italian), (5, None, "They talked about the weather.")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, lang string, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 5]
+
+
 def plain_fingerprint(text):
     tokens = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(tokens[i : i + 4]) for i in range(max(1, len(tokens) - 3))] if tokens else []
