@@ -111,7 +111,7 @@ def pack(
     def run(batches):
         from pyspark import TaskContext
 
-        encode, packer, key_type = encoder(tokenizer), HarmonicPacker(capacity, TaskContext.get().partitionId() << 36), None
+        encode, packer, key_type = encoder(tokenizer).encode_all, HarmonicPacker(capacity, TaskContext.get().partitionId() << 36), None
 
         def rows(placed: list) -> pa.RecordBatch:
             kinds = [key_type, *[pa.int64()] * 3, pa.binary(), *[pa.int64()] * 2]
@@ -123,8 +123,8 @@ def pack(
             key_type = batch.schema.types[0]
             for at in range(0, batch.num_rows, GROUP):
                 part, placed = batch.slice(at, GROUP), []
-                for k, content in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids, start = encode(content) + end, 0
+                for k, found in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
+                    ids, start = found + end, 0
                     row = (k, len(ids) // 4)
                     for length in cut_lengths(len(ids) // 4, capacity):
                         placed += packer.add(row, start, ids[4 * start : 4 * (start + length)])

@@ -32,6 +32,8 @@ BLOCK = 256
 PERCENTILE = 90
 # Blocks that are encoded or decoded at once.
 GROUP = 4096
+# Texts that are tokenized together.
+TEXTS = 500
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -178,13 +180,15 @@ def write_token_files(
         from pyspark import TaskContext
 
         task, writer, key_type = TaskContext.get(), None, None
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer).encode_all
         path = f"{folder}/ids-{task.partitionId():06d}.pfor"
         for batch in batches:
             key_type = batch.schema.types[0]
-            for k, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                writer = writer or TokenFileWriter(path, task.taskAttemptId())
-                writer.add(k, encode(content.as_py()) + end)
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
+                for k, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
+                    writer = writer or TokenFileWriter(path, task.taskAttemptId())
+                    writer.add(k, ids + end)
         if writer:
             writer.close(key_type)
             yield pa.RecordBatch.from_pydict({"part": [task.partitionId()], "path": [path], "n_ids": [sum(writer.sizes)]})
