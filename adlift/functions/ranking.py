@@ -1,4 +1,4 @@
-"""Global row numbers without a single-partition window.
+"""Global row numbers and running totals without a single-partition window.
 
 A window with ORDER BY and no PARTITION BY moves every row to one task. Here
 the rows are range-partitioned and sorted by Spark's distributed sort, each
@@ -48,3 +48,22 @@ def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFra
         .withColumn(name, (F.col("_offset") + local + 1).cast("long"))
         .drop("_part", "_offset", "_mid")
     )
+
+
+def running_total(df: DataFrame, order: list, value: str, name: str = "before") -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over all rows that come earlier in ``order``.
+
+    ``order`` must be a total order. Rows are dealt out by range and summed inside
+    each range; one total per range gives what the ranges before it add.
+    """
+    dealt = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    dealt = materialize(dealt, "running-total")
+    earlier = Window.unboundedPreceding, -1
+    inside = F.sum(value).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(*earlier))
+    # One row per partition.
+    totals = dealt.groupBy("_part").agg(F.sum(value).alias("_total"))
+    offset = F.sum("_total").over(Window.orderBy("_part").rowsBetween(*earlier))
+    totals = totals.select("_part", offset.alias("_offset"))
+    summed = dealt.withColumn(name, inside).join(F.broadcast(totals), "_part")
+    zero = F.lit(0).cast("decimal(1,0)")
+    return summed.withColumn(name, F.coalesce(name, zero) + F.coalesce("_offset", zero)).drop("_part", "_offset")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlift.operators.mart import build_mart, current_mart
 from adlift.sources.exports import (
+    read_budgets,
     read_cpa_targets,
     read_export,
     read_reallocation_scenarios,
@@ -55,6 +56,10 @@ def load_current_mart(spark: SparkSession, data_dir: str, platforms=PLATFORMS) -
     return current_mart(load_exports(spark, data_dir, platforms))
 
 
+def load_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_budgets(spark, table_path(data_dir, "budgets"))
+
+
 def load_cpa_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cpa_targets(spark, table_path(data_dir, "cpa_targets"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlift.sources.schemas import (
+    BUDGETS_SCHEMA,
     CPA_TARGETS_SCHEMA,
     LAYOUTS,
     REALLOCATION_SCENARIOS_SCHEMA,
@@ -179,6 +180,10 @@ def read_exports(spark: SparkSession, paths: dict, fmt: str = "parquet") -> dict
     return {p: read_export(spark, path, p, fmt) for p, path in paths.items()}
 
 
+def read_budgets(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, BUDGETS_SCHEMA, "budgets")
+
+
 def read_cpa_targets(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, CPA_TARGETS_SCHEMA, "cpa targets")
 

@@ -124,4 +124,5 @@ REALLOCATION_SCENARIOS_SCHEMA = _fields(
     "scenario_id string, source_platform string, target_platform string, target_campaign string,"
     " shift_fraction double, cpa_degradation double"
 )
+BUDGETS_SCHEMA = _fields("budget_id bigint, platform string, campaign_id string, week_start date, budget double")
 SCALE_SCENARIOS_SCHEMA = _fields("scenario_id string, scale_factor double")

@@ -67,7 +67,7 @@ def tagged_rows(export: DataFrame, platform: str) -> DataFrame:
     return normalize(tagged, platform, keep_exported_at=True, carry=("reason", "export_row"))
 
 
-def _with_trigger(writer, available_now: bool):
+def with_trigger(writer, available_now: bool):
     """Process what is available and stop, or keep running once a minute."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
@@ -89,7 +89,7 @@ def start_ingest(streams: dict, mart_path: str, quarantine_path: str, checkpoint
         _write_quarantine_batch(batch.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
 
     writer = tagged_union(streams).writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
-    return _with_trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 def _write_quarantine_batch(invalid: DataFrame, quarantine_path: str, batch_id: int) -> None:
@@ -118,7 +118,7 @@ def start_upsert(
             batch.unpersist()
 
     writer = tagged_union(streams).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    return _with_trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 def refresh_summary(spark: SparkSession, current_path: str, touched: list, summary_path: str) -> None:
@@ -162,7 +162,7 @@ def start_daily_summary(
             batch.unpersist()
 
     writer = tagged_union(streams).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-    return _with_trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 SUMMARY_COLUMNS = (
@@ -223,7 +223,7 @@ def start_arrival_monitor(streams: dict, monitor_path: str, checkpoint: str, ava
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _with_trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 def run_to_end(queries) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from adlift.sources.schemas import LAYOUTS
 
 EXPORT_TABLES = ("facebook_ads", "google_ads", "tiktok_ads")
-PARAMETER_TABLES = ("cpa_targets", "reallocation_scenarios", "scale_scenarios")
+PARAMETER_TABLES = ("budgets", "cpa_targets", "reallocation_scenarios", "scale_scenarios")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adlift.plans import dashboard, insights, loading, quality, streaming, views
+from adlift.plans import dashboard, insights, loading, planning, quality, streaming, views
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = {
@@ -80,6 +80,11 @@ CASES = {
         streaming.stream_daily_channel_summary,
         streaming.STREAM_DAILY_CHANNEL_SUMMARY_SQL,
     ),
+    "campaign_pacing": (planning.campaign_pacing, planning.CAMPAIGN_PACING_SQL),
+    "optimal_budget_plan": (planning.optimal_budget_plan, planning.OPTIMAL_BUDGET_PLAN_SQL),
+    "campaign_anomalies": (planning.campaign_anomalies, planning.CAMPAIGN_ANOMALIES_SQL),
+    "figure_maturity": (planning.figure_maturity, planning.FIGURE_MATURITY_SQL),
+    "stream_overspend_alerts": (planning.stream_overspend_alerts, planning.OVERSPEND_ALERTS_SQL),
     "stream_arrival_monitor": (streaming.stream_arrival_monitor, streaming.STREAM_ARRIVAL_MONITOR_SQL),
 }
 
