@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlift.functions.dates import utc_date
-from adlift.functions.metrics import as_double, money_sum, ratio
-from adlift.sources.schemas import LAYOUTS
+from adlift.functions.metrics import as_double, money, money_sum, ratio
+from adlift.sources.schemas import LAYOUTS, MART_COLUMNS
 
 
 def export_facts(exports: dict) -> DataFrame:
@@ -219,3 +219,25 @@ def campaign_name_history(u: DataFrame) -> DataFrame:
     )
     per_campaign = Window.partitionBy("platform", "campaign_id")
     return per_name.withColumn("names", F.count("*").over(per_campaign)).where(F.col("names") >= 2)
+
+
+def audit_mart(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per platform and date, rows of the expected mart that the stored one lacks, and rows it has beyond them.
+
+    Rows are compared whole, with NULL equal to NULL, and copies count. Both marts
+    go through one aggregate, which combines copies inside each task.
+    """
+    sides = [
+        u.select(*MART_COLUMNS, F.lit(i).alias("stored")) for i, u in enumerate((expected, stored))
+    ]
+    rows = sides[0].unionByName(sides[1]).groupBy(*MART_COLUMNS)
+    copies = rows.agg(F.count_if(F.col("stored") == 0).alias("expected"), F.count_if(F.col("stored") == 1).alias("stored"))
+    surplus = F.col("expected") - F.col("stored")
+    days = copies.groupBy("platform", "date").agg(
+        F.sum("expected").alias("expected_rows"),
+        F.sum("stored").alias("stored_rows"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
+        *[as_double(F.coalesce(F.sum(money("spend") * F.col(c)), F.lit(0))).alias(f"{c}_spend") for c in ("expected", "stored")],
+    )
+    return days.withColumn("ok", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adlift.operators.mart import build_mart
+from adlift.functions.metrics import as_double, money_sum
+from adlift.operators.mart import build_mart, has_required
 from adlift.plans.common import EXPORT_TABLES, load_exports, table_path, with_mart
 from adlift.plans.refresh import run_nightly_refresh
 from adlift.session import run_folder
@@ -52,6 +57,45 @@ def upsert_unified_mart(spark: SparkSession, data_dir: str, location: str | None
     return sinks.merge_into_mart(incoming, location or run_folder(spark, "current-mart"))
 
 
+DELIVERY_LOG = (
+    "run long, delivered_rows long, invalid_rows long, inserted_keys long, updated_keys long,"
+    " mart_rows long, mart_spend double, mart_conversions long"
+)
+
+
+def merge_deliveries(spark: SparkSession, deliveries: Iterable[dict], location: str) -> DataFrame:
+    """Merge deliveries one after the other into the current mart at ``location``.
+
+    Each delivery maps platforms to export rows. Returns one row per run: what was
+    delivered, what it changed, and the mart's totals after it.
+    """
+    log = []
+    for run, exports in enumerate(deliveries, 1):
+        counts = [df.agg(F.count("*").alias("n"), F.count_if(~has_required(p)).alias("invalid")) for p, df in exports.items()]
+        delivered = reduce(DataFrame.unionByName, counts).agg(F.sum("n"), F.sum("invalid")).first()
+        changes = sinks.merge_delivery(build_mart(exports, keep_exported_at=True), location)
+        totals = sinks.read_current_mart(spark, location).agg(
+            F.count("*"), F.coalesce(as_double(money_sum("spend")), F.lit(0.0)), F.coalesce(F.sum("conversions"), F.lit(0))
+        )
+        log.append((run, *delivered, changes["inserted_keys"], changes["updated_keys"], *totals.first()))
+    return spark.createDataFrame(log, DELIVERY_LOG)
+
+
+def load_csv_exports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Build the mart from the CSV exports in ``data_dir``, which lack ``exported_at``, and store it at ``location``.
+
+    Quoted fields may hold line breaks. A header that differs from the declared
+    columns, or a value that cannot be read as its type, stops the load.
+    """
+    location = location or run_folder(spark, "mart-from-csv")
+    exports = {
+        p: export_readers.read_export(spark, table_path(data_dir, table, "csv"), p, "csv", has_exported_at=False, line_breaks=True)
+        for p, table in EXPORT_TABLES.items()
+    }
+    sinks.write_mart(build_mart(exports), location)
+    return sinks.read_mart(spark, location)
+
+
 def export_unified_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish the mart as CSV under ``path`` and return the files read back with the mart's schema."""
     path = path or run_folder(spark, "mart-csv")

@@ -36,6 +36,11 @@ def check_ctr_consistency(spark: SparkSession, data_dir: str, location: str | No
     return quality.check_ctr_consistency(checked_mart(spark, load_exports(spark, data_dir), location))
 
 
+def audit_stored_mart(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Compare the mart stored at ``location`` row by row with the one that the exports give."""
+    return quality.audit_mart(load_mart(spark, data_dir), read_mart(spark, location))
+
+
 def check_source_ctr_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_source_ctr_drift(load_exports(spark, data_dir, ["google"])["google"])
 

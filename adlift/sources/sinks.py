@@ -5,12 +5,12 @@
   groups. Every write task holds rows of one export, so each task writes one
   file and the write needs no shuffle. A load is a build or one micro-batch of a
   stream; adding a load again replaces it, and a build replaces all loads.
-* The merged (current) mart is partitioned by merge, platform and ISO week. A
-  merge writes the weeks that incoming rows touch to folders of its own, then
-  commits them with one small file that says which merge holds each week. A
-  merge that stops before its commit changes nothing for readers, and the next
-  one writes over what it left. Replaced weeks stay on disk until someone
-  removes the folders that no commit names as a week's latest.
+* The merged (current) mart is partitioned by slot, platform and ISO week. A
+  merge writes each week that incoming rows touch to the one of two slots that
+  readers do not use, then commits all of them with one small file that says
+  which slot holds each week. A merge that stops before its commit changes
+  nothing for readers, and the next one writes over what it left. So however
+  many merges there are, a week is stored twice at most.
   Restatements and late rows reach back up to about 45 days, so a nightly
   merge touches some seven weeks whether the partitions are days or weeks;
   weeks give the same rewrite volume with a seventh of the folders and files.
@@ -31,6 +31,7 @@ from adlift.sources.schemas import (
     CURRENT_MART_COLUMNS,
     CURRENT_MART_SCHEMA,
     MART_COLUMNS,
+    MART_KEY,
     MART_SCHEMA,
 )
 
@@ -74,36 +75,36 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _live_weeks(spark: SparkSession, location: str) -> dict:
-    """For each stored (platform, week), the number of the merge that holds its rows: a few rows a week."""
+def _last_commit(spark: SparkSession, location: str) -> tuple[int, dict]:
+    """The number of the last merge, and the slot that holds each (platform, week): a few rows a week."""
     if not table_exists(spark, f"{location}/commits"):
-        return {}
-    commits = spark.read.schema("merge long, platform string, week date").json(f"{location}/commits/*")
-    live: dict = {}
-    for r in commits.collect():
-        live[(r["platform"], r["week"])] = max(r["merge"], live.get((r["platform"], r["week"]), 0))
-    return live
+        return 0, {}
+    commits = spark.read.schema("merge long, platform string, week date, slot int").json(f"{location}/commits/*").collect()
+    last = max((r["merge"] for r in commits), default=0)
+    return last, {(r["platform"], r["week"]): r["slot"] for r in commits if r["merge"] == last}
 
 
 def _read_weeks(spark: SparkSession, location: str, live: dict) -> DataFrame:
-    columns = CURRENT_MART_SCHEMA.fields + [T.StructField("week", T.DateType()), T.StructField("merge", T.LongType())]
+    columns = CURRENT_MART_SCHEMA.fields + [T.StructField("week", T.DateType()), T.StructField("slot", T.IntegerType())]
     if not live:
         return spark.createDataFrame([], T.StructType(columns[:-1]))
-    held = [f"{merge}|{platform}|{week.isoformat()}" for (platform, week), merge in live.items()]
-    place = F.concat_ws("|", F.col("merge").cast("string"), "platform", F.col("week").cast("string"))
-    folders = sorted({f"{location}/merges/merge={merge}" for merge in live.values()})
-    stored = spark.read.schema(T.StructType(columns)).option("basePath", f"{location}/merges").parquet(*folders)
-    return stored.where(place.isin(held)).drop("merge")
+    held = [f"{slot}|{platform}|{week.isoformat()}" for (platform, week), slot in live.items()]
+    place = F.concat_ws("|", F.col("slot").cast("string"), "platform", F.col("week").cast("string"))
+    stored = spark.read.schema(T.StructType(columns)).parquet(f"{location}/weeks")
+    return stored.where(place.isin(held)).drop("slot")
 
 
 def read_current_mart(spark: SparkSession, location: str) -> DataFrame:
-    """Read a stored merged mart, columns in order, ``exported_at`` last; empty before the first merge."""
-    return _read_weeks(spark, location, _live_weeks(spark, location)).select(*CURRENT_MART_COLUMNS)
+    """Read a stored merged mart, columns in order, ``exported_at`` last; empty before the first merge.
+
+    The rows stay readable during the next merge, but not beyond it: read again after merging.
+    """
+    return _read_weeks(spark, location, _last_commit(spark, location)[1]).select(*CURRENT_MART_COLUMNS)
 
 
 def read_current_weeks(spark: SparkSession, location: str, touched: list) -> DataFrame:
     """The stored current mart restricted to some (platform, week) partitions, with ``week``."""
-    live = _live_weeks(spark, location)
+    live = _last_commit(spark, location)[1]
     return _read_weeks(spark, location, {week: live[week] for week in touched if week in live})
 
 
@@ -136,7 +137,7 @@ def merge_into_mart(
     if not per_part:
         return read_current_mart(spark, location)
     sizes = {(r["platform"], r["week"]): r["n"] for r in per_part}
-    live = _live_weeks(spark, location)
+    number, live = _last_commit(spark, location)
     kept = _read_weeks(spark, location, {week: live[week] for week in sizes if week in live})
     for r in kept.groupBy("platform", "week").agg(F.count("*").alias("n")).collect():
         sizes[(r["platform"], r["week"])] += r["n"]
@@ -146,23 +147,44 @@ def merge_into_mart(
     week_files = in_week[F.concat_ws("|", F.col("platform"), F.col("week").cast("string"))]
     bucket = F.pmod(F.xxhash64("campaign_id", "ad_group_id"), week_files)
     merged = latest_per_key(rows).repartition("platform", "week", bucket)
-    number = 1 + max(live.values(), default=0)
+    slots = {week: 1 - live.get(week, 1) for week in sizes}
+    second = [f"{p}|{w.isoformat()}" for (p, w), slot in slots.items() if slot]
+    slot = F.concat_ws("|", F.col("platform"), F.col("week").cast("string")).isin(second).cast("int")
     (
-        merged.select(*CURRENT_MART_COLUMNS, "week")
-        .sortWithinPartitions("platform", "week", "date")
+        merged.select(*CURRENT_MART_COLUMNS, "week", slot.alias("slot"))
+        .sortWithinPartitions("slot", "platform", "week", "date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("platform", "week")
-        .parquet(f"{location}/merges/merge={number}")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slot", "platform", "week")
+        .parquet(f"{location}/weeks")
     )
-    commit_merge(spark, location, number, list(sizes))
+    commit_merge(spark, location, number + 1, live | slots)
     return read_current_mart(spark, location)
 
 
-def commit_merge(spark: SparkSession, location: str, number: int, weeks: list) -> None:
-    """Make a written merge the current content of its weeks."""
-    rows = spark.createDataFrame([(number, p, w) for p, w in weeks], "merge long, platform string, week date")
-    rows.coalesce(1).write.mode("overwrite").json(f"{location}/commits/{number}")
+def commit_merge(spark: SparkSession, location: str, number: int, slots: dict) -> None:
+    """Make the written slots the current content of their weeks; the commit before stays until the next."""
+    rows = [(number, p, w, slot) for (p, w), slot in slots.items()]
+    commit = spark.createDataFrame(rows, "merge long, platform string, week date, slot int")
+    commit.coalesce(1).write.mode("overwrite").json(f"{location}/commits/{number % 2}")
+
+
+def merge_delivery(incoming: DataFrame, location: str) -> dict:
+    """Merge rows into the stored current mart and count what that changed.
+
+    ``inserted_keys`` are ad-group days that the mart did not hold, ``updated_keys`` those
+    whose version was replaced by a later export. Both come from the touched weeks' keys
+    before and after, which stand side by side in the mart's two slots.
+    """
+    spark = incoming.sparkSession
+    weeks = incoming.select("platform", week_start("date").alias("week")).distinct().collect()
+    touched = [(r["platform"], r["week"]) for r in weeks]
+    before = read_current_weeks(spark, location, touched).select(*MART_KEY, F.col("exported_at").alias("old"), F.lit(None).cast("timestamp").alias("new"))
+    merge_into_mart(incoming, location)
+    after = read_current_weeks(spark, location, touched).select(*MART_KEY, F.lit(None).cast("timestamp").alias("old"), F.col("exported_at").alias("new"))
+    keys = before.union(after).groupBy(*MART_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    counts = keys.agg(F.count_if(F.col("old").isNull()).alias("inserted_keys"), F.count_if(F.col("new") > F.col("old")).alias("updated_keys"))
+    return counts.first().asDict()
 
 
 def export_csv(u: DataFrame, path: str) -> None:

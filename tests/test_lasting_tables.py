@@ -1,6 +1,7 @@
 """Stored tables keep their content across refused, stopped and repeated runs."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,38 @@ def test_merge_stopped_before_its_commit_changes_nothing(spark, make_exports, sc
     assert sorted(r["ad_group_id"] for r in merged.collect()) == ["a", "b"]
 
 
+def stored_bytes(folder):
+    return sum(p.stat().st_size for p in Path(folder).rglob("*") if p.is_file())
+
+
+def test_repeated_merges_do_not_grow_the_mart(spark, make_exports, scratch):
+    rows = [{"ad_set_id": str(i), "date": date(2026, 1, 1 + i % 28), "exported_at": datetime(2026, 2, 1, tzinfo=timezone.utc)} for i in range(300)]
+    sizes = []
+    for i in range(5):
+        changed = [r | {"spend": float(i), "exported_at": datetime(2026, 2, 1 + i, tzinfo=timezone.utc)} for r in rows[: 50 * i]]
+        merged = sinks.merge_into_mart(mart_rows(make_exports, *rows, *changed), scratch)
+        assert (merged.count(), merged.where(f"spend = {i}").count()) == (300, 50 * i)
+        sizes.append(stored_bytes(scratch))
+    assert max(sizes[1:]) < 1.2 * sizes[1] < 2.6 * sizes[0]
+
+
+def test_deliveries_report_new_and_replaced_keys(spark, make_exports, scratch):
+    def at(day):
+        return datetime(2026, 1, day, tzinfo=timezone.utc)
+
+    first = mart_rows(make_exports, {"ad_set_id": "a", "exported_at": at(7)}, {"ad_set_id": "b", "exported_at": at(7)})
+    second = mart_rows(
+        make_exports,
+        {"ad_set_id": "a", "exported_at": at(6)},  # older than what is stored
+        {"ad_set_id": "b", "exported_at": at(8)},  # equal figures, later export
+        {"ad_set_id": "c", "exported_at": at(8)},
+        {"ad_set_id": "c", "exported_at": at(9)},
+        {"ad_set_id": "a", "date": date(2026, 3, 2)},
+    )
+    changes = [sinks.merge_delivery(rows, scratch) for rows in (first, second, second, first.limit(0))]
+    assert [(c["inserted_keys"], c["updated_keys"]) for c in changes] == [(2, 0), (2, 1), (0, 0), (0, 0)]
+
+
 def test_rebuild_replaces_all_platforms_under_dynamic_overwrite(spark, make_exports, scratch):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

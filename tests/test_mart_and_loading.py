@@ -62,7 +62,7 @@ def test_merge_spreads_a_week_over_several_files_with_the_same_result(spark, mak
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert_same_rows(out, current_mart(make_exports(facebook=rows)).collect())
-    files = __import__("glob").glob(f"{scratch}/many/merges/merge=1/platform=facebook/week=*/*.parquet")
+    files = __import__("glob").glob(f"{scratch}/many/weeks/slot=0/platform=facebook/week=*/*.parquet")
     assert len(files) > 1
 
 
