@@ -14,7 +14,7 @@ from adlift.plans.common import EXPORT_TABLES, load_exports, table_path, with_ma
 from adlift.plans.refresh import run_nightly_refresh
 from adlift.session import run_folder
 from adlift.sources import exports as export_readers
-from adlift.sources import sinks, staging
+from adlift.sources import published_views, sinks, staging
 
 
 def read_facebook_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +103,12 @@ def export_unified_csv(spark: SparkSession, data_dir: str, path: str | None = No
     return sinks.read_csv_mart(spark, path)
 
 
-def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mart and the eleven analysis views for SQL users."""
-    return sinks.register_views(build_mart(load_exports(spark, data_dir)))
+def register_views(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the analysis views for SQL users over the mart stored at ``location``, or else one built for them."""
+    if not location:
+        location = run_folder(spark, "mart")
+        sinks.write_mart(build_mart(load_exports(spark, data_dir)), location)
+    return published_views.register_views(spark, location)
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

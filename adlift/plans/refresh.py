@@ -22,7 +22,7 @@ from adlift.plans.common import (
     load_scale_scenarios,
 )
 from adlift.session import materialize, run_concurrently
-from adlift.sources import sinks, staging
+from adlift.sources import published_views, sinks, staging
 
 
 def _record_count(stored: DataFrame, name: str, path: str, label: str) -> DataFrame:
@@ -82,7 +82,7 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFr
         name: (lambda df=df, path=check_paths[name]: df.write.mode("overwrite").parquet(path))
         for name, df in checks.items()
     }
-    tasks["views"] = lambda: sinks.register_views(mart)
+    tasks["views"] = lambda: published_views.register_views(spark, mart_path)
     tasks["dashboard"] = lambda: refresh_dashboard(spark, mart, f"{root}/dashboard")
     feeds = run_concurrently(tasks, workers=8)["dashboard"]
     written.update(check_paths)

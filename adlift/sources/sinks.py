@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from adlift.functions.dates import week_start
-from adlift.operators import views
 from adlift.operators.mart import latest_per_key
 from adlift.sources.exports import CSV_OPTIONS, read_csv_typed
 from adlift.sources.schemas import (
@@ -210,34 +209,3 @@ def write_json_feed(df: DataFrame, path: str) -> None:
 def read_json_feed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a JSON feed back with the schema and column order of ``like``."""
     return spark.read.schema(like.schema).json(path).select(*like.columns)
-
-
-# The analysis views published for SQL and BI users, and the job each returns.
-VIEW_QUERIES = (
-    ("v_daily_channel_summary", "daily_channel_summary"),
-    ("v_campaign_performance", "campaign_performance"),
-    ("v_platform_summary", "platform_summary"),
-    ("v_weekly_trend", "weekly_trend"),
-    ("v_tiktok_video_funnel", "video_funnel"),
-    ("v_campaign_quadrant", "campaign_quadrant"),
-    ("v_weekly_momentum", "weekly_momentum"),
-    ("v_day_of_week", "day_of_week"),
-    ("v_google_quality_score", "quality_score_impact"),
-    ("v_allocation_gap", "allocation_gap"),
-    ("v_halo_daily", "halo_daily"),
-)
-
-
-def register_views(u: DataFrame, name: str = "unified_ad_performance") -> DataFrame:
-    """Publish the mart and the eleven analysis views as temporary views.
-
-    Registering again replaces earlier definitions. Returns one row per view:
-    its name and the job whose rows it returns.
-    """
-    spark = u.sparkSession
-    u.createOrReplaceTempView(name)
-    for view_name, query in VIEW_QUERIES:
-        getattr(views, query)(u).createOrReplaceTempView(view_name)
-    published = {t.name for t in spark.catalog.listTables() if t.isTemporary}
-    rows = [(v, q) for v, q in VIEW_QUERIES if v in published]
-    return spark.createDataFrame(rows, "view_name string, query string")

@@ -5,9 +5,10 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from adlift.operators import quality
 from adlift.operators.mart import build_mart, current_mart
 from adlift.sources import exports as readers
-from adlift.sources import sinks, staging
+from adlift.sources import published_views, sinks, staging
 from adlift.sources.schemas import FACEBOOK_SCHEMA, MART_COLUMNS
 from tests.conftest import assert_same_rows
 
@@ -157,9 +158,10 @@ def test_mart_write_replaces_content_and_restores_column_order(spark, make_expor
     assert [r.platform for r in back.collect()] == ["google"]
 
 
-def test_register_views_publishes_eleven_selectable_views(spark, make_exports):
+def test_register_views_publishes_eleven_selectable_views(spark, make_exports, scratch):
     u = build_mart(make_exports(facebook=[{}], google=[{"campaign_name": "Brand_Core_Exact"}], tiktok=[{}]))
-    out = sinks.register_views(u).collect()
+    sinks.write_mart(u, scratch)
+    out = published_views.register_views(spark, scratch).collect()
     assert len(out) == 11
     for r in out:
         assert spark.sql(f"SELECT * FROM {r.view_name}").count() >= 0
@@ -197,3 +199,11 @@ def test_stored_mart_files_are_ordered_by_date(spark, data_root, scratch):
     for f in files:
         dates = pq.read_table(f, columns=["date"]).column(0).to_pylist()
         assert dates == sorted(dates)
+
+
+def test_audit_counts_copies_and_altered_rows(make_exports):
+    rows = [{"ad_set_id": "a"}, {"ad_set_id": "a"}, {"ad_set_id": "b", "reach": None}, {"ad_set_id": "c", "date": date(2026, 1, 6)}]
+    expected = build_mart(make_exports(facebook=rows))
+    stored = build_mart(make_exports(facebook=[rows[0], {"ad_set_id": "b", "reach": 0}, rows[3], {"date": date(2026, 1, 7)}]))
+    found = {r["date"].day: (r["missing_rows"], r["extra_rows"], r["expected_spend"], r["stored_spend"], r["ok"]) for r in quality.audit_mart(expected, stored).collect()}
+    assert found == {5: (2, 1, 30.0, 20.0, False), 6: (0, 0, 10.0, 10.0, True), 7: (0, 1, 0.0, 10.0, False)}
