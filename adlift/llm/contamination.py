@@ -24,6 +24,8 @@ PASSAGE = 240
 BENCHMARK_BYTES = 16 << 20
 # Characters of a text that are searched at once, so that a very long text needs little memory.
 CHUNK = 1 << 20
+# Pairs of a text's q-grams with their places in passages that are held at once.
+PAIRS = 1 << 21
 
 def banded_edits(passage: bytes, region: bytes, budget: int, band: int) -> int | None:
     """Fewest edits that turn the passage into some stretch of the region, or None beyond the budget.
@@ -106,6 +108,12 @@ class PassageIndex:
         known = self.keys[at] == grams[hits]
         hits, at = hits[known], at[known]
         times = self.count[at]
+        step = (len(text) - 2 * self.longest) // 2
+        if times.sum() > PAIRS and step > self.longest:
+            # A repetitive text matches repetitive passages everywhere; its halves are searched one by one.
+            yield from self._search(text[: step + 2 * self.longest])
+            yield from ((item, edits, step + start) for item, edits, start in self._search(text[step:]))
+            return
         posting = np.repeat(self.first[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
         owner = self.owner[posting]
         enough = np.bincount(owner, minlength=len(self.passages)) >= self.bounds

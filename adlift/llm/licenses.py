@@ -24,16 +24,19 @@ from adlift.llm.common import read_table
 # spaces). Phrases are regular expressions. A sentence has every identifier whose
 # phrase occurs, so a phrase leaves out what a more specific one covers.
 _SPDX = r"spdx-license-identifier (?:[a-z0-9.-]+ (?:or|and|with) )*"
+# Licences that have a tag of their own name.
+TAGGED = (
+    "MIT", "Apache-2.0", "BSD-4-Clause", "BSD-3-Clause", "BSD-2-Clause", "ISC", "AGPL-3.0", "LGPL-3.0", "LGPL-2.1", "GPL-3.0",
+    "GPL-2.0", "MPL-2.0", "EPL-2.0", "BSL-1.0", "Zlib", "CC-BY-NC-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0",
+    "CC-BY-SA-4.0", "CC-BY-SA-3.0", "CC-BY-4.0", "CC0-1.0", "Unlicense",
+)
 # A version belongs to the licence named last before it.
 _VERSION = r"\b(?:(?!licen[cs]e).)*\b(?:version|v) ?"
 SENTENCES = (
-    ("spdx-mit", rf"{_SPDX}mit\b"),
-    ("spdx-apache2", rf"{_SPDX}apache-2\.0\b"),
-    ("spdx-bsd3", rf"{_SPDX}bsd-3-clause\b"),
-    ("spdx-bsd2", rf"{_SPDX}bsd-2-clause\b"),
-    ("spdx-gpl3", rf"{_SPDX}gpl-3\.0\b"),
-    ("spdx-gpl2", rf"{_SPDX}gpl-2\.0\b"),
-    ("spdx-mpl2", rf"{_SPDX}mpl-2\.0\b"),
+    *((f"spdx-{name}", rf"{_SPDX}{name.lower()}\b") for name in TAGGED),
+    ("mit-short", r"\blicen[cs]ed?(?: under| is)?(?: the)? mit\b(?! licen[cs]e)"),
+    ("gpl3-short", r"\bgpl ?v ?3"),
+    ("gpl2-short", r"\bgpl ?v ?2"),
     ("agpl3", rf"gnu affero general public license{_VERSION}3"),
     ("lgpl3", rf"gnu lesser general public license{_VERSION}3"),
     ("lgpl21", rf"gnu lesser general public license{_VERSION}2\.1"),
@@ -89,28 +92,21 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd2-name", "bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("Apache-2.0", ("spdx-apache2",)),
     ("Apache-2.0", ("apache2",)),
-    ("MIT", ("spdx-mit",)),
     ("MIT", ("mit",)),
     ("ISC", ("isc-grant",)),
     ("ISC", ("isc",)),
-    ("BSD-3-Clause", ("spdx-bsd3",)),
     ("BSD-3-Clause", ("bsd3-name",)),
-    ("BSD-2-Clause", ("spdx-bsd2",)),
     ("BSD-2-Clause", ("bsd2-name",)),
     ("AGPL-3.0", ("agpl3",)),
     ("LGPL-3.0", ("lgpl3",)),
     ("LGPL-2.1", ("lgpl21",)),
     ("GPL-3.0", ("gpl3", "gpl-any")),
     ("GPL-3.0", ("gpl3",)),
-    ("GPL-3.0", ("spdx-gpl3",)),
     ("GPL-2.0", ("gpl2", "gpl-any")),
     ("GPL-2.0", ("gpl2",)),
-    ("GPL-2.0", ("spdx-gpl2",)),
     ("GPL", ("gpl-any",)),
     ("MPL-2.0", ("mpl2",)),
-    ("MPL-2.0", ("spdx-mpl2",)),
     ("EPL-2.0", ("epl2",)),
     ("BSL-1.0", ("boost1",)),
     ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd4",)),
@@ -123,17 +119,23 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
     ("Unlicense", ("unlicense",)),
     ("Public-Domain", ("public-domain",)),
+    ("MIT", ("mit-short",)),
+    ("GPL-3.0", ("gpl3-short",)),
+    ("GPL-2.0", ("gpl2-short",)),
+    *((name, (f"spdx-{name}",)) for name in TAGGED),
     ("Proprietary", ("reserved",)),
 )
+# A licence of this family makes the mention of the family alone superfluous.
+FAMILY = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
 
 # Every known sentence holds one of these strings, so other texts need no sentences.
 MARKERS = (
     "licens", "licenc", "permission", "redistribution", "copyright", "compliance", "advertising", "endorse",
     "applicable law", "cc0", "cc by", "cc-by", "creative commons", "attribution-", "public domain", "rights reserved",
-    "-clause",
+    "-clause", "gplv", "gpl v",
 )
 # Sentences also start where a line opens with the usual first word of a notice.
-OPENERS = r"licen[cs]ed|released|distributed|copyright|spdx|permission|redistribution|neither|all|this|the|you|unless"
+OPENERS = r"licen[cs]ed|released|distributed|copyright|spdx|permission|redistribution|neither|all rights|unless"
 
 
 def _has_marker(text: Column) -> Column:
@@ -144,7 +146,9 @@ def _has_marker(text: Column) -> Column:
 def _sentences(text: Column) -> Column:
     """Normalised sentences that hold a marker word; comment leaders and line wraps are removed."""
     plain = F.regexp_replace(text, r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+)[ \t]?", "")
-    cut = F.split(plain, rf"(?<!(?i:spdx-license-identifier)\s{{0,3}})[.;:!?]+(?=\s|$)|\n\s*\n|\n(?=\s*(?i:{OPENERS})\b)")
+    # A colon after the word licence, and a semicolon before the version, do not end a sentence.
+    stops = r"[.!?]+(?=\s|$)|;+(?=\s|$)(?!\s+either\s+version)|(?<!(?i:licen[cs]e|license-identifier)\s{0,3}):+(?=\s|$)"
+    cut = F.split(plain, rf"{stops}|\n\s*\n|\n(?=\s*(?i:{OPENERS})\b)")
     marked = F.filter(cut, _has_marker)
     return F.transform(marked, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.-]+", " ")))
 
@@ -173,7 +177,11 @@ def _apply_rules(identifiers: Column) -> Column:
             F.when(hit, F.array_append(state["found"], rule["name"])).otherwise(state["found"]).alias("found"),
         )
 
-    return F.array_distinct(F.aggregate(rules, start, step, lambda state: state["found"]))
+    def finish(state: Column) -> Column:
+        exact = F.arrays_overlap(state["found"], F.array(*map(F.lit, FAMILY)))
+        return F.when(exact, F.array_remove(state["found"], "GPL")).otherwise(state["found"])
+
+    return F.array_distinct(F.aggregate(rules, start, step, finish))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -22,6 +22,8 @@ from adlift.llm.common import read_table
 from adlift.session import materialize
 
 SHARD = 8192
+# Doublings of the largest component over which vectors share a shard.
+MAGNITUDE = 16
 DEGREE = 24
 ROUNDS = 3
 # Vectors compared with one another to begin the graph.
@@ -36,7 +38,8 @@ QUERIES = 4096
 
 def level(vectors: np.ndarray) -> np.ndarray:
     """The vectors with a component that makes them all as long as the longest, scaled to length 1."""
-    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
+    vectors = vectors / np.abs(vectors).max()
+    squares = (vectors**2).sum(axis=1)
     longest = squares.max()
     extra = np.sqrt(np.maximum(longest - squares, 0))
     return (np.column_stack([vectors, extra]) / np.sqrt(longest)).astype(np.float32)
@@ -121,12 +124,15 @@ def build_graph(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddin
     """Points (``shard``, ``at``, ``key``, ``vector``) and their graph (``shard``, ``at``, ``near``).
 
     Rows without a usable vector are left out, and so are further rows of a key.
-    Vectors of different lengths go to different shards.
+    Vectors of different lengths go to different shards, and so do vectors of very
+    different size, beside which others would look alike.
     """
     good = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
     good = good.where(F.col("key").isNotNull() & usable(F.col("vector")))
     shards = 1 + good.count() // SHARD
-    place = F.size("vector").cast("long") * (1 << 32) + F.pmod(F.xxhash64("key"), F.lit(shards))
+    size = F.log2(F.array_max(F.transform("vector", F.abs)))
+    magnitude = F.floor((size + 1100) / MAGNITUDE)
+    place = F.size("vector").cast("long") * (1 << 40) + magnitude * (1 << 32) + F.pmod(F.xxhash64("key"), F.lit(shards))
 
     def begin(table: pa.Table) -> pa.Table:
         table = table.sort_by("key")
@@ -188,7 +194,7 @@ def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, k: int
     """
     blocks = 1 + queries.count() // QUERIES
     block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
-    size = F.shiftright("shard", 32)
+    size = F.shiftright("shard", 40)
     queries = _apart(queries)
     shards = _apart(points.select("shard").distinct()).withColumn("size", size)
     asked = queries.select(size.alias("size"), block.alias("block"), "key", "vector").join(shards, "size").drop("size")
@@ -207,8 +213,9 @@ def search_graph(points: DataFrame, graph: DataFrame, queries: DataFrame, k: int
             names, asks = wanted["key"].to_numpy(), _matrix(wanted["vector"])
             for at in range(0, len(names), TOGETHER):
                 some = asks[at : at + TOGETHER]
-                lengths = np.linalg.norm(some, axis=1, keepdims=True)
-                met = walk(place, links, np.column_stack([some / lengths, np.zeros(len(some))]).astype(np.float32))
+                ways = some / np.abs(some).max(axis=1, keepdims=True)
+                ways /= np.linalg.norm(ways, axis=1, keepdims=True)
+                met = walk(place, links, np.column_stack([ways, np.zeros(len(some))]).astype(np.float32))
                 for name, ask, found in zip(names[at : at + TOGETHER].tolist(), some, met, strict=True):
                     found = found[(found >= 0)]
                     found = found[keys[found] != name]

@@ -173,14 +173,13 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of near duplicates: that with the smallest key, all columns as they are.
+def drop_near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """One row of each group of near duplicates, the first as stored, all columns as they are.
 
-    Of several rows with that key one stays. Rows with a NULL key always stay.
+    Rows are told apart by their place, not by a key: two different texts under one
+    key, or without any, both stay.
     """
-    groups = near_duplicates(docs, key, text)
-    surplus = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    repeated = docs.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key)
-    kept = docs.join(surplus, key, "left_anti")
-    once = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
-    return once.select(docs.columns)
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows, "_row", text)
+    first = groups.where(F.col("_row") == F.col("component_id")).select("_row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
