@@ -31,7 +31,6 @@ _WIDENING = {
     (T.ByteType(), T.LongType()),
     (T.FloatType(), T.DoubleType()),
     (T.IntegerType(), T.DoubleType()),
-    (T.LongType(), T.DoubleType()),
 }
 
 

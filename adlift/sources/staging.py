@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from adlift.operators.mart import has_required, invalid_rows
 from adlift.sources.schemas import LAYOUTS
+from adlift.sources.sinks import table_exists
 
 LOAD_REPORT_SCHEMA = T.StructType(
     [
@@ -43,18 +43,10 @@ def loadable_path(root: str, platform: str) -> str:
     return f"{root.rstrip('/')}/loadable_{platform}_ads"
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def create_staging_if_absent(spark: SparkSession, root: str, platform: str) -> None:
     """Create an empty staging table with the export's declared schema."""
     path = staging_path(root, platform)
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path):
         spark.createDataFrame([], LAYOUTS[platform].schema).write.mode("overwrite").parquet(path)
 
 

@@ -3,6 +3,10 @@
 ``STAGES`` lists the steps in order. Each is a function of the session, the
 documents that the step before kept, and the folder of tables; all but the last
 return documents with the columns they came with.
+
+Rows count one by one, so repeated rows are treated alike until one of them stays
+as a near duplicate. A NULL or empty text is in no known language and goes in the
+first step. An empty table gives no sequences.
 """
 
 from __future__ import annotations

@@ -96,6 +96,17 @@ def test_lossy_values_fail(spark, make_exports, scratch, column, value):
         exports.read_facebook_export(spark, f"{scratch}/x").collect()
 
 
+@pytest.mark.parametrize(("value", "fits"), [(2**53, True), (2**53 + 1, False)])
+def test_whole_numbers_beyond_a_double_fail(spark, make_exports, scratch, value, fits):
+    make_exports(facebook=[{}])["facebook"].withColumn("spend", F.lit(value).cast("long")).write.parquet(f"{scratch}/x")
+    read = exports.read_facebook_export(spark, f"{scratch}/x")
+    if fits:
+        assert read.first()["spend"] == value
+    else:
+        with pytest.raises(Exception, match="unreadable"):
+            read.collect()
+
+
 def test_stream_of_invalid_rows_gives_an_empty_table_and_missing_columns_fail(spark, make_exports, scratch):
     export = make_exports(facebook=[{"clicks": None}])["facebook"]
     export.write.parquet(f"{scratch}/in")
