@@ -67,3 +67,19 @@ def running_total(df: DataFrame, order: list, value: str, name: str = "before")
     summed = dealt.withColumn(name, inside).join(F.broadcast(totals), "_part")
     zero = F.lit(0).cast("decimal(1,0)")
     return summed.withColumn(name, F.coalesce(name, zero) + F.coalesce("_offset", zero)).drop("_part", "_offset")
+
+
+def running_least(df: DataFrame, order: list, value: str, name: str) -> DataFrame:
+    """Add ``name`` = the least ``value`` of the row and all rows that come earlier in ``order``.
+
+    ``order`` must be a total order. As with running totals, ranges are reduced on their own first.
+    """
+    dealt = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    dealt = materialize(dealt, "running-least")
+    upto = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per partition.
+    least = dealt.groupBy("_part").agg(F.min(value).alias("_least"))
+    earlier = F.min("_least").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    least = least.select("_part", earlier.alias("_earlier"))
+    inside = dealt.withColumn(name, F.min(value).over(upto)).join(F.broadcast(least), "_part")
+    return inside.withColumn(name, F.least(name, "_earlier")).drop("_part", "_earlier")

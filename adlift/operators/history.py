@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adlift.functions.dates import utc_date, week_start
 from adlift.functions.metrics import as_double, money, ratio
 from adlift.operators.planning import CAMPAIGN
-from adlift.sources.schemas import MART_KEY
+from adlift.sources.schemas import MART_COLUMNS, MART_KEY
 
 
 def version_changes(rows: DataFrame) -> DataFrame:
@@ -75,3 +75,25 @@ def overspend_alerts(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
+def number_versions(rows: DataFrame) -> DataFrame:
+    """Every version of each ad-group day, numbered from the earliest, and when it was current.
+
+    ``rows`` are mart rows with ``exported_at``. Copies are collapsed inside each task
+    first, so a window holds one ad-group day's versions, one row each. ``valid_to`` is NULL for the latest.
+    """
+    copies = Window.partitionBy(*MART_KEY, "exported_at").orderBy(F.lit(1))
+    versions = rows.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    by_export = Window.partitionBy(*MART_KEY).orderBy("exported_at")
+    return versions.select(
+        *MART_COLUMNS,
+        F.row_number().over(by_export).cast("long").alias("version"),
+        F.col("exported_at").alias("valid_from"),
+        F.lead("exported_at").over(by_export).alias("valid_to"),
+    )
+
+
+def mart_as_of(history: DataFrame, instant) -> DataFrame:
+    """The merged mart as it stood at an instant, from the numbered versions."""
+    at = F.lit(instant).cast("timestamp")
+    current = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.where(current).select(*MART_COLUMNS, F.col("valid_from").alias("exported_at"))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from adlift.functions.dates import week_start
+from adlift.operators.history import number_versions
 from adlift.operators.mart import latest_per_key
 from adlift.sources.exports import CSV_OPTIONS, read_csv_typed
 from adlift.sources.schemas import (
@@ -186,6 +187,27 @@ def merge_delivery(incoming: DataFrame, location: str) -> dict:
     return counts.first().asDict()
 
 
+def add_to_history(rows: DataFrame, location: str, load: str) -> None:
+    """Add rows (mart columns plus ``exported_at``) to the stored history as one named load.
+
+    Nothing stored is read or rewritten, whatever dates and exports the rows are of; the
+    same load added again replaces itself.
+    """
+    (
+        rows.select(*CURRENT_MART_COLUMNS, F.lit(load).alias("load"))
+        .sortWithinPartitions("platform", "load", "date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("platform", "load")
+        .parquet(location)
+    )
+
+
+def read_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each ad-group day in the stored history, numbered, with the time it was current."""
+    return number_versions(spark.read.schema(CURRENT_MART_SCHEMA).parquet(location))
+
+
 def export_csv(u: DataFrame, path: str) -> None:
     """Write the mart as UTF-8 CSV with one header line, replacing the folder's content.
 

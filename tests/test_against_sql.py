@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adlift.plans import dashboard, insights, loading, planning, quality, streaming, views
+from adlift.plans import dashboard, diagnosis, insights, loading, planning, quality, streaming, views
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = {
@@ -80,6 +80,10 @@ CASES = {
         streaming.stream_daily_channel_summary,
         streaming.STREAM_DAILY_CHANNEL_SUMMARY_SQL,
     ),
+    "cpa_change_drivers": (diagnosis.cpa_change_drivers, diagnosis.CPA_CHANGE_DRIVERS_SQL),
+    "budget_test_readout": (diagnosis.budget_test_readout, diagnosis.BUDGET_TEST_READOUT_SQL),
+    "missing_export_days": (diagnosis.missing_export_days, diagnosis.MISSING_EXPORT_DAYS_SQL),
+    "mart_history": (diagnosis.mart_history, diagnosis.MART_HISTORY_SQL),
     "campaign_pacing": (planning.campaign_pacing, planning.CAMPAIGN_PACING_SQL),
     "optimal_budget_plan": (planning.optimal_budget_plan, planning.OPTIMAL_BUDGET_PLAN_SQL),
     "campaign_anomalies": (planning.campaign_anomalies, planning.CAMPAIGN_ANOMALIES_SQL),
