@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,22 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/adlift/{name}-{uuid.uuid4().hex[:12]}"
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Where this process wrote the tables of its steps.
+_written: WeakKeyDictionary = WeakKeyDictionary()
+
+
+@contextmanager
+def removing_shuffles(spark: SparkSession):
+    """Have Spark remove the shuffle files of each action inside as soon as it ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -39,7 +57,19 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables) -> None:
+    """Remove tables returned by ``materialize`` once everything made from them is written."""
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def run_concurrently(tasks: dict, workers: int = 4) -> dict:
