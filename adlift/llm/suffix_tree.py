@@ -18,16 +18,13 @@ bit filter of fixed size that spares most sequences without a value the join.
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlift.llm.common import in_fold, read_table
-from adlift.session import materialize
+from adlift.session import discard, materialize, removing_shuffles
 
 # Least count of a context, and of a context with its next word, that can have a state.
 MIN_COUNT = 4
@@ -37,36 +34,76 @@ RATIO = 1.25
 CHI_SQUARED = 10.8
 # Weight, in tokens, of the shorter context's prediction.
 SMOOTHING = 5.0
-# The end of a text is a token.
-END = b""
-# Sequences that make up at least this share of all tokens are looked up without a join.
-HOT_SHARE = 2e-5
+# Sequences that make up at least this share of all tokens are looked up without a join: a million at most of each length.
+HOT_SHARE = 1e-6
 FILTER_BITS = 1 << 27
 # Texts handled together, and sequences that a counting task holds before it emits them.
 GROUP = 256
-HELD = 1_500_000
+HELD = 4_000_000
+
+# What each byte adds to the key of its word: a random odd number, one for both cases of A to Z, 0 for white space.
+_LETTERS = np.random.default_rng(42).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_LETTERS[ord("A") : ord("Z") + 1] = _LETTERS[ord("a") : ord("z") + 1]
+_LETTERS[list(b" \t\n\v\f\r")] = 0
+# The weight of a byte is this to the power of its place; the second number undoes one place.
+_PLACE = 0xD6E8FEB86659FD93
+_BACK = pow(_PLACE, -1, 1 << 64)
+_powers: dict[int, np.ndarray] = {}
+# The end of a text is a token of its own.
+END_KEY = np.uint64(0x632BE59BD9B4E019)
+
+
+def _powers_of(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers modulo 2**64, kept for the next block of texts."""
+    if n > len(_powers.get(base, ())):
+        factors = np.full(n + n // 4, base, np.uint64)
+        factors[0] = 1
+        _powers[base] = np.multiply.accumulate(factors)
+    return _powers[base][:n]
 
 
-def words(text: str | None) -> list[bytes]:
-    """A text's words in UTF-8: A to Z lower-cased, cut at ASCII white space."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return keys ^ keys >> np.uint64(29)
 
 
-def sequence_keys(texts: list[list[bytes]], longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys of the texts' words, each text closed by the end, and how many each text has.
+
+    A word is a run of bytes without ASCII white space, A to Z lower-cased; its key is a
+    polynomial of its bytes. All words of all texts are summed at once.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    letters = _LETTERS[data]
+    inside = letters != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = bounds[:-1][bounds[:-1] < len(data)]
+    begins[first] = inside[first]
+    begins = np.flatnonzero(begins)
+    keys = begins.astype(np.uint64)
+    if len(begins):
+        letters *= _powers_of(_PLACE, len(data))
+        keys = _mixed(np.add.reduceat(letters, begins) * _powers_of(_BACK, len(data))[begins])
+    ends = np.searchsorted(begins, bounds[1:])
+    return np.insert(keys, ends, END_KEY), np.diff(ends, prepend=0) + 1
+
+
+def sequence_keys(texts: pa.Array, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Where each text starts, and for one word, two words, ... the 64-bit keys of the sequences ending at each token.
 
-    Each text is closed by the end. The key is 0 where a sequence would begin before its text.
+    The key is 0 where a sequence would begin before its text.
     """
-    lengths = np.array([len(t) + 1 for t in texts], np.int64)
+    one, lengths = word_keys(texts)
     starts = np.cumsum(lengths) - lengths
-    closed = chain.from_iterable((*t, END) for t in texts)
-    one = np.fromiter(map(xxhash.xxh64_intdigest, closed), np.uint64, int(lengths.sum()))
     place = np.arange(len(one)) - np.repeat(starts, lengths)
     keys = [one]
     for n in range(1, longest):
-        mixed = np.concatenate([one[:1], keys[-1][:-1]]) * np.uint64(0x9E3779B97F4A7C15) + one
-        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-        keys.append(np.where(place >= n, mixed ^ mixed >> np.uint64(29), np.uint64(0)))
+        longer = _mixed(np.concatenate([one[:1], keys[-1][:-1]]) * np.uint64(0x9E3779B97F4A7C15) + one)
+        keys.append(np.where(place >= n, longer, np.uint64(0)))
     return starts, [k.view(np.int64) for k in keys]
 
 
@@ -95,26 +132,30 @@ class SuffixTree:
         self.values = np.stack([hot[c].to_numpy()[order] for c in ("known", "base", "gain")]) if len(order) else np.zeros((3, 0))
 
 
-def _count(texts: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
+def _count(texts: DataFrame, length: int, *filters: np.ndarray, by_key: bool = False) -> DataFrame:
     """Counts ``n`` of the sequences of a length, with the keys of all but the last and all but the first word.
 
-    Sequences of which one of these two is surely not frequent are left out.
+    ``filters`` hold the frequent sequences one word shorter and, if known, of this length; sequences
+    that are surely not frequent are left out. ``by_key`` counts the keys alone.
     """
-    names = ["key", "context", "ending", "n"]
+    names = ["key", "n"] if by_key else ["key", "context", "ending", "n"]
 
     def run(batches):
         parts, held = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP):
-                _, keys = sequence_keys([words(t.as_py()) for t in batch.column(0).slice(at, GROUP)], length)
+                _, keys = sequence_keys(batch.column(0).slice(at, GROUP), length)
                 if length == 1:
-                    found = np.stack([keys[0]] * 3)
+                    found = keys[0][None]
                 else:
-                    shorter = keys[-2]
-                    found = np.stack([keys[-1][1:], shorter[:-1], shorter[1:]])
-                    found = found[:, (found[0] != 0) & may_hold(frequent, found[1]) & may_hold(frequent, found[2])]
+                    shorter = may_hold(filters[0], keys[-2])
+                    wanted = (keys[-1][1:] != 0) & shorter[:-1] & shorter[1:]
+                    for exact in filters[1:]:
+                        wanted &= may_hold(exact, keys[-1][1:])
+                    wanted = np.flatnonzero(wanted)
+                    found = np.stack([keys[-1][wanted + 1], *(() if by_key else (keys[-2][wanted], keys[-2][wanted + 1]))])
                 parts.append(found)
-                held += found.shape[1]
+                held += found.size
                 if held > HELD:
                     yield emit(parts)
                     parts, held = [], 0
@@ -123,11 +164,15 @@ def _count(texts: DataFrame, length: int, frequent: np.ndarray | None = None) ->
 
     def emit(parts: list) -> pa.RecordBatch:
         rows = np.concatenate(parts, axis=1)
-        _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(a) for a in (*rows[:, first], n)], names=names)
+        if len(rows) == 1:
+            columns = np.unique(rows[0], return_counts=True)
+        else:
+            _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
+            columns = (*rows[:, first], n)
+        return pa.RecordBatch.from_arrays([pa.array(a) for a in columns], names=names)
 
-    counted = texts.mapInArrow(run, "key long, context long, ending long, n long").groupBy("key")
-    return counted.agg(F.first("context").alias("context"), F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    counted = texts.mapInArrow(run, ", ".join(f"{c} long" for c in names)).groupBy("key")
+    return counted.agg(*(F.first(c).alias(c) for c in names[1:-1]), F.sum("n").alias("n"))
 
 
 def _add_level(followers: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,7 +199,9 @@ def _add_level(followers: DataFrame, shorter: DataFrame) -> tuple[DataFrame, Dat
     named = judged.join(states.select(F.col("key").alias("context"), "rest"), "context", "left")
     passed_on = F.col("before") + F.coalesce("rest", F.lit(0.0))
     logp = F.coalesce(F.log10("share"), passed_on)
-    return materialize(named.select("key", "n", logp.alias("logp"), (logp - passed_on).alias("own")), "predictions"), states
+    predictions = materialize(named.select("key", "n", logp.alias("logp"), (logp - passed_on).alias("own")), "predictions")
+    discard(judged)
+    return predictions, states
 
 
 def train_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
@@ -166,7 +213,12 @@ def train_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     leaves to the shorter context for the next word). NULL texts count as empty
     ones; without any text the root knows no word.
     """
-    counts = materialize(_count(texts, 1).select("key", "n"), "word-counts")
+    with removing_shuffles(texts.sparkSession):
+        return _train(texts)
+
+
+def _train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
+    counts = materialize(_count(texts, 1, by_key=True), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + 0.1 * (distinct + 1)
     columns = ("known", "base", "own", "rest")
@@ -176,11 +228,18 @@ def train_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
 
     every = valued(counts, known=F.lit(1.0), base=F.log10((F.col("n") + 0.1) / 0.1))
     shorter = counts.where(F.col("n") >= MIN_COUNT).withColumn("logp", F.log10((F.col("n") + 0.1) / total))
+    steps = [counts]
     for length in range(2, MAX_CONTEXT + 2):
-        followers = _count(texts, length, key_filter(shorter)).where(F.col("n") >= MIN_COUNT)
+        filters = [key_filter(shorter)]
+        if length == 2:
+            # Most pairs of frequent words are rare, so pairs are counted by key alone first.
+            filters.append(key_filter(_count(texts, length, *filters, by_key=True).where(F.col("n") >= MIN_COUNT)))
+        followers = _count(texts, length, *filters).where(F.col("n") >= MIN_COUNT)
         shorter, states = _add_level(followers, shorter)
+        steps += [shorter, states]
         every = every.unionByName(valued(shorter.where("own <> 0"), own=F.col("own"))).unionByName(valued(states, rest=F.col("rest")))
     table = materialize(every.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in columns)), "sequence-values")
+    discard(*steps)
     hot = table.where(F.col("n") >= max(1.0, tokens * HOT_SHARE)).select("key", "known", "base", (F.col("own") + F.col("rest")).alias("gain")).toArrow()
     return SuffixTree(tokens, total, key_filter(table), hot), table
 
@@ -202,7 +261,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, values: DataFrame, key: str =
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP):
                 part = batch.slice(at, GROUP)
-                starts, keys = sequence_keys([words(t.as_py()) for t in part.column(1)], MAX_CONTEXT + 1)
+                starts, keys = sequence_keys(part.column(1), MAX_CONTEXT + 1)
                 sums, others, owner = np.zeros((3, len(starts))), [], []
                 lengths = np.diff(np.append(starts, len(keys[0])))
                 text_of = np.repeat(np.arange(len(starts)), lengths)
@@ -227,6 +286,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, values: DataFrame, key: str =
     asked = scored.select("row", F.explode("others").alias("key"))
     joined = asked.join(values.select("key", "known", "base", (F.col("own") + F.col("rest")).alias("gain")), "key")
     looked_up = joined.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "gain")))
+    with removing_shuffles(docs.sparkSession):
+        looked_up = materialize(looked_up, "looked-up")
     both = scored.drop("others").join(looked_up, "row", "left")
     known, base, gain = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("known", "base", "gain"))
     base = base + F.col("n_tokens") * float(np.log10(0.1 / tree.total))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -182,20 +183,31 @@ def test_suffix_tree_base_is_word_frequency_and_repeats_score_higher(spark):
     assert all(got[i]["score"] > 0.5 * got[i]["base_score"] for i in range(50, 60))
 
 
+def test_word_keys_tell_words_apart_and_nothing_else():
+    texts = [None, "", " \t", "Ab\x0bcd", "ab", "cd ab", "é É ba", "x" * 70_000, "ab\u00a0cd", "\x1fab ab\x00", "ab"]
+    # ASCII white space alone parts words, and A to Z alone are lower-cased.
+    plain = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    for part in (slice(0, None), slice(3, 8)):
+        keys, lengths = suffix_tree.word_keys(pa.array(texts, pa.string())[part])
+        found = [w for t in plain[part] for w in t]
+        assert list(lengths) == [len(t) for t in plain[part]] and len(keys) == len(found)
+        assert len({*zip(keys.tolist(), found)}) == len({*keys.tolist()}) == len({*found})
+
+
 def test_suffix_tree_predictions_sum_to_one(spark):
     rows = [(i, sentence(i % 5, 12)) for i in range(40)]
     taught = docs_of(spark, rows)
     tree, values = suffix_tree.train_suffix_tree(taught.select("text"))
     value = {r["key"]: r for r in values.collect()}
-    known = sorted({w for _, t in rows for w in suffix_tree.words(t)})
+    known = sorted({w for _, t in rows for w in t.lower().split()})
     unseen = math.log10(0.1 / tree.total)
 
     def row(*sequence):
-        """The value of the last word after the ones before it; END closes any text."""
-        _, keys = suffix_tree.sequence_keys([[w for w in sequence if w]], 2)
+        """The value of the last word after the ones before it; an empty one is the end that closes any text."""
+        _, keys = suffix_tree.sequence_keys(pa.array([" ".join(w for w in sequence if w)]), 2)
         return value.get(int(keys[len(sequence) - 1][len(sequence) - 1]))
 
-    root = {w: 10 ** (row(w)["base"] + unseen) for w in (*known, suffix_tree.END)}
+    root = {w: 10 ** (row(w)["base"] + unseen) for w in (*known, "")}
     assert sum(row(w)["rest"] != 0 for w in known) > 10
     for context in known:
         rest = 10 ** row(context)["rest"]
