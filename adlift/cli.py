@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlift.plans import dashboard, insights, loading, planning, quality, streaming, views
+from adlift.plans import dashboard, diagnosis, insights, loading, planning, quality, streaming, views
 from adlift.plans.common import EXPORT_FORMAT, EXPORT_HAS_EXPORTED_AT, EXPORT_LINE_BREAKS
 
-MODULES = (loading, quality, views, dashboard, insights, planning, streaming)
+MODULES = (loading, quality, views, dashboard, insights, planning, diagnosis, streaming)
 
 
 def jobs() -> dict:

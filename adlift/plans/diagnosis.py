@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlift.operators import diagnosis
@@ -32,10 +34,14 @@ def missing_export_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store every version of the exports' ad-group days, one load a platform, and return the history."""
+    """Add the exports to the stored history of all versions and return it.
+
+    Each run is a load of its own, so earlier exports stay; rows that are already stored change nothing.
+    """
+    load = uuid.uuid4().hex
     location = location or f"{run_folder(spark, 'mart-history')}/versions"
     for platform, export in load_exports(spark, data_dir).items():
-        add_to_history(build_mart({platform: export}, keep_exported_at=True), location, "exports")
+        add_to_history(build_mart({platform: export}, keep_exported_at=True), location, load)
     return read_history(spark, location)
 
 

@@ -1,6 +1,7 @@
 """Verdicts on ad groups, missing days and the stored history, on small made-up exports."""
 
 import math
+import os
 import random
 from datetime import date, datetime, timezone
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adlift.operators import diagnosis, history
 from adlift.operators.mart import build_mart, latest_per_key
+from adlift.plans import diagnosis as jobs
 from adlift.sources.schemas import CURRENT_MART_COLUMNS
 from adlift.sources.sinks import add_to_history, read_history
 from tests.conftest import assert_same_rows
@@ -90,6 +92,19 @@ def test_history_takes_late_loads_and_gives_past_marts(make_exports, scratch, sp
         assert_same_rows(history.mart_as_of(stored, instant).collect(), then.collect())
 
 
+def test_stored_history_keeps_earlier_exports(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    every = jobs.mart_history(spark, data, f"{scratch}/whole").collect()
+    for p in ("facebook", "google", "tiktok"):
+        late = F.col("exported_at") >= "2026-02-01"
+        export = spark.read.parquet(f"{data}/{p}_ads.parquet")
+        export.where(late).write.parquet(f"{scratch}/late/{p}_ads.parquet")
+        export.where(~late).write.parquet(f"{scratch}/early/{p}_ads.parquet")
+    for part in ("late", "early", "early"):
+        grown = jobs.mart_history(spark, f"{scratch}/{part}", f"{scratch}/grown")
+    assert_same_rows(grown.collect(), every)
+
+
 def test_empty_exports_give_no_rows(make_exports):
     exports = make_exports(facebook=[])
     u = build_mart(exports)
