@@ -120,6 +120,14 @@ def build_mart(exports: dict, keep_exported_at: bool = False) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def many_repeats(*keys: str) -> Column:
+    """Aggregate: whether more than about a third of the rows repeat the keys of others.
+
+    Such rows are worth collapsing inside each task before they move; otherwise that only adds a sort and a shuffle.
+    """
+    return F.count("*") > 1.5 * F.approx_count_distinct(F.xxhash64(*keys))
+
+
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """Keep one row per (platform, date, campaign_id, ad_group_id): the latest export.
 

@@ -18,14 +18,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from adlift.functions.dates import week_start
 from adlift.operators.history import number_versions
-from adlift.operators.mart import latest_per_key
+from adlift.operators.mart import latest_per_key, many_repeats, row_ratios, with_row_metrics
 from adlift.sources.exports import CSV_OPTIONS, read_csv_typed
 from adlift.sources.schemas import (
     CURRENT_MART_COLUMNS,
@@ -85,7 +85,9 @@ def _last_commit(spark: SparkSession, location: str) -> tuple[int, dict]:
 
 
 def _read_weeks(spark: SparkSession, location: str, live: dict) -> DataFrame:
-    columns = CURRENT_MART_SCHEMA.fields + [T.StructField("week", T.DateType()), T.StructField("slot", T.IntegerType())]
+    # ``merged_in`` is the number of the merge that brought the row.
+    added = [("merged_in", T.LongType()), ("week", T.DateType()), ("slot", T.IntegerType())]
+    columns = CURRENT_MART_SCHEMA.fields + [T.StructField(*column) for column in added]
     if not live:
         return spark.createDataFrame([], T.StructType(columns[:-1]))
     held = [f"{slot}|{platform}|{week.isoformat()}" for (platform, week), slot in live.items()]
@@ -103,13 +105,13 @@ def read_current_mart(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_current_weeks(spark: SparkSession, location: str, touched: list) -> DataFrame:
-    """The stored current mart restricted to some (platform, week) partitions, with ``week``."""
+    """The stored current mart restricted to some (platform, week) partitions, with ``merged_in`` and ``week``."""
     live = _last_commit(spark, location)[1]
     return _read_weeks(spark, location, {week: live[week] for week in touched if week in live})
 
 
-# Rows per merged-mart file: about a gigabyte of compressed Parquet.
-ROWS_PER_FILE = 20_000_000
+# Rows per merged-mart file: as many as one task sorts in memory.
+ROWS_PER_FILE = 1_000_000
 
 
 def merge_into_mart(
@@ -124,35 +126,33 @@ def merge_into_mart(
 
     Only the (platform, week) partitions that incoming rows touch are read
     (pruned at planning time) and written anew. The list of touched partitions is
-    bounded by the calendar, not by the data. The latest row per key is
-    chosen first, with copies collapsed inside each task before the shuffle;
-    the surviving rows are then clustered by (platform, week, ad-group
-    bucket), so each touched week is written as ``files_per_week`` files, by
-    default enough for ``rows_per_file`` rows per file, and no task holds a
-    whole week.
+    bounded by the calendar, not by the data. Rows move once, without their
+    ratios: to the task that writes their file, which picks the latest row per
+    key, recomputes the ratios and writes in the order it sorted them. A week has
+    ``files_per_week`` files, by default enough for ``rows_per_file`` rows per
+    file, and no task holds many more. Where many incoming rows are repeats, they
+    are first collapsed inside each task.
     """
     spark = incoming.sparkSession
     rows = incoming.select(*CURRENT_MART_COLUMNS).withColumn("week", week_start("date"))
-    per_part = rows.groupBy("platform", "week").agg(F.count("*").alias("n")).collect()
+    per_part = rows.groupBy("platform", "week").agg(F.count("*").alias("n"), many_repeats(*MART_KEY).alias("repeats")).collect()
     if not per_part:
         return read_current_mart(spark, location)
+    if any(r["repeats"] for r in per_part):
+        rows = latest_per_key(rows)
     sizes = {(r["platform"], r["week"]): r["n"] for r in per_part}
     number, live = _last_commit(spark, location)
     kept = _read_weeks(spark, location, {week: live[week] for week in sizes if week in live})
     for r in kept.groupBy("platform", "week").agg(F.count("*").alias("n")).collect():
         sizes[(r["platform"], r["week"])] += r["n"]
-    rows = kept.select(*CURRENT_MART_COLUMNS, "week").unionByName(rows)
-    files = {f"{p}|{w.isoformat()}": files_per_week or -(-n // rows_per_file) for (p, w), n in sizes.items()}
-    in_week = F.create_map(*(F.lit(x) for pair in files.items() for x in pair))
-    week_files = in_week[F.concat_ws("|", F.col("platform"), F.col("week").cast("string"))]
-    bucket = F.pmod(F.xxhash64("campaign_id", "ad_group_id"), week_files)
-    merged = latest_per_key(rows).repartition("platform", "week", bucket)
+    rows = kept.unionByName(rows.withColumn("merged_in", F.lit(number + 1).cast("long")))
+    place = F.concat_ws("|", F.col("platform"), F.col("week").cast("string"))
+    tasks, task = _writing_tasks(sizes, files_per_week, rows_per_file, spark.sparkContext.defaultParallelism)
     slots = {week: 1 - live.get(week, 1) for week in sizes}
     second = [f"{p}|{w.isoformat()}" for (p, w), slot in slots.items() if slot]
-    slot = F.concat_ws("|", F.col("platform"), F.col("week").cast("string")).isin(second).cast("int")
+    slot = place.isin(second).cast("int")
     (
-        merged.select(*CURRENT_MART_COLUMNS, "week", slot.alias("slot"))
-        .sortWithinPartitions("slot", "platform", "week", "date")
+        latest_in_file_order(rows, tasks, task, slot)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("slot", "platform", "week")
@@ -162,6 +162,32 @@ def merge_into_mart(
     return read_current_mart(spark, location)
 
 
+def latest_in_file_order(rows: DataFrame, tasks: int, task: Column, slot: Column) -> DataFrame:
+    """The latest row per key, in the task that writes its file and in the order of the merged mart's files.
+
+    ``task`` and ``slot`` must follow from a row's key. Named in the window, they
+    spare a second shuffle and a second sort.
+    """
+    dealt = rows.withColumn("task", task).drop("week", *row_ratios()).repartitionById(tasks, "task")
+    dealt = dealt.withColumn("week", week_start("date")).withColumn("slot", slot)
+    versions = Window.partitionBy("slot", "platform", "week", "date", "campaign_id", "ad_group_id", "task")
+    latest = F.row_number().over(versions.orderBy(F.col("exported_at").desc(), "merged_in"))
+    merged = with_row_metrics(dealt.withColumn("_rank", latest).where(F.col("_rank") == 1))
+    return merged.select(*CURRENT_MART_COLUMNS, "merged_in", "week", "slot").sortWithinPartitions("slot", "platform", "week", "date")
+
+
+def _writing_tasks(sizes: dict, files_per_week: int | None, rows_per_file: int, cores: int) -> tuple[int, Column]:
+    """How many tasks write the weeks, and which of them gets a row; small weeks share a task, large ones take several."""
+    per_task = max(1, min(rows_per_file, sum(sizes.values()) // cores))
+    before, tasks, weeks = 0, 0, []
+    for (platform, week), n in sizes.items():
+        first, files = before // per_task, files_per_week or -(-n // rows_per_file)
+        weeks += [F.lit(f"{platform}|{week.isoformat()}"), F.struct(F.lit(first).alias("first"), F.lit(files).alias("files"))]
+        before, tasks = before + n, max(tasks, first + files)
+    week = F.create_map(*weeks)[F.concat_ws("|", F.col("platform"), F.col("week").cast("string"))]
+    return tasks, (week["first"] + F.pmod(F.xxhash64("campaign_id", "ad_group_id"), week["files"])).cast("int")
+
+
 def commit_merge(spark: SparkSession, location: str, number: int, slots: dict) -> None:
     """Make the written slots the current content of their weeks; the commit before stays until the next."""
     rows = [(number, p, w, slot) for (p, w), slot in slots.items()]
@@ -173,18 +199,16 @@ def merge_delivery(incoming: DataFrame, location: str) -> dict:
     """Merge rows into the stored current mart and count what that changed.
 
     ``inserted_keys`` are ad-group days that the mart did not hold, ``updated_keys`` those
-    whose version was replaced by a later export. Both come from the touched weeks' keys
-    before and after, which stand side by side in the mart's two slots.
+    whose version was replaced by a later export. A merge removes no key and notes its number
+    in the rows it brings, so counting rows before and after tells both.
     """
     spark = incoming.sparkSession
-    weeks = incoming.select("platform", week_start("date").alias("week")).distinct().collect()
-    touched = [(r["platform"], r["week"]) for r in weeks]
-    before = read_current_weeks(spark, location, touched).select(*MART_KEY, F.col("exported_at").alias("old"), F.lit(None).cast("timestamp").alias("new"))
+    number, live = _last_commit(spark, location)
+    held = _read_weeks(spark, location, live).count()
     merge_into_mart(incoming, location)
-    after = read_current_weeks(spark, location, touched).select(*MART_KEY, F.lit(None).cast("timestamp").alias("old"), F.col("exported_at").alias("new"))
-    keys = before.union(after).groupBy(*MART_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    counts = keys.agg(F.count_if(F.col("old").isNull()).alias("inserted_keys"), F.count_if(F.col("new") > F.col("old")).alias("updated_keys"))
-    return counts.first().asDict()
+    stored = _read_weeks(spark, location, _last_commit(spark, location)[1])
+    rows, brought = stored.agg(F.count("*"), F.count_if(F.col("merged_in") > number)).first()
+    return {"inserted_keys": rows - held, "updated_keys": brought - (rows - held)}
 
 
 def add_to_history(rows: DataFrame, location: str, load: str) -> None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlift.operators import quality
+from adlift.operators.history import number_versions
 from adlift.operators.mart import build_mart, current_mart
 from adlift.sources import exports as readers
 from adlift.sources import published_views, sinks, staging
@@ -67,6 +68,13 @@ def test_merge_spreads_a_week_over_several_files_with_the_same_result(spark, mak
     assert len(files) > 1
 
 
+def test_merge_and_history_of_mostly_repeated_rows(spark, make_exports, scratch):
+    rows = [{"spend": 5.0, "exported_at": ts(6)}, {"spend": 7.0, "exported_at": ts(9)}, {"ad_set_id": "g2"}]
+    inc = build_mart(make_exports(facebook=rows * 9), keep_exported_at=True)
+    assert_same_rows(sinks.merge_into_mart(inc, scratch).collect(), current_mart(make_exports(facebook=rows)).collect())
+    assert sorted((r.ad_group_id, r.version) for r in number_versions(inc).collect()) == [("g1", 1), ("g1", 2), ("g2", 1)]
+
+
 def test_merge_keeps_untouched_weeks(spark, make_exports, scratch):
     loc = f"{scratch}/current"
     a = {"date": date(2026, 1, 5), "spend": 1.0}

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlift.operators import dashboard, insights, views
 from adlift.plans import common
@@ -75,3 +76,15 @@ def test_dedupe_collapses_copies_before_its_shuffle(spark, folder, capsys):
     ]
     # Plan nodes are numbered from the leaves up: the partial limit runs before the shuffle.
     assert partial and min(partial) < exchange
+
+
+def test_merged_rows_move_and_are_sorted_once(spark, folder, capsys):
+    from adlift.functions.dates import week_start
+    from adlift.operators.mart import build_mart
+    from adlift.sources.sinks import latest_in_file_order
+
+    rows = build_mart(common.load_exports(spark, folder), keep_exported_at=True)
+    rows = rows.withColumns({"week": week_start("date"), "merged_in": F.lit(1)})
+    task = F.pmod(F.hash("campaign_id"), F.lit(4))
+    text = plan_text(latest_in_file_order(rows, 4, task, F.month("date") % 2), capsys)
+    assert (text.count(") Exchange"), text.count(") Sort\n")) == (1, 1)
