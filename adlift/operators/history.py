@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlift.functions.dates import utc_date, week_start
 from adlift.functions.metrics import as_double, money, ratio
+from adlift.operators.mart import many_repeats, row_ratios, with_row_metrics
 from adlift.operators.planning import CAMPAIGN
 from adlift.sources.schemas import MART_COLUMNS, MART_KEY
 
@@ -78,18 +79,26 @@ def overspend_alerts(rows: DataFrame, budgets: DataFrame) -> DataFrame:
 def number_versions(rows: DataFrame) -> DataFrame:
     """Every version of each ad-group day, numbered from the earliest, and when it was current.
 
-    ``rows`` are mart rows with ``exported_at``. Copies are collapsed inside each task
-    first, so a window holds one ad-group day's versions, one row each. ``valid_to`` is NULL for the latest.
+    ``rows`` are mart rows with ``exported_at``. They move once, without their ratios, to
+    the task of their ad-group day, where copies are dropped and versions numbered. Only
+    where many rows are copies are these first collapsed inside each task.
+    ``valid_to`` is NULL for the latest.
     """
+    days = rows.groupBy("platform", "date").agg(many_repeats(*MART_KEY, "exported_at").alias("repeats"))
+    moved = rows.drop(*row_ratios())
+    if days.where("repeats").isEmpty():
+        moved = moved.repartition(*MART_KEY)
     copies = Window.partitionBy(*MART_KEY, "exported_at").orderBy(F.lit(1))
-    versions = rows.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    versions = moved.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
     by_export = Window.partitionBy(*MART_KEY).orderBy("exported_at")
-    return versions.select(
-        *MART_COLUMNS,
-        F.row_number().over(by_export).cast("long").alias("version"),
-        F.col("exported_at").alias("valid_from"),
-        F.lead("exported_at").over(by_export).alias("valid_to"),
+    numbered = versions.withColumns(
+        {
+            "version": F.row_number().over(by_export).cast("long"),
+            "valid_from": F.col("exported_at"),
+            "valid_to": F.lead("exported_at").over(by_export),
+        }
     )
+    return with_row_metrics(numbered).select(*MART_COLUMNS, "version", "valid_from", "valid_to")
 
 
 def mart_as_of(history: DataFrame, instant) -> DataFrame:

@@ -88,3 +88,12 @@ def test_merged_rows_move_and_are_sorted_once(spark, folder, capsys):
     task = F.pmod(F.hash("campaign_id"), F.lit(4))
     text = plan_text(latest_in_file_order(rows, 4, task, F.month("date") % 2), capsys)
     assert (text.count(") Exchange"), text.count(") Sort\n")) == (1, 1)
+
+
+def test_versions_are_numbered_after_one_shuffle(spark, folder, capsys):
+    from adlift.operators.history import number_versions
+    from adlift.operators.mart import build_mart
+
+    rows = build_mart(common.load_exports(spark, folder), keep_exported_at=True)
+    text = plan_text(number_versions(rows), capsys)
+    assert text.count(") Exchange") == 1
