@@ -3,6 +3,7 @@
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,16 @@ def test_repeated_merges_do_not_grow_the_mart(spark, make_exports, scratch):
     assert max(sizes[1:]) < 1.2 * sizes[1] < 2.6 * sizes[0]
 
 
+def test_merged_mart_stores_no_ratios_but_returns_them(spark, make_exports, scratch):
+    rows = mart_rows(make_exports, {"spend": 6.0, "clicks": 3, "conversions": 2, "impressions": 12})
+    for merged in (sinks.merge_into_mart(rows, scratch), sinks.merge_into_mart(rows, scratch)):
+        assert [tuple(r) for r in merged.select("ctr", "cpc", "cpa", "cvr").collect()] == [(0.25, 2.0, 3.0, 2 / 3)]
+    for file in Path(scratch).rglob("weeks/*/*/*/*.parquet"):
+        stored = pq.ParquetFile(file)
+        assert not {"ctr", "cpc", "cpa", "cvr"} & set(stored.schema_arrow.names)
+        assert stored.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_deliveries_report_new_and_replaced_keys(spark, make_exports, scratch):
     def at(day):
         return datetime(2026, 1, day, tzinfo=timezone.utc)
