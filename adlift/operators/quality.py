@@ -143,8 +143,10 @@ def check_source_ctr_drift(google_export: DataFrame, tolerance: float = 1e-4) ->
 
 def check_duplicate_grain(exports: dict) -> DataFrame:
     """Ad-group days delivered more than once, as exact repeats or as restatements."""
+    # Counting distinct export times alone would shuffle first by key and time, then by key.
     return (
         export_facts(exports)
+        .repartition("platform", "date", "campaign_id", "ad_group_id")
         .groupBy("platform", "date", "campaign_id", "ad_group_id")
         .agg(
             F.count("*").alias("row_count"),

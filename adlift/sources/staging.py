@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from adlift.operators.mart import has_required, invalid_rows
 from adlift.sources.schemas import LAYOUTS
-from adlift.sources.sinks import table_exists
+from adlift.sources.sinks import COMPRESSION, table_exists
 
 LOAD_REPORT_SCHEMA = T.StructType(
     [
@@ -74,7 +74,7 @@ def load_staging_tables(spark: SparkSession, exports: dict, root: str) -> DataFr
         refused = row["null_rows"] > 0
         if not refused:
             accepted.add(platform)
-            exports[platform].write.mode("overwrite").parquet(staging_path(root, platform))
+            exports[platform].write.mode("overwrite").option("compression", COMPRESSION).parquet(staging_path(root, platform))
         report.append(
             (platform, row["source_rows"], row["null_rows"], 0 if refused else row["source_rows"], refused)
         )
@@ -109,8 +109,8 @@ def write_quarantine(exports: dict, root: str) -> dict:
     paths = {}
     for platform, df in exports.items():
         path = quarantine_path(root, platform)
-        invalid_rows(df, platform).write.mode("overwrite").parquet(path)
-        df.where(has_required(platform)).write.mode("overwrite").parquet(loadable_path(root, platform))
+        invalid_rows(df, platform).write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
+        df.where(has_required(platform)).write.mode("overwrite").option("compression", COMPRESSION).parquet(loadable_path(root, platform))
         paths[platform] = path
     return paths
 

@@ -97,3 +97,10 @@ def test_versions_are_numbered_after_one_shuffle(spark, folder, capsys):
     rows = build_mart(common.load_exports(spark, folder), keep_exported_at=True)
     text = plan_text(number_versions(rows), capsys)
     assert text.count(") Exchange") == 1
+
+
+def test_repeated_keys_are_counted_after_one_shuffle(spark, folder, capsys):
+    from adlift.operators.quality import check_duplicate_grain
+
+    text = plan_text(check_duplicate_grain(common.load_exports(spark, folder)), capsys)
+    assert text.count(") Exchange") == 1
