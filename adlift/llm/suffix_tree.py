@@ -14,10 +14,14 @@ and a text's score is the sum over the sequences in it. The values are a table
 that grows with the corpus; texts are joined to it. Tasks hold only the values
 of the most frequent sequences, which would otherwise meet in one place, and a
 bit filter of fixed size that spares most sequences without a value the join.
+Texts are joined a part at a time: what a text asks for takes several times its
+own size on disk.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +41,10 @@ SMOOTHING = 5.0
 # Sequences that make up at least this share of all tokens are looked up without a join: a million at most of each length.
 HOT_SHARE = 1e-6
 FILTER_BITS = 1 << 27
+# Texts are scored in this many parts, or in fewer if the tree was trained on less than this many tokens for each. More
+# parts would take less disk, but each one shuffles all values again.
+PARTS = 4
+TOKENS_PER_PART = 20_000_000
 # Texts handled together, and sequences that a counting task holds before it emits them.
 GROUP = 256
 HELD = 4_000_000
@@ -282,18 +290,24 @@ def score_texts(docs: DataFrame, tree: SuffixTree, values: DataFrame, key: str =
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = f"row long, key {kind}, n_tokens long, known double, base double, gain double, others array<long>"
-    scored = materialize(docs.select(key, text).mapInArrow(run, schema), "text-scores")
-    asked = scored.select("row", F.explode("others").alias("key"))
-    joined = asked.join(values.select("key", "known", "base", (F.col("own") + F.col("rest")).alias("gain")), "key")
-    looked_up = joined.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "gain")))
+    values = values.select("key", "known", "base", (F.col("own") + F.col("rest")).alias("gain"))
+
+    def score_part(part: DataFrame) -> DataFrame:
+        listed = materialize(part.select(key, text).mapInArrow(run, schema), "text-scores")
+        joined = listed.select("row", F.explode("others").alias("key")).join(values, "key")
+        looked_up = joined.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "gain")))
+        both = listed.drop("others").join(looked_up, "row", "left")
+        known, base, gain = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("known", "base", "gain"))
+        base = base + F.col("n_tokens") * float(np.log10(0.1 / tree.total))
+        columns = known.cast("long").alias("n_known"), base.alias("base_score"), (base + gain).alias("score")
+        scores = materialize(both.select(F.col("key").alias(key), "n_tokens", *columns), "scores")
+        discard(listed)
+        return scores
+
+    parts = min(PARTS, 1 + tree.tokens // TOKENS_PER_PART)
+    part_of = F.pmod(F.xxhash64(key), F.lit(parts))
     with removing_shuffles(docs.sparkSession):
-        looked_up = materialize(looked_up, "looked-up")
-    both = scored.drop("others").join(looked_up, "row", "left")
-    known, base, gain = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("known", "base", "gain"))
-    base = base + F.col("n_tokens") * float(np.log10(0.1 / tree.total))
-    return both.select(
-        F.col("key").alias(key), "n_tokens", known.cast("long").alias("n_known"), base.alias("base_score"), (base + gain).alias("score")
-    )
+        return reduce(DataFrame.unionAll, [score_part(docs.where(part_of == i)) for i in range(parts)])
 
 
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import xxhash
 
 import corpus_pipeline
 from adlift.llm import contamination, html_text, language, licenses, simhash, suffix_tree, toxicity
+from tests.conftest import assert_same_rows
 
 SCHEMA = "doc_id long, text string, score string, rank int"
 WORDS = "river stone cloud garden window silver morning paper yellow engine harbour lantern".split()
@@ -223,6 +224,37 @@ def test_suffix_tree_keeps_contexts_however_large_the_corpus(spark):
     assert got["score"] > got["base_score"] + 5
 
 
+def test_suffix_tree_stores_the_lookups_of_one_part_of_the_texts_at_a_time(spark, monkeypatch):
+    rows = [(i, sentence(i % 7)) for i in range(60)] + [(None, sentence(1)), (60, None), (61, ""), (7, sentence(0)), (7, sentence(0))]
+    docs = docs_of(spark, rows)
+    tree, values = suffix_tree.train_suffix_tree(docs.select("text"))
+    held, most = {}, []
+
+    def write(table, name):
+        written = materialize(table, name)
+        if name == "text-scores":
+            held[id(written)] = written.count()
+            most.append(sum(held.values()))
+        return written
+
+    def remove(*tables):
+        for table in tables:
+            held.pop(id(table), None)
+        discard(*tables)
+
+    materialize, discard = suffix_tree.materialize, suffix_tree.discard
+    monkeypatch.setattr(suffix_tree, "materialize", write)
+    monkeypatch.setattr(suffix_tree, "discard", remove)
+    # No sequence is held by the tasks, so that all are looked up.
+    tree.keys, tree.values = tree.keys[:0], tree.values[:, :0]
+    whole = suffix_tree.score_texts(docs, tree, values).collect()
+    assert not held and most == [len(rows)]
+    most.clear()
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_PART", 1)
+    assert_same_rows(suffix_tree.score_texts(docs, tree, values).collect(), whole)
+    assert not held and len(most) == suffix_tree.PARTS and max(most) < len(rows) / 2
+
+
 def test_ordinal_grades_rise_and_toxic_texts_go(spark):
     # Made-up insults for the test.
     rows = [(i, sentence(i, 60) + (" grumbleface" if i % 4 == 0 else "") + (" snotgoblin wretch" if i % 8 == 0 else "")) for i in range(400)]
