@@ -18,6 +18,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,6 +123,33 @@ def read_current_weeks(spark: SparkSession, location: str, touched: list) -> Dat
 ROWS_PER_FILE = 1_000_000
 
 
+# Rows that a task sorts at a time before they move.
+SORTED_ROWS = 100_000
+
+
+def ad_groups_together(rows: DataFrame) -> DataFrame:
+    """The same rows, in runs sorted by ad group and day: names repeat in neighbouring rows, so a shuffle compresses them better.
+
+    A task holds one run at a time, so unlike a full sort this never spills.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= SORTED_ROWS:
+                yield from in_order(held)
+                held = []
+        if held:
+            yield from in_order(held)
+
+    def in_order(held: list) -> list:
+        table = pa.Table.from_batches(held)
+        return table.sort_by([(c, "ascending") for c in ("platform", "campaign_id", "ad_group_id", "date")]).to_batches()
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def merge_into_mart(
     incoming: DataFrame, location: str, files_per_week: int | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
@@ -134,7 +164,8 @@ def merge_into_mart(
     (pruned at planning time) and written anew. The list of touched partitions is
     bounded by the calendar, not by the data. Rows move once: to the task that writes
     their file, which picks the latest row per key and writes in the order it sorted
-    them. Ratios are neither moved nor stored, but computed when the mart is read. A week has
+    them. Incoming rows are put beside others of their ad group first, so that they take
+    less room on the way. Ratios are neither moved nor stored, but computed when the mart is read. A week has
     ``files_per_week`` files, by default enough for ``rows_per_file`` rows per
     file, and no task holds many more. Where many incoming rows are repeats, they
     are first collapsed inside each task.
@@ -151,7 +182,7 @@ def merge_into_mart(
     kept = _read_weeks(spark, location, {week: live[week] for week in sizes if week in live})
     for r in kept.groupBy("platform", "week").agg(F.count("*").alias("n")).collect():
         sizes[(r["platform"], r["week"])] += r["n"]
-    rows = kept.unionByName(rows.withColumn("merged_in", F.lit(number + 1).cast("long")))
+    rows = kept.unionByName(ad_groups_together(rows).withColumn("merged_in", F.lit(number + 1).cast("long")))
     place = F.concat_ws("|", F.col("platform"), F.col("week").cast("string"))
     tasks, task = _writing_tasks(sizes, files_per_week, rows_per_file, spark.sparkContext.defaultParallelism)
     slots = {week: 1 - live.get(week, 1) for week in sizes}

@@ -215,3 +215,19 @@ def test_audit_counts_copies_and_altered_rows(make_exports):
     stored = build_mart(make_exports(facebook=[rows[0], {"ad_set_id": "b", "reach": 0}, rows[3], {"date": date(2026, 1, 7)}]))
     found = {r["date"].day: (r["missing_rows"], r["extra_rows"], r["expected_spend"], r["stored_spend"], r["ok"]) for r in quality.audit_mart(expected, stored).collect()}
     assert found == {5: (2, 1, 30.0, 20.0, False), 6: (0, 0, 10.0, 10.0, True), 7: (0, 1, 0.0, 10.0, False)}
+
+
+def test_rows_move_beside_others_of_their_ad_group(make_exports, monkeypatch):
+    days = [{"date": date(2026, 1, 1 + day), "ad_set_id": f"g{group}", "clicks": day} for day in range(20) for group in range(30)]
+    rows = build_mart(make_exports(facebook=days), keep_exported_at=True).coalesce(1)
+    arrived = [tuple(r) for r in rows.collect()]
+    for at_once, runs in ((100_000, 1), (1, 6)):
+        monkeypatch.setattr(sinks, "SORTED_ROWS", at_once)
+        rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+        try:
+            moved = sinks.ad_groups_together(rows).collect()
+        finally:
+            rows.sparkSession.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert_same_rows([tuple(r) for r in moved], arrived)
+        changes = sum(a["ad_group_id"] != b["ad_group_id"] for a, b in zip(moved, moved[1:]))
+        assert changes < 30 * runs
