@@ -20,11 +20,12 @@ own size on disk.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlift.llm.common import in_fold, read_table
@@ -38,16 +39,21 @@ RATIO = 1.25
 CHI_SQUARED = 10.8
 # Weight, in tokens, of the shorter context's prediction.
 SMOOTHING = 5.0
-# Sequences that make up at least this share of all tokens are looked up without a join: a million at most of each length.
-HOT_SHARE = 1e-6
+# About so many of the most frequent sequences are looked up without a join, each in the slot that its key names.
+HOT = 1_000_000
+SLOTS = 1 << 22
 FILTER_BITS = 1 << 27
-# Texts are scored in this many parts, or in fewer if the tree was trained on less than this many tokens for each. More
-# parts would take less disk, but each one shuffles all values again.
+# Sequences are counted and texts scored in this many parts, or in fewer if there are less than this many training tokens
+# for each. More parts would take less disk, but each one reads all texts or shuffles all values again.
 PARTS = 4
-TOKENS_PER_PART = 20_000_000
+TOKENS_PER_PART = 100_000_000
 # Texts handled together, and sequences that a counting task holds before it emits them.
 GROUP = 256
-HELD = 4_000_000
+HELD = 2_000_000
+# Sequences are counted in one range of contexts for this many tokens. Contexts that make up at least this share of all
+# tokens, ten thousand at most, are spread over the ranges.
+TOKENS_PER_RANGE = 500_000
+SPREAD_SHARE = 1e-4
 
 # What each byte adds to the key of its word: a random odd number, one for both cases of A to Z, 0 for white space.
 _LETTERS = np.random.default_rng(42).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,6 +81,11 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(29)
 
 
+def _joined(contexts: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Keys of sequences from those of all but their last and all but their first word."""
+    return _mixed(contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + endings.view(np.uint64))
+
+
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit keys of the texts' words, each text closed by the end, and how many each text has.
 
@@ -110,7 +121,7 @@ def sequence_keys(texts: pa.Array, longest: int) -> tuple[np.ndarray, list[np.nd
     place = np.arange(len(one)) - np.repeat(starts, lengths)
     keys = [one]
     for n in range(1, longest):
-        longer = _mixed(np.concatenate([one[:1], keys[-1][:-1]]) * np.uint64(0x9E3779B97F4A7C15) + one)
+        longer = _joined(np.concatenate([one[:1], keys[-1][:-1]]), keys[-1])
         keys.append(np.where(place >= n, longer, np.uint64(0)))
     return starts, [k.view(np.int64) for k in keys]
 
@@ -130,57 +141,112 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(keys & (FILTER_BITS - 1)) >> 6] >> (keys & 63) & 1).astype(bool)
 
 
+class Slots:
+    """Finds keys by their last bits. Of keys that agree in these only the last is found."""
+
+    def __init__(self, keys: np.ndarray):
+        self.place = np.zeros(SLOTS, np.int32)
+        self.place[keys & (SLOTS - 1)] = np.arange(len(keys))
+        self.keys = np.append(keys, 0)[self.place]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are there, and where those stand."""
+        slots = keys & (SLOTS - 1)
+        there = self.keys[slots] == keys
+        return there, self.place[slots[there]]
+
+
 class SuffixTree:
     """What tasks hold of a tree, of bounded size; the values of all sequences are a table."""
 
     def __init__(self, tokens: int, total: float, bits: np.ndarray, hot: pa.Table):
         self.tokens, self.total, self.bits = tokens, total, bits
-        order = np.argsort(hot["key"].to_numpy())
+        # The most frequent come last, so that they are found.
+        order = np.argsort(hot["n"].to_numpy(), kind="stable")
         self.keys = hot["key"].to_numpy()[order]
         self.values = np.stack([hot[c].to_numpy()[order] for c in ("known", "base", "gain")]) if len(order) else np.zeros((3, 0))
 
 
-def _count(texts: DataFrame, length: int, *filters: np.ndarray, by_key: bool = False) -> DataFrame:
-    """Counts ``n`` of the sequences of a length, with the keys of all but the last and all but the first word.
+def _in_blocks(batches: Iterator[pa.RecordBatch], find: Callable[[pa.Array], np.ndarray]) -> Iterator[np.ndarray]:
+    """What ``find`` returns for the texts, put together until a task holds enough."""
+    blocks, held = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, GROUP):
+            blocks.append(find(batch.column(0).slice(at, GROUP)))
+            held += blocks[-1].shape[-1]
+            if held > HELD:
+                yield np.concatenate(blocks, axis=-1)
+                blocks, held = [], 0
+    if held:
+        yield np.concatenate(blocks, axis=-1)
 
-    ``filters`` hold the frequent sequences one word shorter and, if known, of this length; sequences
-    that are surely not frequent are left out. ``by_key`` counts the keys alone.
-    """
-    names = ["key", "n"] if by_key else ["key", "context", "ending", "n"]
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``key`` of each word and its count ``n``."""
 
     def run(batches):
-        parts, held = [], 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, GROUP):
-                _, keys = sequence_keys(batch.column(0).slice(at, GROUP), length)
-                if length == 1:
-                    found = keys[0][None]
-                else:
-                    shorter = may_hold(filters[0], keys[-2])
-                    wanted = (keys[-1][1:] != 0) & shorter[:-1] & shorter[1:]
-                    for exact in filters[1:]:
-                        wanted &= may_hold(exact, keys[-1][1:])
-                    wanted = np.flatnonzero(wanted)
-                    found = np.stack([keys[-1][wanted + 1], *(() if by_key else (keys[-2][wanted], keys[-2][wanted + 1]))])
-                parts.append(found)
-                held += found.size
-                if held > HELD:
-                    yield emit(parts)
-                    parts, held = [], 0
-        if held:
-            yield emit(parts)
-
-    def emit(parts: list) -> pa.RecordBatch:
-        rows = np.concatenate(parts, axis=1)
-        if len(rows) == 1:
-            columns = np.unique(rows[0], return_counts=True)
-        else:
-            _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-            columns = (*rows[:, first], n)
-        return pa.RecordBatch.from_arrays([pa.array(a) for a in columns], names=names)
-
-    counted = texts.mapInArrow(run, ", ".join(f"{c} long" for c in names)).groupBy("key")
-    return counted.agg(*(F.first(c).alias(c) for c in names[1:-1]), F.sum("n").alias("n"))
+        for words in _in_blocks(batches, lambda part: word_keys(part)[0].view(np.int64)):
+            keys, n = np.unique(words, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _parts(tokens: int) -> int:
+    return min(PARTS, 1 + tokens // TOKENS_PER_PART)
+
+
+def _count_followers(texts: DataFrame, length: int, shorter: DataFrame, tokens: int) -> list[DataFrame]:
+    """Tables of the frequent sequences of a length: ``key``, count ``n``, and the keys of all but the last and all but the first word.
+
+    ``shorter`` holds the frequent sequences one word shorter. Tasks count what they hold and send it
+    on as lists ordered by context, one for each range of contexts: a context is then stored about
+    once for all its followers, and the sequence's own key not at all. Each table has a part of the contexts.
+    """
+    bits = key_filter(shorter)
+    spread = np.sort(shorter.where(F.col("n") >= max(1.0, tokens * SPREAD_SHARE)).select("key").toArrow()["key"].to_numpy())
+    parts = _parts(tokens)
+    ranges = 1 + tokens // parts // TOKENS_PER_RANGE
+    bounds = np.array([(i << 64) // ranges - (1 << 63) for i in range(1, ranges)], np.int64)
+
+    def run(part: int, batches):
+        def find(some: pa.Array) -> np.ndarray:
+            _, keys = sequence_keys(some, length)
+            frequent = may_hold(bits, keys[-2])
+            in_part = keys[-2][:-1] % parts == part
+            wanted = np.flatnonzero((keys[-1][1:] != 0) & frequent[:-1] & frequent[1:] & in_part)
+            return np.stack([keys[-2][wanted], keys[-2][wanted + 1]])
+
+        return map(listed, _in_blocks(batches, find))
+
+    def listed(block: np.ndarray) -> pa.RecordBatch:
+        contexts, endings = block
+        # The followers of a context in very many places are dealt by their ending.
+        dealt_by = np.where(np.append(spread, 0)[np.searchsorted(spread, contexts)] == contexts, endings, contexts)
+        keys = _joined(contexts, endings)
+        order = np.lexsort((keys, dealt_by))
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        n = np.diff(first, append=len(order)).astype(np.int32)
+        order = order[first]
+        ends = np.concatenate([[0], np.searchsorted(dealt_by[order], bounds), [len(order)]]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(a)) for a in (contexts[order], endings[order], n)]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), *lists], names=["range", "contexts", "endings", "counts"])
+
+    def merge(lists: pa.Table) -> pa.Table:
+        contexts, endings, n = (lists[c].combine_chunks().flatten().to_numpy() for c in ("contexts", "endings", "counts"))
+        keys = _joined(contexts, endings)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        n = np.add.reduceat(n[order], first, dtype=np.int64) if len(first) else first
+        enough = n >= MIN_COUNT
+        at = order[first[enough]]
+        return pa.table({"key": keys[at].view(np.int64), "context": contexts[at], "ending": endings[at], "n": n[enough]})
+
+    def count_part(part: int) -> DataFrame:
+        lists = texts.mapInArrow(partial(run, part), "range long, contexts array<long>, endings array<long>, counts array<int>")
+        return materialize(lists.groupBy("range").applyInArrow(merge, "key long, context long, ending long, n long"), "followers")
+
+    return [count_part(part) for part in range(parts)]
 
 
 def _add_level(followers: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -195,21 +261,19 @@ def _add_level(followers: DataFrame, shorter: DataFrame) -> tuple[DataFrame, Dat
     split = ((ratio >= RATIO) | (ratio <= 1 / RATIO)) & (F.pow(F.col("n") - expected, 2) >= CHI_SQUARED * expected)
     share = (F.col("n") + SMOOTHING * F.col("parent")) / (F.col("size") + SMOOTHING)
     joined = followers.join(parents, "ending").join(sizes, "context").withColumn("parent", F.pow(F.lit(10.0), "before"))
-    judged = materialize(joined.withColumn("share", F.when(split, share)), "followers")
+    judged = joined.withColumn("share", F.when(split, share)).withColumn("taken", F.when(split, F.col("parent")))
+    in_context = Window.partitionBy("context")
 
     def left(part: str) -> Column:
-        return F.greatest(1 - F.sum(part), F.lit(1e-9))
+        return F.greatest(1 - F.sum(part).over(in_context), F.lit(1e-9))
 
-    states = judged.where("share is not null").groupBy(F.col("context").alias("key")).agg(
-        F.first("size").alias("n"), F.log10(left("share") / left("parent")).alias("rest")
-    )
-    states = materialize(states, "states")
-    named = judged.join(states.select(F.col("key").alias("context"), "rest"), "context", "left")
+    named = judged.withColumn("rest", F.when(F.count("share").over(in_context) > 0, F.log10(left("share") / left("taken"))))
     passed_on = F.col("before") + F.coalesce("rest", F.lit(0.0))
     logp = F.coalesce(F.log10("share"), passed_on)
-    predictions = materialize(named.select("key", "n", logp.alias("logp"), (logp - passed_on).alias("own")), "predictions")
-    discard(judged)
-    return predictions, states
+    predictions = named.select("key", "n", logp.alias("logp"), (logp - passed_on).alias("own"), "context", "size", "rest")
+    predictions = materialize(predictions, "predictions")
+    states = predictions.where("rest is not null").groupBy(F.col("context").alias("key"))
+    return predictions, states.agg(F.first("size").alias("n"), F.first("rest").alias("rest"))
 
 
 def train_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
@@ -226,7 +290,7 @@ def train_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
 
 
 def _train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    counts = materialize(_count(texts, 1, by_key=True), "word-counts")
+    counts = materialize(_count_words(texts), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = tokens + 0.1 * (distinct + 1)
     columns = ("known", "base", "own", "rest")
@@ -238,17 +302,18 @@ def _train(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     shorter = counts.where(F.col("n") >= MIN_COUNT).withColumn("logp", F.log10((F.col("n") + 0.1) / total))
     steps = [counts]
     for length in range(2, MAX_CONTEXT + 2):
-        filters = [key_filter(shorter)]
-        if length == 2:
-            # Most pairs of frequent words are rare, so pairs are counted by key alone first.
-            filters.append(key_filter(_count(texts, length, *filters, by_key=True).where(F.col("n") >= MIN_COUNT)))
-        followers = _count(texts, length, *filters).where(F.col("n") >= MIN_COUNT)
-        shorter, states = _add_level(followers, shorter)
-        steps += [shorter, states]
+        followers = _count_followers(texts, length, shorter, tokens)
+        shorter, states = _add_level(reduce(DataFrame.unionAll, followers), shorter)
+        discard(*followers)
+        steps.append(shorter)
         every = every.unionByName(valued(shorter.where("own <> 0"), own=F.col("own"))).unionByName(valued(states, rest=F.col("rest")))
     table = materialize(every.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in columns)), "sequence-values")
     discard(*steps)
-    hot = table.where(F.col("n") >= max(1.0, tokens * HOT_SHARE)).select("key", "known", "base", (F.col("own") + F.col("rest")).alias("gain")).toArrow()
+    # Few counts differ, however many sequences there are.
+    sizes = table.groupBy("n").agg(F.count("*").alias("sequences")).toArrow().sort_by([("n", "descending")])
+    fitting = np.flatnonzero(np.cumsum(sizes["sequences"].to_numpy()) <= HOT)
+    least = sizes["n"][int(fitting[-1])].as_py() if len(fitting) else tokens + 1
+    hot = table.where(F.col("n") >= least).select("key", "n", "known", "base", (F.col("own") + F.col("rest")).alias("gain")).toArrow()
     return SuffixTree(tokens, total, key_filter(table), hot), table
 
 
@@ -266,6 +331,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, values: DataFrame, key: str =
         from pyspark import TaskContext
 
         row = TaskContext.get().partitionId() << 36
+        held = Slots(tree.keys)
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP):
                 part = batch.slice(at, GROUP)
@@ -275,10 +341,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree, values: DataFrame, key: str =
                 text_of = np.repeat(np.arange(len(starts)), lengths)
                 for found in keys:
                     asked = np.flatnonzero((found != 0) & may_hold(tree.bits, found))
-                    place = np.searchsorted(tree.keys, found[asked])
-                    hot = np.append(tree.keys, 0)[place] == found[asked]
+                    hot, place = held.find(found[asked])
                     for i in range(3):
-                        sums[i] += np.bincount(text_of[asked[hot]], tree.values[i][place[hot]], len(starts))
+                        sums[i] += np.bincount(text_of[asked[hot]], tree.values[i][place], len(starts))
                     others.append(found[asked[~hot]])
                     owner.append(text_of[asked[~hot]])
                 owner = np.concatenate(owner)
@@ -304,7 +369,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, values: DataFrame, key: str =
         discard(listed)
         return scores
 
-    parts = min(PARTS, 1 + tree.tokens // TOKENS_PER_PART)
+    parts = _parts(tree.tokens)
     part_of = F.pmod(F.xxhash64(key), F.lit(parts))
     with removing_shuffles(docs.sparkSession):
         return reduce(DataFrame.unionAll, [score_part(docs.where(part_of == i)) for i in range(parts)])

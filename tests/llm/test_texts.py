@@ -224,6 +224,31 @@ def test_suffix_tree_keeps_contexts_however_large_the_corpus(spark):
     assert got["score"] > got["base_score"] + 5
 
 
+def test_suffix_tree_counts_every_frequent_sequence_a_part_of_them_at_a_time(spark, monkeypatch):
+    rows = [(i, "to " + sentence(i % 7).replace("stone", "to stone")) for i in range(60)] + [(60, None), (61, "to to to to to")]
+    taught = docs_of(spark, rows).select("text")
+    of_texts = (suffix_tree.sequence_keys(pa.array([t], pa.string()), 4)[1][1:] for _, t in rows)
+    plain = Counter(k for lengths in of_texts for keys in lengths for k in keys.tolist() if k)
+    counted, materialize = [], suffix_tree.materialize
+
+    def write(table, name):
+        written = materialize(table, name)
+        if name == "followers":
+            counted.append({r["key"]: r["n"] for r in written.collect()})
+        return written
+
+    monkeypatch.setattr(suffix_tree, "materialize", write)
+    whole = suffix_tree.train_suffix_tree(taught)[1].collect()
+    counted.clear()
+    for name, value in {"TOKENS_PER_PART": 1, "TOKENS_PER_RANGE": 50, "SPREAD_SHARE": 0.02, "HELD": 300, "GROUP": 8}.items():
+        monkeypatch.setattr(suffix_tree, name, value, raising=False)
+    assert_same_rows(suffix_tree.train_suffix_tree(taught)[1].collect(), whole)
+    found = [pair for table in counted for pair in table.items()]
+    assert sorted(found) == sorted((k, n) for k, n in plain.items() if n >= suffix_tree.MIN_COUNT)
+    # Three lengths are counted; none of them is ever held whole.
+    assert max(map(len, counted)) < len(found) / 3
+
+
 def test_suffix_tree_stores_the_lookups_of_one_part_of_the_texts_at_a_time(spark, monkeypatch):
     rows = [(i, sentence(i % 7)) for i in range(60)] + [(None, sentence(1)), (60, None), (61, ""), (7, sentence(0)), (7, sentence(0))]
     docs = docs_of(spark, rows)
